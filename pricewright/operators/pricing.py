@@ -153,4 +153,4 @@ def price_as_of(
     basis_date = F.nvl2("min_canc_price", "quoted_on", "sold_on").alias("basis_date")
     priced_days = with_price(days, Strategy("min_related", coefficient))
     prices = priced_days.select(*DAY_KEY, "price", "price_source", basis_date)
-    return lookup_join(requests, prices, DAY_KEY)
+    return lookup_join(requests, prices, DAY_KEY).fillna({"price_source": "none"})

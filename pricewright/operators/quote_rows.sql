@@ -5,8 +5,8 @@ SELECT *,
        greatest(ret_net_1_price, ret_net_2_price, ret_net_3_price) AS max_canc_price,
        make_timestamp(epoch_us(loaded_at))::DATE AS loaded_on
 FROM (
-    SELECT * REPLACE (nullif(ret_net_1_price, 'NaN'::DOUBLE) AS ret_net_1_price,
-                      nullif(ret_net_2_price, 'NaN'::DOUBLE) AS ret_net_2_price,
-                      nullif(ret_net_3_price, 'NaN'::DOUBLE) AS ret_net_3_price)
+    SELECT * REPLACE (if(isnan(ret_net_1_price), NULL, ret_net_1_price) AS ret_net_1_price,
+                      if(isnan(ret_net_2_price), NULL, ret_net_2_price) AS ret_net_2_price,
+                      if(isnan(ret_net_3_price), NULL, ret_net_3_price) AS ret_net_3_price)
     FROM competitor_prices
 )

@@ -1,5 +1,5 @@
 -- The highest cost of a SKU in a week of a month.
 SELECT sku, year_num, month_num, week_num,
-       max(nullif(wholesale_cost, 'NaN'::DOUBLE)) AS wholesale_cost
+       max(if(isnan(wholesale_cost), NULL, wholesale_cost)) AS wholesale_cost
 FROM wholesale_costs
 GROUP BY ALL

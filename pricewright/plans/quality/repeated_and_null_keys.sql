@@ -1,7 +1,7 @@
 -- The dimension keys that occur more than once or hold a null.
 WITH keyed AS (
     SELECT 'wholesale_costs' AS table_name, sku, year_num, month_num, week_num,
-           [nullif(wholesale_cost, 'NaN'::DOUBLE)] AS amounts
+           [if(isnan(wholesale_cost), NULL, wholesale_cost)] AS amounts
     FROM wholesale_costs
     UNION ALL BY NAME
     SELECT 'competitor_prices' AS table_name, sku, year_num, week_num,
@@ -9,7 +9,7 @@ WITH keyed AS (
     FROM {{quote_rows}}
     UNION ALL BY NAME
     SELECT 'promo_weeks' AS table_name, sku, year_num, week_num,
-           [nullif(discount, 'NaN'::DOUBLE)] AS amounts
+           [if(isnan(discount), NULL, discount)] AS amounts
     FROM promo_weeks
     UNION ALL BY NAME
     SELECT 'sales_plan' AS table_name, sku, year_num, month_num, plan_units::VARCHAR AS details
