@@ -67,7 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--inputs", help="the folder that holds the input tables")
     parser.add_argument("--output-dir", help="where the job keeps its tables, models and state")
     parser.add_argument(
-        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job setting"
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a job setting; may be repeated",
     )
     parser.add_argument("--save", help="write the result here instead of showing its first rows")
     parser.add_argument("--format", choices=WRITE_OPTIONS, default="parquet", help="for --save")

@@ -1,6 +1,7 @@
 """Small general-purpose column helpers."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array, handed to the JVM in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def evaluated_once(value: Column) -> Column:
+    """For `withColumn`: keep Spark from copying a costly value into every later filter on it."""
+    return F.explode(F.array(value))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly value once and use it any number of times in `body`.
 

@@ -1,7 +1,7 @@
 """Days, weeks and months. Nothing here depends on the session's time zone."""
 
 import calendar
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -42,6 +42,10 @@ class Month(NamedTuple):
         return day.isNotNull() & day.between(self.first_day, self.last_day)
 
 
+def days_from(first_day: date, count: int) -> list[date]:
+    return [first_day + timedelta(offset) for offset in range(count)]
+
+
 def parse_day(text: ColumnOrName) -> Column:
     """The day that the text spells as exactly `yyyy-MM-dd`; null if it is not a real day."""
     text = as_column(text)

@@ -38,7 +38,7 @@ class BoostingSettings:
         """The MLlib estimator for these settings.
 
         MLlib grows trees level by level, so the limit on leaves becomes one on depth. It fits the
-        first tree at full weight and later ones to twice the residual, so the step is half the rate.
+        first tree at full weight and later ones to twice the residual, hence half the rate.
         """
         return GBTRegressor(
             lossType="squared",

@@ -74,7 +74,9 @@ class DemandModel:
         return cls(layout, settings, first_trees(spark, trees, best_round(deciding)), history)
 
     @classmethod
-    def fit_each(cls, train: EncodedTable, candidates: Sequence[BoostingSettings]) -> list["DemandModel"]:
+    def fit_each(
+        cls, train: EncodedTable, candidates: Sequence[BoostingSettings]
+    ) -> list["DemandModel"]:
         """Fit all rounds under each of several settings, side by side and from the same vectors."""
         layout = FeatureLayout.of(train)
         with _cached_examples(train, layout) as examples:
@@ -86,10 +88,9 @@ class DemandModel:
     def rounds_kept(self) -> int:
         return self.trees.getNumTrees
 
-    def predict(self, table: EncodedTable, name: str = "prediction") -> DataFrame:
-        """Add the predicted purchases, neither rounded nor clipped, to every row."""
-        scored = self.trees.transform(self.layout.with_vectors(table), {self.trees.predictionCol: name})
-        return scored.drop("features")
+    def predict(self, table: EncodedTable) -> DataFrame:
+        """Add the `prediction` of purchases, neither rounded nor clipped, to every row."""
+        return self.trees.transform(self.layout.with_vectors(table)).drop("features")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the trees' splits remove."""

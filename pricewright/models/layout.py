@@ -65,6 +65,8 @@ class FeatureLayout:
     def _assembly(self) -> PipelineModel:
         stages, parts = [], self._slots
         if self.indicators:
-            stages.append(CountVectorizerModel.from_vocabulary(self.indicators, "_hot", "_indicators"))
+            stages.append(
+                CountVectorizerModel.from_vocabulary(self.indicators, "_hot", "_indicators")
+            )
             parts.append("_indicators")
         return PipelineModel([*stages, VectorAssembler(inputCols=parts, outputCol="features")])

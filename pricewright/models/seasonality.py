@@ -27,30 +27,30 @@ def fit_seasonality(weekly_units: DataFrame, tolerance: float = 1e-4) -> DataFra
     Spark reduces them to these cohorts, whose number depends on the calendar and not on the data,
     so the many iterations that the factors can need cost no further pass.
     """
-    spark = weekly_units.sparkSession
-    sku = Window.partitionBy("sku")
-    weeks = materialize(
-        weekly_units.withColumns(
-            {
-                "next_week": F.lead("week_start").over(sku.orderBy("week_start")),
-                "first_week": F.min("week_start").over(sku),
-                "last_week": F.max("week_start").over(sku),
-                "sku_units": F.sum("units").over(sku),
-            }
-        )
-    )
+    spark, sku = weekly_units.sparkSession, Window.partitionBy("sku")
+    spans = {
+        "next_week": F.lead("week_start").over(sku.orderBy("week_start")),
+        "first_week": F.min("week_start").over(sku),
+        "last_week": F.max("week_start").over(sku),
+        "sku_units": F.sum("units").over(sku),
+    }
+    weeks = materialize(weekly_units.withColumns(spans))
     cohorts = weeks.groupBy(_COHORT).sum("units").take(MAX_COHORTS + 1)
     if len(cohorts) > MAX_COHORTS:
         raise ValueError("the sales span too many weeks; check them for impossible dates")
-    exposures, factors = _balance(cohorts, weeks.groupBy("week_start").sum("units").collect(), tolerance)
+    week_totals = weeks.groupBy("week_start").sum("units").collect()
+    per_cohort, per_week = _balance(cohorts, week_totals, tolerance)
+    exposures = small_table(spark, per_cohort, "first_week date, last_week date, exposure double")
+    factors = small_table(spark, per_week, "week_start date, week_factor double")
 
-    until_next = F.expr("sequence(week_start, coalesce(next_week - 7, week_start), INTERVAL 7 DAYS)")
+    until_next = "sequence(week_start, coalesce(next_week - 7, week_start), INTERVAL 7 DAYS)"
     return (
-        weeks.join(small_table(spark, exposures, "first_week date, last_week date, exposure double"), _COHORT)
+        weeks.join(exposures, _COHORT)
         .withColumn("sku_level", F.col("sku_units") / F.col("exposure"))
-        .select("sku", "units", "sku_level", F.posexplode(until_next).alias("gap", "week_start"))
-        .join(small_table(spark, factors, "week_start date, week_factor double"), "week_start")
-        .selectExpr("sku", "week_start", "IF(gap = 0, units, 0) AS units", "sku_level", "week_factor")
+        .selectExpr("sku", "units", "sku_level", f"posexplode({until_next}) AS (gap, week_start)")
+        .withColumn("units", F.expr("IF(gap = 0, units, 0)"))
+        .join(factors, "week_start")
+        .select("sku", "week_start", "units", "sku_level", "week_factor")
     )
 
 

@@ -20,7 +20,7 @@ def without_unused_codes(catalog: DataFrame) -> DataFrame:
 
 
 def lifespan_days() -> dict[str, Column]:
-    """The days from creation to expiration; negative if the catalog has them the wrong way round."""
+    """The days from creation to expiration; negative if the catalog has them reversed."""
     return {"creation_expiration_days": F.datediff("expiration_date", "creation_date")}
 
 

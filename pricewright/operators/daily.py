@@ -87,9 +87,11 @@ def with_lags(
     daily: DataFrame, columns: Sequence[str] = LAGGED_COLUMNS, depth: int = LAG_DEPTH
 ) -> DataFrame:
     """Add the values of the SKU's previous selling days. Days without a row are skipped."""
-    timeline = sku_timeline()
-    lags = lag_steps(columns, depth)
-    return daily.withColumns({name: F.lag(*lags[name]).over(timeline) for name in lags})
+    lags = (
+        f"lag({column}, {steps}) OVER (PARTITION BY sku ORDER BY dates) AS {name}"
+        for name, (column, steps) in lag_steps(columns, depth).items()
+    )
+    return daily.selectExpr("*", *lags)
 
 
 def with_lags_before(days: DataFrame, daily: DataFrame) -> DataFrame:
@@ -100,17 +102,15 @@ def with_lags_before(days: DataFrame, daily: DataFrame) -> DataFrame:
     """
     sales = daily.select(*DAY_KEY, F.struct(*LAGGED_COLUMNS).alias("_sale"))
     is_sale = F.isnotnull("_sale")
-    sales_first = Window.partitionBy("sku").orderBy(F.desc(is_sale), "dates")
+    sales_first = "PARTITION BY sku ORDER BY _sale IS NULL, dates"
     asked_first = Window.partitionBy("sku").orderBy("dates", is_sale)
-    recent = F.struct(
-        *(
-            F.lag(f"_sale.{column}", steps - 1).over(sales_first).alias(name)
-            for name, (column, steps) in lag_steps().items()
-        )
+    recent = ", ".join(
+        f"lag(_sale.{column}, {steps - 1}) OVER ({sales_first}) AS {name}"
+        for name, (column, steps) in lag_steps().items()
     )
     return (
         days.unionByName(sales, allowMissingColumns=True)
-        .withColumn("_recent", F.when(is_sale, recent))
+        .withColumn("_recent", F.when(is_sale, F.expr(f"struct({recent})")))
         .withColumn("_recent", F.last("_recent", ignorenulls=True).over(asked_first))
         .where(~is_sale)
         .select(*days.columns, "_recent.*")

@@ -1,8 +1,9 @@
 """The demand features of a SKU-day. Training and scoring both get theirs from here."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pricewright.operators.catalog import prepare_catalog
 from pricewright.operators.daily import daily_demand, lag_steps, with_calendar, with_lags
 from pricewright.operators.lookups import greatest_row_per_key
 from pricewright.operators.one_hot import EncodedTable, Vocabulary
+from pricewright.partitioning import task_count
 from pricewright.sources.inputs import Inputs
 from pricewright.sources.outputs import is_saved
 from pricewright.sources.schemas import DAY_KEY, PERIOD_KEYS, SchemaError, payload_columns
@@ -59,6 +61,7 @@ class Dimensions:
 
     @classmethod
     def of(cls, inputs: Inputs, catalog: EncodedTable | None = None) -> "Dimensions":
+        inputs.open(*PERIOD_KEYS)
         catalog = catalog or prepared_catalog(inputs)
         tables = {"sku_catalog": catalog.rows} | {name: inputs[name] for name in PERIOD_KEYS}
         return cls(tables, catalog.vocabulary)
@@ -66,6 +69,16 @@ class Dimensions:
     def payload(self, name: str) -> list[str]:
         return payload_columns(self.tables[name], DIMENSION_KEYS[name])
 
+    def during(self, days: Iterable[date]) -> "Dimensions":
+        """Leave out, already at the scan, weeks and months that none of the days can match."""
+        periods = {(day.year, day.month, day.isocalendar().week) for day in days}
+        wanted = dict(zip(("year_num", "month_num", "week_num"), map(set, zip(*periods))))
+        tables = dict(self.tables)
+        for name, key in PERIOD_KEYS.items():
+            for column in wanted.keys() & key:
+                tables[name] = tables[name].where(F.col(column).isin(wanted[column]))
+        return Dimensions(tables, self.vocabulary)
+
     def one_row_per_key(self) -> "Dimensions":
         """For scoring, where a SKU-day must stay one row.
 
@@ -120,14 +133,13 @@ def train_rows(lagged_days: DataFrame, dimensions: Dimensions) -> EncodedTable:
 
 
 def build_features(purchases: DataFrame, dimensions: Dimensions) -> EncodedTable:
-    """The train set. Lags come before the joins, so a repeated key never makes a day its own lag.
-
-    Spark would size the tasks by the narrow SKU-days, which grow tenfold here. They get as many
-    tasks as the purchases have instead, and at least one per core.
-    """
-    cores = purchases.sparkSession.sparkContext.defaultParallelism
-    days = daily_demand(purchases).repartition(max(cores, purchases.rdd.getNumPartitions()), "sku")
-    return train_rows(with_lags(days), dimensions)
+    """The train set of some purchases."""
+    return features_of_days(daily_demand(purchases), dimensions, task_count(purchases))
+
+
+def features_of_days(daily: DataFrame, dimensions: Dimensions, tasks: int) -> EncodedTable:
+    """Lags come before the joins, so that a repeated key never makes a day its own lag."""
+    return train_rows(with_lags(daily.repartition(tasks, "sku")), dimensions)
 
 
 def train_set_of(inputs: Inputs) -> EncodedTable:

@@ -13,9 +13,10 @@ from pricewright.operators.daily import (
     sku_timeline,
     with_lags,
 )
-from pricewright.operators.features import Dimensions, train_rows
+from pricewright.operators.features import Dimensions, features_of_days, train_rows
 from pricewright.operators.lookups import current_quotes
 from pricewright.operators.one_hot import EncodedTable, Vocabulary
+from pricewright.partitioning import on_all_cores, task_count
 from pricewright.sources.outputs import materialize
 from pricewright.sources.schemas import DAY_KEY, WEEK_KEY
 from pricewright.sources.store import Increment, Store, by_month, replacing
@@ -39,13 +40,16 @@ def load_till_files(increment: Increment, files: DataFrame) -> DataFrame:
 
     Good lines go to `file_purchases`, others to `quarantined_lines`, names to `loaded_files`.
     """
-    files = files.select("file_name", "csv_text").dropDuplicates(["file_name"])
+    fresh = files.select("file_name", "csv_text").dropDuplicates(["file_name"])
     if "loaded_files" in increment.store:
-        files = files.join(increment.store.read("loaded_files"), "file_name", "left_anti")
-    lines = materialize(parse_till_files(files))
-    increment.append("loaded_files", files.select("file_name"))
-    increment.append("quarantined_lines", bad_lines(lines))
-    return increment.append("file_purchases", good_lines(lines))
+        fresh = fresh.join(increment.store.read("loaded_files"), "file_name", "left_anti")
+    lines = materialize(parse_till_files(on_all_cores(fresh, files)))
+    written = increment.append_each(
+        file_purchases=good_lines(lines),
+        quarantined_lines=bad_lines(lines),
+        loaded_files=fresh.select("file_name"),
+    )
+    return written["file_purchases"]
 
 
 def add_to_daily_totals(increment: Increment, totals: DataFrame) -> None:
@@ -80,7 +84,8 @@ def refresh_features(store: Store, purchases: DataFrame, dimensions: Dimensions)
     """Bring `train_set` up to date with the purchases that were loaded since the last refresh.
 
     Earlier purchases are not read again: `daily_totals` stands in for them. Loads must therefore
-    arrive whole and in order. The SKU-days that were rebuilt are kept as `refreshed_days`.
+    arrive whole and in order. The first call is a full build; later ones list the SKU-days that
+    they rebuilt in `refreshed_days`.
     """
     if "loaded_until" in store.notes:
         loaded_until = F.timestamp_micros(F.lit(store.notes["loaded_until"]))
@@ -89,13 +94,20 @@ def refresh_features(store: Store, purchases: DataFrame, dimensions: Dimensions)
     if latest_load is None and "train_set" in store:
         return
 
-    arriving = materialize(daily_totals(purchases))
-    stored = store.read("daily_totals") if "daily_totals" in store else arriving.limit(0)
     with store.increment() as increment:
-        touched = increment.replace("refreshed_days", _touched_days(stored, arriving))
-        rebuilt = train_rows(touched, dimensions).rows
-        increment.merge("train_set", rebuilt, replacing(DAY_KEY), by_month())
-        add_to_daily_totals(increment, arriving)
+        if "train_set" in store:
+            arriving = materialize(daily_totals(purchases))
+            touched = _touched_days(store.read("daily_totals"), arriving)
+            rebuilt = train_rows(increment.replace("refreshed_days", touched), dimensions)
+            add_to_daily_totals(increment, arriving)
+        else:
+            add_to_daily_totals(increment, daily_totals(purchases))
+            totals = increment.read("daily_totals")
+            increment.replace("refreshed_days", _touched_days(totals, totals).limit(0))
+            rebuilt = features_of_days(
+                demand_from_totals(totals), dimensions, task_count(purchases)
+            )
+        increment.merge("train_set", rebuilt.rows, replacing(DAY_KEY), by_month(), rebalance=False)
         increment.notes["vocabulary"] = dict(dimensions.vocabulary.values)
         if latest_load is not None:
             increment.notes["loaded_until"] = latest_load

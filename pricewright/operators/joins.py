@@ -1,4 +1,7 @@
-"""Joins that Spark lacks, or that need care when one key holds much of the data."""
+"""Ways to combine tables that Spark lacks, or that need care when one key is very frequent."""
+
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +9,14 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import present
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: list[str], how: str = "left") -> DataFrame:
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name. A column that one of them lacks is null in its rows."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: list[str], how: str = "left"
+) -> DataFrame:
     """Join unaggregated rows, among which one key may be very frequent, to a computed lookup.
 
     Adaptive execution splits an oversized join partition over many tasks only if both sides come

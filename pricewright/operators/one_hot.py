@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import quoted
+from pricewright.functions.columns import literal_array, quoted
 from pricewright.sources.literals import small_table
 from pricewright.sources.outputs import load_notes, load_table, save_table
 
@@ -87,23 +87,26 @@ class Vocabulary:
 
     def unseen_columns(self) -> Column:
         """On a row that is not yet encoded, the columns whose value the vocabulary lacks."""
-        return _non_empty(
-            F.when((F.length(quoted(column)) > 0) & (self._level(column) == 0), column).otherwise("")
-            for column in self.values
-        )
+
+        def name_if_unseen(column: str) -> Column:
+            has_value = F.length(quoted(column)) > 0
+            return F.when(has_value & (self._level(column) == 0), column).otherwise("")
+
+        return _non_empty(map(name_if_unseen, self.values))
 
     @cached_property
     def hot_indicators(self) -> Column:
         """On an encoded row, the names of the indicators that hold 1."""
-        names = _non_empty(
-            F.get(F.lit(["", *(each.name for each in self.indicators_of(column))]), quoted(column))
-            for column in self.values
-        )
+
+        def name_of_level(column: str) -> Column:
+            names = ["", *(indicator.name for indicator in self.indicators_of(column))]
+            return F.get(literal_array(names, "string"), quoted(column))
+
         has_levels = F.isnotnull(F.coalesce(*map(quoted, self.values), F.lit(None)))
-        return F.when(has_levels, names)
+        return F.when(has_levels, _non_empty(map(name_of_level, self.values)))
 
     def _level(self, column: str) -> Column:
-        values = F.lit(list(self.values[column])).cast("array<string>")
+        values = literal_array(self.values[column], "string")
         place = F.array_position(values, F.col(quoted(column)).cast("string"))
         return F.coalesce(place, F.lit(0)).cast("int")
 

@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import literal_array
 from pricewright.operators.joins import lookup_join
 from pricewright.sources.literals import small_table
 
@@ -28,20 +29,20 @@ def with_descending_rank(rows: DataFrame, value: str, name: str, ranges: int = 6
     """
     counts = rows.where(F.isnotnull(value)).groupBy(value).count()
     shares = [step / ranges for step in range(1, ranges)]
-    cuts = F.lit(sorted(set(counts.approxQuantile(value, shares, 0.1 / ranges))))
-    cuts_above = F.filter(cuts.cast("array<double>"), lambda cut: cut > F.col(value))
+    cuts = literal_array(set(counts.approxQuantile(value, shares, 0.1 / ranges)), "double")
+    cuts_above = F.filter(cuts, lambda cut: cut > F.col(value))
     counts = counts.withColumn("range", F.size(cuts_above))
 
     sizes = dict(counts.groupBy("range").sum("count").collect())
     starts = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=1)
-    start = F.get(F.lit(list(starts)), "range")
+    start = F.get(literal_array(starts, "bigint"), "range")
     so_far = F.sum("count").over(Window.partitionBy("range").orderBy(F.desc(value)))
     ranks = counts.select(value, (start + so_far - F.col("count")).alias(name))
     return lookup_join(rows, ranks, [value])
 
 
 def with_row_number_across_files(stored: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Number the rows of a sorted export from 1: within each file, after the files named before it."""
+    """Number a sorted export's rows from 1: within each file, after the files named before it."""
     rows = stored.withColumn("_file", F.col("_metadata.file_name"))
     sizes = dict(sorted(rows.groupBy("_file").count().collect()))
     before = zip(sizes, accumulate(sizes.values(), initial=0))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.concurrency import side_by_side
+from pricewright.functions.columns import evaluated_once
 from pricewright.functions.dates import day_text, leading_day, utc_day
 from pricewright.functions.rivals import rival_statistics
 from pricewright.functions.strategies import Strategy
@@ -35,12 +36,14 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 
 def accepted_requests(requests: DataFrame) -> DataFrame:
     """All other requests, with `dates` as a date. One without a day can still get the fallback."""
-    return requests.where(~has_unreadable_day()).withColumn("dates", leading_day("dates"))
+    read = requests.withColumn("_day", evaluated_once(leading_day("dates")))
+    accepted = read.where("dates IS NULL OR _day IS NOT NULL")
+    return accepted.withColumn("dates", F.col("_day")).drop("_day")
 
 
 def dated_requests(requests: DataFrame) -> DataFrame:
     """The requests that name a real day, with `dates` as a date."""
-    return requests.withColumn("dates", leading_day("dates")).where("dates IS NOT NULL")
+    return accepted_requests(requests).where("dates IS NOT NULL")
 
 
 def as_submitted(priced: DataFrame, *leading: str, trailing: Sequence[str] = ()) -> DataFrame:
@@ -77,32 +80,50 @@ class PriceModel:
     def fit(
         cls, competitor_prices: DataFrame, purchases: DataFrame, strategy: Strategy = Strategy()
     ) -> "PriceModel":
-        return cls(strategy, rival_stats(competitor_prices), last_prices(daily_demand(purchases)))
+        return cls.from_daily_demand(competitor_prices, daily_demand(purchases), strategy)
+
+    @classmethod
+    def from_daily_demand(
+        cls, competitor_prices: DataFrame, daily: DataFrame, strategy: Strategy = Strategy()
+    ) -> "PriceModel":
+        return cls(strategy, rival_stats(competitor_prices), last_prices(daily))
 
     @classmethod
     def of(cls, inputs: Inputs, strategy: Strategy = Strategy()) -> "PriceModel":
         return cls.fit(inputs["competitor_prices"], inputs["purchases"], strategy)
 
     @classmethod
-    def fitted_once(cls, inputs: Inputs, path: str, strategy: Strategy = Strategy()) -> "PriceModel":
-        """The model stored at the path; it is fitted and stored first if there is none."""
-        if has_version(inputs.spark, path):
-            return cls.load(inputs.spark, path)
-        return cls.of(inputs, strategy).save(inputs.spark, path)
+    def fitted_once(
+        cls, inputs: Inputs, path: str, strategy: Strategy | None = None
+    ) -> "PriceModel":
+        """The model stored at the path, which is fitted and stored first if there is none.
+
+        If a strategy is asked for, a stored model must have it.
+        """
+        if not has_version(inputs.spark, path):
+            return cls.of(inputs, strategy or Strategy()).save(inputs.spark, path)
+        model = cls.load(inputs.spark, path)
+        if strategy not in (None, model.strategy):
+            raise ValueError(f"{path} was fitted with {model.strategy}, not with {strategy}")
+        return model
 
     def save(self, spark: SparkSession, path: str) -> "PriceModel":
         """Store the model and return it backed by its files, so that pricing never refits it."""
         with new_version(spark, path, asdict(self.strategy)) as folder:
-            writes = (partial(save_table, getattr(self, name), f"{folder}/{name}") for name in _TABLES)
+            writes = (
+                partial(save_table, getattr(self, name), f"{folder}/{name}") for name in _TABLES
+            )
             return PriceModel(self.strategy, *side_by_side(spark, writes))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":
         folder, strategy = latest_version(spark, path)
-        return cls(Strategy(**strategy), *(load_table(spark, f"{folder}/{name}") for name in _TABLES))
+        return cls(
+            Strategy(**strategy), *(load_table(spark, f"{folder}/{name}") for name in _TABLES)
+        )
 
     def with_rival_stats(self, requests: DataFrame) -> DataFrame:
-        """One row per request and row of quotes for its week, or one with nulls if there is none."""
+        """One row per request and row of quotes for its week; nulls if there is none."""
         return with_calendar(requests).join(self.rival_stats, WEEK_KEY, "left")
 
     def with_last_price(self, requests: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from pricewright.functions.columns import quoted
+from pricewright.functions.columns import literal_array, quoted
 from pricewright.operators.one_hot import EncodedTable
 from pricewright.sources.literals import small_table
 
@@ -17,12 +17,11 @@ _SKETCH_BITS = 14
 def exact_profile(rows: DataFrame) -> DataFrame:
     """Per column, the table's rows, its nulls and its exact number of distinct values."""
 
-    def measures(value: Column, _data_type: str) -> list[Column]:
-        return [
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(value)).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
-        ]
+    def measures(value: str, _data_type: str) -> str:
+        return (
+            f"count(*) AS row_count, count(*) - count({value}) AS null_count,"
+            f" count(DISTINCT {value}) AS distinct_count"
+        )
 
     return _per_column(rows, measures)
 
@@ -30,25 +29,24 @@ def exact_profile(rows: DataFrame) -> DataFrame:
 def approximate_profile(rows: DataFrame) -> DataFrame:
     """Per column, its values and an estimate of the distinct ones. Only sketches are shuffled."""
 
-    def measures(value: Column, data_type: str) -> list[Column]:
+    def measures(value: str, data_type: str) -> str:
         # Sketches skip empty text and take few types, so they are fed hashes. Adding zero turns
         # -0.0 into 0.0.
-        hashed = F.xxhash64(value + 0.0 if data_type in ("float", "double") else value)
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(value), hashed), _SKETCH_BITS)
-        return [
-            F.count(value).alias("filled_count"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-        ]
+        hashed = f"xxhash64({value} + 0)" if data_type == "double" else f"xxhash64({value})"
+        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, {hashed}), {_SKETCH_BITS})"
+        return f"count({value}) AS filled_count, hll_sketch_estimate({sketch}) AS approx_distinct"
 
     return _per_column(rows, measures)
 
 
-def _per_column(rows: DataFrame, measures: Callable[[Column, str], list[Column]]) -> DataFrame:
-    profiles = (
-        F.struct(F.lit(name).alias("column_name"), *measures(F.col(quoted(name)), data_type))
-        for name, data_type in rows.dtypes
+def _per_column(rows: DataFrame, measures: Callable[[str, str], str]) -> DataFrame:
+    profiles = ", ".join(f"struct({measures(quoted(name), kind)})" for name, kind in rows.dtypes)
+    column_name = F.get(literal_array(rows.columns, "string"), "place").alias("column_name")
+    return (
+        rows.selectExpr(f"array({profiles}) AS profiles")
+        .selectExpr("posexplode(profiles) AS (place, profile)")
+        .select(column_name, "profile.*")
     )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def numeric_columns(table: EncodedTable) -> list[str]:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import literal_array
+
 _POINTS_PER_SKETCH = 500
 _SKETCH_ACCURACY = 1_000
 
@@ -20,13 +22,14 @@ def weighted_percentiles(
     500 per group, then stand in for the rows.
     """
     powers = F.expr(f"explode(sequence(0, length(bin({weight})) - 1)) AS power")
-    shares = ", ".join(f"{(i + 0.5) / _POINTS_PER_SKETCH}D" for i in range(_POINTS_PER_SKETCH))
+    midpoints = ((step + 0.5) / _POINTS_PER_SKETCH for step in range(_POINTS_PER_SKETCH))
+    shares = literal_array(midpoints, "double")
     sketches = (
         rows.select(group, value, weight, powers)
         .where(f"bit_get({weight}, power) = 1")
         .groupBy(group, "power")
         .agg(
-            F.percentile_approx(value, F.expr(f"array({shares})"), _SKETCH_ACCURACY).alias("points"),
+            F.percentile_approx(value, shares, _SKETCH_ACCURACY).alias("points"),
             F.expr("shiftleft(count(*), power)").alias("mass"),
         )
     )

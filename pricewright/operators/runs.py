@@ -8,6 +8,7 @@ from pricewright.operators.daily import with_calendar
 from pricewright.operators.joins import lookup_join
 from pricewright.operators.lookups import cheapest_quotes
 from pricewright.operators.pricing import dated_requests
+from pricewright.partitioning import on_all_cores
 from pricewright.sources.replies import FEEDBACK_SCHEMA, decode_log, score_of
 from pricewright.sources.schemas import BATCH_KEY, WEEK_KEY
 
@@ -15,10 +16,14 @@ from pricewright.sources.schemas import BATCH_KEY, WEEK_KEY
 BATCHES_PER_RUN = 30
 
 
-def batch_scores(score_replies: DataFrame) -> DataFrame:
-    """One row per run and batch with its `score`, null if the reply holds none."""
-    scores = score_replies.select(*BATCH_KEY, "received_at", score_of().alias("score"))
-    return scores.dropDuplicates(BATCH_KEY)
+def with_scores(log: DataFrame) -> DataFrame:
+    """The logged score replies with their `score` in place of their body; null if it holds none."""
+    return on_all_cores(log, log).select(*BATCH_KEY, "received_at", score_of().alias("score"))
+
+
+def batch_scores(log: DataFrame) -> DataFrame:
+    """The score of each run and batch, once."""
+    return with_scores(log).dropDuplicates(BATCH_KEY)
 
 
 def with_score_change(scores: DataFrame) -> DataFrame:

@@ -21,12 +21,15 @@ def with_subtotals(
     keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))
     names_by_id = [""] * 2 ** len(keys)
     for name, grain in grains.items():
-        names_by_id[sum(2**bit for bit, key in enumerate(reversed(keys)) if key not in grain)] = name
+        grouping_id = sum(2**bit for bit, key in enumerate(reversed(keys)) if key not in grain)
+        names_by_id[grouping_id] = name
     grain_name = F.get(F.lit(names_by_id), F.grouping_id().cast("int")).alias("grain")
     return (
         rows.groupingSets(list(grains.values()), *keys)
         .agg(grain_name, *(measure.alias(name) for name, measure in measures.items()))
-        .unionByName(small_table(rows.sparkSession, [["total"]], "grain string"), allowMissingColumns=True)
+        .unionByName(
+            small_table(rows.sparkSession, [["total"]], "grain string"), allowMissingColumns=True
+        )
         .groupBy("grain", *keys)
         .agg(*(sum_or_zero(name).alias(name) for name in measures))
     )

@@ -10,6 +10,7 @@ from pricewright.operators.runs import answered_offers, batch_scores
 from pricewright.sources import replies
 from pricewright.sources.files import output_folder, scratch_folder
 from pricewright.sources.inputs import Inputs, Source
+from pricewright.sources.literals import small_table
 from pricewright.sources.outputs import materialize, save_table
 from pricewright.sources.schemas import BATCH_KEY
 
@@ -31,24 +32,34 @@ def adaptive_repricing(
     fitted = PriceModel.fit(current_quotes(inputs["competitor_prices"]), inputs["purchases"])
     model = fitted.save(spark, scratch_folder(spark))
     distinct = replies.distinct_replies(inputs["request_batches"])
-    batches = materialize(replies.parse_replies(distinct, replies.REQUEST_SCHEMA)).where("records IS NOT NULL")
-    evidence = evidence_per_reply(model.with_rival_stats(answered_offers(inputs["feedback_batches"], "received_at")), CANDIDATES)
+    parsed = materialize(replies.parse_replies(distinct, replies.REQUEST_SCHEMA))
+    batches = parsed.where("records IS NOT NULL")
+    evidence = evidence_per_reply(
+        model.with_rival_stats(answered_offers(inputs["feedback_batches"], "received_at")),
+        CANDIDATES,
+    )
     scores = batch_scores(inputs["score_replies"])
     choices = materialize(choose_strategies(batches, evidence, scores, CANDIDATES, exploration))
 
     requests = replies.explode_records(batches.join(choices, BATCH_KEY), "candidate")
     price = F.get(F.array([each.price_or_fallback() for each in CANDIDATES]), "candidate")
     priced = model.with_lookups(accepted_requests(requests)).withColumn("price", price)
-    stored = save_table(as_submitted(priced, *BATCH_KEY), f"{output_folder(spark, output_dir)}/adaptive_prices")
+    stored = save_table(
+        as_submitted(priced, *BATCH_KEY), f"{output_folder(spark, output_dir)}/adaptive_prices"
+    )
 
-    totals = stored.groupBy(BATCH_KEY).agg(F.count("*").alias("requests"), F.sum("price").alias("offered_value"))
+    totals = stored.groupBy(BATCH_KEY).agg(
+        F.count("*").alias("requests"), F.sum("price").alias("offered_value")
+    )
+    candidates = small_table(
+        spark,
+        [(index, each.name, each.coefficient) for index, each in enumerate(CANDIDATES)],
+        "candidate int, strategy string, coefficient double",
+    )
+    grounds = ["offers_seen", "expected_yield", "last_score", "exploring"]
     return (
-        choices.join(totals, BATCH_KEY, "left")
+        choices.join(candidates, "candidate")
+        .select(*BATCH_KEY, "strategy", "coefficient", *grounds)
+        .join(totals, BATCH_KEY, "left")
         .fillna(0, ["requests", "offered_value"])
-        .select(
-            *BATCH_KEY,
-            F.get(F.lit([each.name for each in CANDIDATES]), "candidate").alias("strategy"),
-            F.get(F.lit([each.coefficient for each in CANDIDATES]), "candidate").alias("coefficient"),
-            *("offers_seen", "expected_yield", "last_score", "exploring", "requests", "offered_value"),
-        )
     )

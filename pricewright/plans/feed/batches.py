@@ -12,7 +12,9 @@ from pricewright.sources.schemas import BATCH_KEY
 from pricewright.sources.submissions import submission_bodies
 
 
-def decode_request_batches(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def decode_request_batches(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Turn the logged request replies into one row per request, with its day as it was sent.
 
     End-of-feed replies are skipped. Unreadable ones go to `unreadable_request_batches`.
@@ -21,7 +23,11 @@ def decode_request_batches(spark: SparkSession, source: Source, output_dir: str
 
 
 def decode_feedback_batches(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, record_schema: str = replies.FEEDBACK_SCHEMA
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    record_schema: str = replies.FEEDBACK_SCHEMA,
 ) -> DataFrame:
     """Turn the logged feedback replies into rows of the caller's record schema.
 
@@ -50,9 +56,13 @@ def encode_submissions(
     inputs = Inputs(spark, source)
     parsed = _parse(inputs["request_batches"], replies.REQUEST_SCHEMA)
     model = PriceModel.of(inputs, Strategy(strategy, coefficient))
-    priced = as_submitted(model.price(accepted_requests(replies.explode_records(parsed))), *BATCH_KEY)
+    priced = as_submitted(
+        model.price(accepted_requests(replies.explode_records(parsed))), *BATCH_KEY
+    )
     bodies = submission_bodies(replies.readable_batches(parsed), priced)
-    return save_table(bodies.sortWithinPartitions(BATCH_KEY), f"{output_folder(spark, output_dir)}/submissions")
+    return save_table(
+        bodies.sortWithinPartitions(BATCH_KEY), f"{output_folder(spark, output_dir)}/submissions"
+    )
 
 
 def _parse(log: DataFrame, record_schema: str) -> DataFrame:

@@ -12,4 +12,5 @@ SELECT run_id, logged - batches AS repeated_rows, readable_batches, unreadable_b
        [batch::INT FOR batch IN range(30) IF NOT list_contains(fetched, batch)] AS refetch
 FROM kinds
 JOIN (SELECT run_id, count(*) AS logged FROM request_batches GROUP BY run_id) USING (run_id)
-LEFT JOIN (SELECT run_id, count(*) AS requests FROM {{decoded_requests}} GROUP BY run_id) USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS requests FROM {{decoded_requests}} GROUP BY run_id)
+    USING (run_id)

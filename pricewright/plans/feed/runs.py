@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import clamp, sum_or_zero
 from pricewright.operators.ordering import with_descending_rank
-from pricewright.operators.runs import BATCHES_PER_RUN, batch_scores, quoted_offers, sales_of_offers, with_score_change
+from pricewright.operators.runs import (
+    BATCHES_PER_RUN,
+    batch_scores,
+    quoted_offers,
+    sales_of_offers,
+    with_score_change,
+    with_scores,
+)
+from pricewright.partitioning import on_all_cores
 from pricewright.sources import replies
 from pricewright.sources.inputs import Inputs, Source
 from pricewright.sources.outputs import materialize
@@ -26,16 +34,20 @@ def score_progress(spark: SparkSession, source: Source) -> DataFrame:
     return with_score_change(extract_scores(spark, source))
 
 
-def feed_run_audit(spark: SparkSession, source: Source, *, batches_per_run: int = BATCHES_PER_RUN) -> DataFrame:
+def feed_run_audit(
+    spark: SparkSession, source: Source, *, batches_per_run: int = BATCHES_PER_RUN
+) -> DataFrame:
     """Tell for every run whether its feed is complete and which batches must be fetched again."""
     log = Inputs(spark, source)["request_batches"]
-    logged = log.groupBy(BATCH_KEY).agg(F.count("*").alias("copies"), F.any_value("body").alias("body"))
+    logged = log.groupBy(BATCH_KEY).agg(
+        F.count("*").alias("copies"), F.any_value("body").alias("body")
+    )
     kind, batch = F.col("kind"), F.col("batch_idx")
     is_readable = kind == replies.READABLE
     expected = F.sequence(F.lit(0), F.lit(batches_per_run - 1))
     fetched = F.collect_set(F.when(is_readable & batch.between(0, batches_per_run - 1), batch))
     return (
-        replies.parse_replies(logged, replies.REQUEST_SCHEMA)
+        replies.parse_replies(on_all_cores(logged, log), replies.REQUEST_SCHEMA)
         .groupBy("run_id")
         .agg(
             F.expr("sum(copies - 1) AS repeated_rows"),
@@ -53,10 +65,12 @@ def run_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs(spark, source)
     scored_batch = F.when(F.isnotnull("score"), F.col("batch_idx"))
     finals = (
-        inputs["score_replies"]
-        .withColumn("score", replies.score_of())
+        with_scores(inputs["score_replies"])
         .groupBy("run_id")
-        .agg(F.max_by("score", scored_batch).alias("final_score"), F.max(scored_batch).alias("last_batch_idx"))
+        .agg(
+            F.max_by("score", scored_batch).alias("final_score"),
+            F.max(scored_batch).alias("last_batch_idx"),
+        )
     )
     records = F.posexplode_outer(replies.records_of("body", replies.FEEDBACK_SCHEMA))
     sales = (

@@ -12,7 +12,11 @@ from pricewright.sources.schemas import BATCH_KEY
 
 
 def purchase_probability_model(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, training_batches: int = 24
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    training_batches: int = 24,
 ) -> DataFrame:
     """Learn how likely an offer is to sell, given its price against the cheapest rival.
 
@@ -21,7 +25,11 @@ def purchase_probability_model(
     """
     inputs = Inputs(spark, source)
     quoted = quoted_offers(inputs["feedback_batches"], inputs["competitor_prices"])
-    offers = materialize(quoted.selectExpr(*BATCH_KEY, "sku", "user_id", "price", "price / quote AS price_ratio", "bought"))
+    offers = materialize(
+        quoted.selectExpr(
+            *BATCH_KEY, "sku", "user_id", "price", "price / quote AS price_ratio", "bought"
+        )
+    )
     is_training = F.col("batch_idx") < training_batches
     model = ConversionModel.fit(offers.where(is_training))
     model.save(spark, f"{output_folder(spark, output_dir)}/conversion_model")

@@ -14,7 +14,9 @@ from pricewright.plans.preparation.steps import daily_purchases
 from pricewright.sources.inputs import Inputs, Source
 
 
-def month_holdout_split(spark: SparkSession, source: Source, *, holdout: Month = HOLDOUT_MONTH) -> DataFrame:
+def month_holdout_split(
+    spark: SparkSession, source: Source, *, holdout: Month = HOLDOUT_MONTH
+) -> DataFrame:
     """The side of the holdout split on which each SKU-day falls."""
     side = F.when(holdout.contains(), "validation").otherwise("train")
     return daily_purchases(spark, source).withColumn("split_name", side)

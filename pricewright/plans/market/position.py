@@ -22,7 +22,9 @@ def competitor_price_index(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     days = daily_demand(inputs["purchases"]).where("price > 0 AND num_purchases > 0")
-    quotes = rival_quotes(inputs["competitor_prices"]).join(categories(inputs["sku_catalog"]), "sku", "left")
+    quotes = rival_quotes(inputs["competitor_prices"]).join(
+        categories(inputs["sku_catalog"]), "sku", "left"
+    )
     return (
         with_calendar(days)
         .join(quotes, WEEK_KEY)
@@ -44,7 +46,10 @@ def approx_price_ratio_quantiles(
     inputs = Inputs(spark, source)
     priced = with_calendar(keyed(inputs["purchases"]).where("price > 0"))
     prices = priced.groupBy(*WEEK_KEY, "price").agg(F.count("*").alias("purchases"))
-    quotes = cheapest_quotes(inputs["competitor_prices"]).join(categories(inputs["sku_catalog"]), "sku", "left")
-    ratios = lookup_join(prices, quotes, WEEK_KEY, "inner").withColumn("ratio", F.expr("price / quote"))
+    quotes = cheapest_quotes(inputs["competitor_prices"]).join(
+        categories(inputs["sku_catalog"]), "sku", "left"
+    )
+    quoted = lookup_join(prices, quotes, WEEK_KEY, "inner")
+    ratios = quoted.withColumn("ratio", F.expr("price / quote"))
     quantiles = weighted_percentiles(ratios, "category", "ratio", "purchases", percents)
     return quantiles.withColumnRenamed("total", "ratio_count")

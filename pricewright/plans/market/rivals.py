@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import iso_year
-from pricewright.functions.rivals import RIVAL_PRICES, lowest_rival_price, mean_rival_price, row_per_rival
+from pricewright.functions.rivals import (
+    RIVAL_PRICES,
+    lowest_rival_price,
+    mean_rival_price,
+    row_per_rival,
+)
 from pricewright.functions.strategies import DEFAULT_COEFFICIENT, Strategy
 from pricewright.operators.daily import keyed, with_calendar
 from pricewright.operators.lookups import per_key, quote_ranges, rival_quotes
@@ -22,7 +27,9 @@ def cheapest_rival_share(spark: SparkSession, source: Source) -> DataFrame:
     """
     return (
         rival_quotes(Inputs(spark, source)["competitor_prices"])
-        .withColumns({"lowest": lowest_rival_price(), "contested": F.expr(f"{_RIVALS_WITH_PRICE} > 1")})
+        .withColumns(
+            {"lowest": lowest_rival_price(), "contested": F.expr(f"{_RIVALS_WITH_PRICE} > 1")}
+        )
         .select("*", row_per_rival())
         .where("rival_price IS NOT NULL")
         .groupBy("year_num", "week_num", "rival")
@@ -54,7 +61,9 @@ def competitor_quotes_carried_forward(spark: SparkSession, source: Source) -> Da
     )
 
 
-def year_end_week_key_impact(spark: SparkSession, source: Source, *, coefficient: float = DEFAULT_COEFFICIENT) -> DataFrame:
+def year_end_week_key_impact(
+    spark: SparkSession, source: Source, *, coefficient: float = DEFAULT_COEFFICIENT
+) -> DataFrame:
     """Show the year-end requests that are priced from quotes of the wrong year.
 
     The week key pairs the calendar year with the ISO week, so 2019-12-30 finds the quotes of

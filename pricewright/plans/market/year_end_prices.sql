@@ -2,9 +2,11 @@
 WITH quotes AS {{quote_rows}}
 SELECT *,
        (SELECT min(min_canc_price) * 0.99 FROM quotes q
-        WHERE q.sku = r.sku AND year_num = year(dates) AND week_num = week(dates)) AS calendar_price,
+        WHERE q.sku = r.sku AND year_num = year(dates)
+          AND week_num = week(dates)) AS calendar_price,
        (SELECT min(min_canc_price) * 0.99 FROM quotes q
-        WHERE q.sku = r.sku AND year_num = isoyear(dates) AND week_num = week(dates)) AS iso_price
+        WHERE q.sku = r.sku AND year_num = isoyear(dates)
+          AND week_num = week(dates)) AS iso_price
 FROM (
     SELECT dates, sku, count(*) AS requests
     FROM {{request_days requests=price_requests}}

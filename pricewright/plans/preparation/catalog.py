@@ -11,7 +11,9 @@ from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
 
 
-def prepare_sku_catalog(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def prepare_sku_catalog(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Give every product its lifespan and one-hot codes.
 
     Writes `prepared_catalog` as CSV with a 0/1 column per indicator. The result lists each row's

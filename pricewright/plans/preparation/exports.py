@@ -18,7 +18,9 @@ def export_table(
     return save_table(Inputs(spark, source)[table], path, "csv")
 
 
-def export_daily_demand_sorted(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def export_daily_demand_sorted(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Export daily demand and mean price as CSV, ordered by day and SKU.
 
     The files of `daily_demand` continue one another in name order. The result is read back from

@@ -106,7 +106,8 @@ def join_wholesale(spark: SparkSession, source: Source) -> DataFrame:
 
 def sku_age_days(spark: SparkSession, source: Source) -> DataFrame:
     """The days from a product's creation to each of its selling days."""
-    return join_catalog(spark, source).select(*DAY_KEY, "creation_date").withColumns(features.age_days())
+    days = join_catalog(spark, source).select(*DAY_KEY, "creation_date")
+    return days.withColumns(features.age_days())
 
 
 def sku_days_to_expiry(spark: SparkSession, source: Source) -> DataFrame:
@@ -137,9 +138,12 @@ def train_set(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _days_with(spark: SparkSession, source: Source, dimension: str) -> DataFrame:
-    return features.join_dimension(calendar_features(spark, source), Inputs(spark, source)[dimension], dimension)
+    return features.join_dimension(
+        calendar_features(spark, source), Inputs(spark, source)[dimension], dimension
+    )
 
 
 def _prices_beside_rivals(spark: SparkSession, source: Source) -> DataFrame:
     statistics = rival_statistics()
-    return join_competitors(spark, source).withColumns(statistics).select(*DAY_KEY, "price", *statistics)
+    days = join_competitors(spark, source).withColumns(statistics)
+    return days.select(*DAY_KEY, "price", *statistics)

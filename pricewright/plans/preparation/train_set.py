@@ -3,13 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewright.concurrency import side_by_side
 from pricewright.functions.columns import quoted
 from pricewright.functions.dates import Month
 from pricewright.models.demand import HOLDOUT_MONTH, split_holdout
-from pricewright.operators.features import IDENTIFIERS, LABEL, Dimensions, build_features, train_set_of
+from pricewright.operators.features import (
+    IDENTIFIERS,
+    LABEL,
+    Dimensions,
+    build_features,
+    train_set_of,
+)
 from pricewright.operators.one_hot import EncodedTable
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
@@ -33,7 +38,11 @@ def build_train_set(
 
 
 def holdout_split(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, holdout: Month = HOLDOUT_MONTH
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    holdout: Month = HOLDOUT_MONTH,
 ) -> DataFrame:
     """Store label and features as `holdout/train` and `holdout/validation`, for any learner.
 
@@ -42,7 +51,10 @@ def holdout_split(
     """
     folder = f"{output_folder(spark, output_dir)}/holdout"
     sides = split_holdout(train_set_of(Inputs(spark, source)), holdout)
-    writes = (partial(_store_side, side, folder, name) for name, side in zip(("train", "validation"), sides))
+    writes = (
+        partial(_store_side, side, folder, name)
+        for name, side in zip(("train", "validation"), sides)
+    )
     train, validation = side_by_side(spark, writes)
     return train.unionByName(validation)
 
@@ -56,12 +68,16 @@ def label_and_features(train_set: EncodedTable) -> DataFrame:
 
 def _store_side(side: EncodedTable, folder: str, name: str) -> DataFrame:
     stored = save_table(label_and_features(side), f"{folder}/{name}")
-    features = [quoted(column) for column in stored.columns if column not in (*DAY_KEY, LABEL)]
-    is_null = ", ".join(f"{feature} IS NULL" for feature in features)
-    return stored.select(
+    features = [column for column in stored.columns if column not in (*DAY_KEY, LABEL)]
+    # Indicators are missing all together or not at all, so only the first of them is read back.
+    indicators = [column for column in features if column not in side.rows.columns]
+    weights = {column: 1 for column in features if column not in indicators}
+    weights |= dict.fromkeys(indicators[:1], len(indicators))
+    missing = " + ".join(f"IF({quoted(each)} IS NULL, {weights[each]}, 0)" for each in weights)
+    return stored.selectExpr(
         *DAY_KEY,
-        F.lit(name).alias("split_name"),
-        F.col(LABEL).alias("label_value"),
-        F.lit(len(features)).alias("feature_count"),
-        F.expr(f"size(array_remove(array({is_null}), false))").alias("null_features"),
+        f"'{name}' AS split_name",
+        f"{LABEL} AS label_value",
+        f"{len(features)} AS feature_count",
+        f"{missing} AS null_features",
     )

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,14 @@ from pricewright.config import run_configured
 from pricewright.functions.strategies import DEFAULT_COEFFICIENT, DEFAULT_STRATEGY, Strategy
 from pricewright.operators.catalog import prepare_catalog
 from pricewright.operators.features import Dimensions, build_features
+from pricewright.operators.joins import union_all
 from pricewright.operators.one_hot import EncodedTable
-from pricewright.operators.pricing import PriceModel, accepted_requests, as_submitted, rejected_requests
+from pricewright.operators.pricing import (
+    PriceModel,
+    accepted_requests,
+    as_submitted,
+    rejected_requests,
+)
 from pricewright.sources import files
 from pricewright.sources.inputs import Inputs, Source
 from pricewright.sources.outputs import is_saved, load_table, save_table
@@ -37,12 +42,16 @@ def run_all(
     which to pause. The result has each stored output's size and whether it was reused.
     """
     inputs, rule = Inputs(spark, source), Strategy(strategy, coefficient)
-    inputs.check(*_INPUTS)
+    inputs.open(*_INPUTS)
     folder = files.output_folder(spark, output_dir)
     stages = _stages(inputs, folder, rule)
     if stop_after is not None and stop_after not in stages:
         raise ValueError(f"unknown output {stop_after!r}; use one of {list(stages)}")
-    _claim(spark, folder, {"strategy": asdict(rule), "inputs": {name: inputs.path(name) for name in _INPUTS}})
+    _claim(
+        spark,
+        folder,
+        {"strategy": asdict(rule), "inputs": {name: inputs.path(name) for name in _INPUTS}},
+    )
 
     sizes = []
     for name, build in stages.items():
@@ -53,7 +62,7 @@ def run_all(
         sizes.append(_size_of(load_table(spark, path), name, reused))
         if name == stop_after:
             break
-    return reduce(DataFrame.unionByName, sizes)
+    return union_all(sizes)
 
 
 def rehearse_restart(

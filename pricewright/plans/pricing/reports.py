@@ -19,7 +19,9 @@ from pricewright.sources.literals import small_table
 from pricewright.sources.schemas import COST_KEY, DAY_KEY, WEEK_KEY
 
 
-def price_source_coverage(spark: SparkSession, source: Source, *, coefficient: float = DEFAULT_COEFFICIENT) -> DataFrame:
+def price_source_coverage(
+    spark: SparkSession, source: Source, *, coefficient: float = DEFAULT_COEFFICIENT
+) -> DataFrame:
     """Count, per strategy and batch, the rows priced from rivals, from the fallback or not at all.
 
     `not_positive` counts the prices of zero or less, and `rejected` the requests whose day cannot
@@ -33,21 +35,35 @@ def price_source_coverage(spark: SparkSession, source: Source, *, coefficient: f
         counts = F.count(price).alias("priced"), F.count_if(price <= 0).alias("not_positive")
         return F.struct(*counts).alias(strategy.name)
 
-    weeks = per_key(model.rival_stats, WEEK_KEY).agg(F.count("*").alias("matches"), *map(quoted_by, strategies))
-    requests = inputs["price_requests"].withColumns({"is_rejected": has_unreadable_day(), "dates": leading_day("dates")})
-    counted = with_calendar(requests).groupBy("batch_idx", *WEEK_KEY).agg(
-        F.expr("count_if(NOT is_rejected) AS accepted"), F.count_if("is_rejected").alias("rejected")
+    weeks = per_key(model.rival_stats, WEEK_KEY).agg(
+        F.count("*").alias("matches"), *map(quoted_by, strategies)
     )
+    request_weeks = (
+        inputs["price_requests"]
+        .withColumns({"is_rejected": has_unreadable_day(), "dates": leading_day("dates")})
+        .transform(with_calendar)
+        .groupBy("batch_idx", *WEEK_KEY)
+        .agg(
+            F.expr("count_if(NOT is_rejected) AS accepted"),
+            F.expr("count_if(is_rejected) AS rejected"),
+        )
+    )
+    shared = ["batch_idx", "accepted", "rejected", "matches", "last_train_price"]
     outcomes = (
-        model.with_last_price(counted)
+        model.with_last_price(request_weeks)
         .join(weeks, WEEK_KEY, "left")
-        .unpivot(["batch_idx", "accepted", "rejected", "matches", "last_train_price"], [each.name for each in strategies], "strategy", "quotes")
-        .withColumn("unquoted", F.expr("accepted * coalesce(matches - quotes.priced, 1)"))
+        .unpivot(shared, [each.name for each in strategies], "strategy", "quotes")
+        .selectExpr(
+            "*",
+            "accepted * quotes.priced AS quoted",
+            "accepted * quotes.not_positive AS quoted_not_positive",
+            "accepted * coalesce(matches - quotes.priced, 1) AS unquoted",
+        )
     )
     last_price = F.col("last_train_price")
-    not_positive = sum_or_zero(F.expr("accepted * quotes.not_positive")) + sum_or_zero("unquoted", last_price <= 0)
+    not_positive = sum_or_zero("quoted_not_positive") + sum_or_zero("unquoted", last_price <= 0)
     return outcomes.groupBy("strategy", "batch_idx").agg(
-        sum_or_zero(F.expr("accepted * quotes.priced")).alias("from_rivals"),
+        sum_or_zero("quoted").alias("from_rivals"),
         sum_or_zero("unquoted", F.isnotnull(last_price)).alias("from_fallback"),
         sum_or_zero("unquoted", F.isnull(last_price)).alias("unpriced"),
         not_positive.alias("not_positive"),
@@ -56,7 +72,11 @@ def price_source_coverage(spark: SparkSession, source: Source, *, coefficient: f
 
 
 def strategy_backtest(
-    spark: SparkSession, source: Source, *, holdout: Month = HOLDOUT_MONTH, coefficient: float = DEFAULT_COEFFICIENT
+    spark: SparkSession,
+    source: Source,
+    *,
+    holdout: Month = HOLDOUT_MONTH,
+    coefficient: float = DEFAULT_COEFFICIENT,
 ) -> DataFrame:
     """Compare, per SKU, what each strategy would have charged in a month with what was paid.
 
@@ -64,7 +84,9 @@ def strategy_backtest(
     """
     inputs = Inputs(spark, source)
     purchases, strategies = inputs["purchases"], all_strategies(coefficient)
-    model = PriceModel.fit(inputs["competitor_prices"], purchases.where(F.col("dates") < holdout.first_day))
+    model = PriceModel.fit(
+        inputs["competitor_prices"], purchases.where(F.col("dates") < holdout.first_day)
+    )
     days = daily_demand(purchases.where(holdout.contains())).where("price IS NOT NULL")
     offers = (
         model.with_lookups(days)
@@ -95,15 +117,24 @@ def coefficient_sweep(
         .groupBy(COST_KEY)
         .agg(F.count("*").alias("requests"))
         .join(unit_costs(inputs["wholesale_costs"]).where("wholesale_cost IS NOT NULL"), COST_KEY)
-        .join(quote_ranges(inputs["competitor_prices"]).where("min_canc_price IS NOT NULL"), WEEK_KEY)
-        .selectExpr("requests", "wholesale_cost", "min_canc_price AS min_related", "max_canc_price AS max_related")
+        .join(
+            quote_ranges(inputs["competitor_prices"]).where("min_canc_price IS NOT NULL"), WEEK_KEY
+        )
+        .selectExpr(
+            "requests",
+            "wholesale_cost",
+            "min_canc_price AS min_related",
+            "max_canc_price AS max_related",
+        )
     )
     # A week without requests adds nothing, but keeps every coefficient in the result.
     no_requests = small_table(spark, [(0, 0.0, 0.0, 0.0)], weeks.schema.simpleString())
     return (
         weeks.unionByName(no_requests)
         .unpivot(["requests", "wholesale_cost"], None, "strategy", "quote")
-        .withColumn("coef_percent", F.explode(F.sequence(F.lit(lowest_percent), F.lit(highest_percent))))
+        .withColumn(
+            "coef_percent", F.explode(F.sequence(F.lit(lowest_percent), F.lit(highest_percent)))
+        )
         .withColumn("price", F.expr("quote * coef_percent / 100"))
         .groupBy("strategy", "coef_percent")
         .agg(
@@ -115,10 +146,13 @@ def coefficient_sweep(
     )
 
 
-def requests_priced_below_cost(spark: SparkSession, source: Source, *, coefficient: float = DEFAULT_COEFFICIENT) -> DataFrame:
+def requests_priced_below_cost(
+    spark: SparkSession, source: Source, *, coefficient: float = DEFAULT_COEFFICIENT
+) -> DataFrame:
     """Find the SKU-days on which undercutting the cheapest rival sells below wholesale cost."""
     inputs = Inputs(spark, source)
-    days = per_key(dated_requests(inputs["price_requests"]), DAY_KEY).agg(F.count("*").alias("requests"))
+    requests = dated_requests(inputs["price_requests"])
+    days = per_key(requests, DAY_KEY).agg(F.count("*").alias("requests"))
     return (
         PriceModel.of(inputs, Strategy("min_related", coefficient))
         .price(days)

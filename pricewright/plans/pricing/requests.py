@@ -65,26 +65,44 @@ def price_requests(
 
 
 def price_requests_min_related(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, coefficient: float = DEFAULT_COEFFICIENT
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    coefficient: float = DEFAULT_COEFFICIENT,
 ) -> DataFrame:
     """Price every request just under the cheapest rival."""
-    return price_requests(spark, source, output_dir, strategy="min_related", coefficient=coefficient)
+    return price_requests(
+        spark, source, output_dir, strategy="min_related", coefficient=coefficient
+    )
 
 
 def price_requests_max_related(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, coefficient: float = DEFAULT_COEFFICIENT
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    coefficient: float = DEFAULT_COEFFICIENT,
 ) -> DataFrame:
     """Price every request just under the dearest rival."""
-    return price_requests(spark, source, output_dir, strategy="max_related", coefficient=coefficient)
+    return price_requests(
+        spark, source, output_dir, strategy="max_related", coefficient=coefficient
+    )
 
 
-def price_requests_mean(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def price_requests_mean(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Price every request at the mean of the rivals, which takes a quote from all three."""
     return price_requests(spark, source, output_dir, strategy="mean")
 
 
 def price_with_saved_model(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, price_model_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    price_model_dir: str | None = None,
 ) -> DataFrame:
     """Price the requests with the model that `fit_price_model` stored, under its strategy.
 
@@ -98,7 +116,9 @@ def price_with_saved_model(
     return _price_and_store(model, inputs["price_requests"], folder)
 
 
-def price_requests_as_of(spark: SparkSession, source: Source, *, coefficient: float = DEFAULT_COEFFICIENT) -> DataFrame:
+def price_requests_as_of(
+    spark: SparkSession, source: Source, *, coefficient: float = DEFAULT_COEFFICIENT
+) -> DataFrame:
     """Price each request without looking ahead, as it could have been priced on its day.
 
     Only quotes loaded by that day and purchases from earlier days count, which is what an honest
@@ -110,7 +130,11 @@ def price_requests_as_of(spark: SparkSession, source: Source, *, coefficient: fl
 
 
 def reprice_after_corrections(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, coefficient: float = DEFAULT_COEFFICIENT
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    coefficient: float = DEFAULT_COEFFICIENT,
 ) -> DataFrame:
     """Find the requests whose price changes once corrected rival quotes replace the first ones.
 
@@ -128,8 +152,15 @@ def reprice_after_corrections(
         .agg(F.min(quote_version()).alias("earliest"), F.max(quote_version()).alias("latest"))
         .where("earliest <> latest")
         .join(last_prices(daily_demand(inputs["purchases"])), "sku", "left")
-        .select(*WEEK_KEY, price_from("earliest").alias("old_price"), price_from("latest").alias("new_price"))
-        .where(f"abs(new_price - old_price) > {PRICE_TOLERANCE} OR isnull(old_price) <> isnull(new_price)")
+        .select(
+            *WEEK_KEY,
+            price_from("earliest").alias("old_price"),
+            price_from("latest").alias("new_price"),
+        )
+        .where(
+            f"abs(new_price - old_price) > {PRICE_TOLERANCE}"
+            " OR isnull(old_price) <> isnull(new_price)"
+        )
     )
     requests = with_calendar(dated_requests(inputs["price_requests"]))
     changes = lookup_join(requests, changed_weeks, WEEK_KEY, "inner").select(

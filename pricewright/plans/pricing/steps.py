@@ -82,4 +82,6 @@ def _statistic(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def _rival_price(spark: SparkSession, source: Source, strategy: Strategy) -> DataFrame:
-    return join_request_competitors(spark, source).select(*_REQUEST, strategy.price().alias("price"))
+    return join_request_competitors(spark, source).select(
+        *_REQUEST, strategy.price().alias("price")
+    )

@@ -1,7 +1,10 @@
 -- What each strategy would have charged per SKU in November 2019, beside what was paid.
 WITH days AS (SELECT * FROM {{sku_days}} WHERE price IS NOT NULL),
 fallbacks AS (
-    SELECT sku, arg_max(price, dates) AS fallback FROM days WHERE dates < DATE '2019-11-01' GROUP BY sku
+    SELECT sku, arg_max(price, dates) AS fallback
+    FROM days
+    WHERE dates < DATE '2019-11-01'
+    GROUP BY sku
 ),
 offers AS (
     SELECT dates, sku, num_purchases, price,

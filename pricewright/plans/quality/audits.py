@@ -1,7 +1,5 @@
 """Find the rows and keys that would silently drop out of, or multiply in, the train set."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from pricewright.functions.columns import present, quoted, sum_or_zero
 from pricewright.operators.catalog import with_sku_key
 from pricewright.operators.daily import keyed, with_calendar
 from pricewright.operators.features import DIMENSION_KEYS
-from pricewright.operators.joins import lookup_join
+from pricewright.operators.joins import lookup_join, union_all
 from pricewright.operators.lookups import lifetimes, per_key
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
@@ -36,7 +34,9 @@ _COVERAGE_COLUMNS = {
 }
 
 
-def validate_purchases(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def validate_purchases(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Find the purchases that would drop out of or distort the features, with all their problems.
 
     One pass writes every row to `checked_purchases`, under `status=quarantined` or `status=valid`.
@@ -44,10 +44,14 @@ def validate_purchases(spark: SparkSession, source: Source, output_dir: str | No
     inputs = Inputs(spark, source)
     purchases = inputs["purchases"]
     known_skus = lifetimes(inputs["sku_catalog"]).withColumn("in_catalog", F.lit(True))
-    found = ", ".join(f"IF({condition}, '{name}', '')" for name, condition in PURCHASE_PROBLEMS.items())
+    found = ", ".join(
+        f"IF({condition}, '{name}', '')" for name, condition in PURCHASE_PROBLEMS.items()
+    )
     checked = (
         lookup_join(purchases, known_skus, ["sku"])
-        .selectExpr(*map(quoted, purchases.columns), f"array_remove(array({found}), '') AS problems")
+        .selectExpr(
+            *map(quoted, purchases.columns), f"array_remove(array({found}), '') AS problems"
+        )
         .withColumn("status", F.expr("IF(size(problems) > 0, 'quarantined', 'valid')"))
     )
     path = f"{output_folder(spark, output_dir)}/checked_purchases"
@@ -61,8 +65,7 @@ def join_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     `variant_count` tells plain repeats, where it is 1, from rows that contradict each other.
     """
     inputs = Inputs(spark, source)
-    audits = [_suspect_keys(with_sku_key(inputs[name]), name) for name in DIMENSION_KEYS]
-    audit = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), audits)
+    audit = union_all(_suspect_keys(with_sku_key(inputs[name]), name) for name in DIMENSION_KEYS)
     return audit.select("table_name", *COST_KEY, "has_null_key", "row_count", "variant_count")
 
 
@@ -81,14 +84,18 @@ def train_set_coverage(spark: SparkSession, source: Source) -> DataFrame:
     rows_per_day = " * ".join(f"coalesce({name}, 1)" for name in DIMENSION_KEYS)
     return periods.groupBy("year_num", "month_num").agg(
         F.sum("days").alias("sku_days"),
-        *(sum_or_zero("days", present(name)).alias(column) for name, column in _COVERAGE_COLUMNS.items()),
+        *(
+            sum_or_zero("days", present(name)).alias(column)
+            for name, column in _COVERAGE_COLUMNS.items()
+        ),
         F.expr(f"sum(days * {rows_per_day}) AS train_rows"),
     )
 
 
 def _suspect_keys(rows: DataFrame, table: str) -> DataFrame:
     key = DIMENSION_KEYS[table]
-    variants = rows.groupBy(*key, *map(quoted, payload_columns(rows, key))).agg(F.count("*").alias("_copies"))
+    payload = map(quoted, payload_columns(rows, key))
+    variants = rows.groupBy(*key, *payload).agg(F.count("*").alias("_copies"))
     return (
         variants.groupBy(key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variant_count"))

@@ -3,7 +3,8 @@ WITH features AS {{demand_features}},
 cells AS (
     SELECT column_name, value
     FROM (
-        SELECT COLUMNS(* EXCLUDE (dates, sku, creation_date, expiration_date, hot_indicators))::DOUBLE
+        SELECT COLUMNS(* EXCLUDE (dates, sku, creation_date, expiration_date,
+                                  hot_indicators))::DOUBLE
         FROM features
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL

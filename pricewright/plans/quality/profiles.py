@@ -1,13 +1,13 @@
 """First looks at the tables."""
 
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.operators.daily import daily_demand, keyed, with_lags
 from pricewright.operators.features import train_set_of
+from pricewright.operators.joins import union_all
 from pricewright.operators.ordering import first_rows, last_rows
 from pricewright.operators.profiling import approximate_profile, exact_profile, numeric_profile
 from pricewright.sources.inputs import Inputs, Source
@@ -27,7 +27,9 @@ def approx_column_cardinality(spark: SparkSession, source: Source) -> DataFrame:
     return _profile_each(Inputs(spark, source), tables, approximate_profile)
 
 
-def column_cardinality(spark: SparkSession, source: Source, *, table: str = "sku_catalog") -> DataFrame:
+def column_cardinality(
+    spark: SparkSession, source: Source, *, table: str = "sku_catalog"
+) -> DataFrame:
     """Count the distinct values in each column of one table."""
     return exact_profile(Inputs(spark, source)[table]).select("column_name", "distinct_count")
 
@@ -63,13 +65,17 @@ def sku_demand_history(spark: SparkSession, source: Source, *, sku: int | None =
     return with_lags(history, ["num_purchases"], depth=1)
 
 
-def head_rows(spark: SparkSession, source: Source, *, table: str = "purchases", count: int = 5) -> DataFrame:
+def head_rows(
+    spark: SparkSession, source: Source, *, table: str = "purchases", count: int = 5
+) -> DataFrame:
     """Show a table's first rows, ordered by all its columns."""
     rows = Inputs(spark, source)[table]
     return first_rows(rows, rows.columns, count)
 
 
-def tail_rows(spark: SparkSession, source: Source, *, table: str = "purchases", count: int = 5) -> DataFrame:
+def tail_rows(
+    spark: SparkSession, source: Source, *, table: str = "purchases", count: int = 5
+) -> DataFrame:
     """Show a table's last rows, ordered by all its columns."""
     rows = Inputs(spark, source)[table]
     return last_rows(rows, rows.columns, count)
@@ -84,6 +90,10 @@ def purchases_head_tail(spark: SparkSession, source: Source, *, count: int = 5)
     return head.unionByName(tail).select("side", slot.alias("slot"), *_PURCHASE)
 
 
-def _profile_each(inputs: Inputs, tables: Iterable[str], profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    profiles = (profile(inputs[table]).select(F.lit(table).alias("table_name"), "*") for table in tables)
-    return reduce(DataFrame.unionByName, profiles)
+def _profile_each(
+    inputs: Inputs, tables: Iterable[str], profile: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    profiles = (
+        profile(inputs[table]).select(F.lit(table).alias("table_name"), "*") for table in tables
+    )
+    return union_all(profiles)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import clamp, present, sum_or_zero
 from pricewright.functions.dates import days_of_week_key, month_start, week_start
 from pricewright.models.seasonality import fit_seasonality
-from pricewright.operators.daily import daily_demand, fill_calendar, keyed, sku_timeline, with_calendar
-from pricewright.operators.lookups import lifetimes
+from pricewright.operators.daily import daily_demand, fill_calendar, sku_timeline, with_calendar
+from pricewright.operators.lookups import lifetimes, per_key
 from pricewright.operators.subtotals import with_subtotals
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
@@ -30,7 +30,8 @@ def dense_demand_features(spark: SparkSession, source: Source) -> DataFrame:
     timeline = sku_timeline()
 
     def mean_before(days: int) -> Column:
-        total = F.lag("running_total").over(timeline) - F.lag("running_total", days + 1, 0).over(timeline)
+        until_yesterday = F.lag("running_total").over(timeline)
+        total = until_yesterday - F.lag("running_total", days + 1, 0).over(timeline)
         return F.try_divide(total, F.least("days_before", F.lit(days))).alias(f"mean_{days}d")
 
     running = {
@@ -57,15 +58,23 @@ def promo_uplift(spark: SparkSession, source: Source) -> DataFrame:
     from the promoted weeks, so the calendar is never spelled out.
     """
     inputs = Inputs(spark, source)
-    promoted_weeks = inputs["promo_weeks"].where(present(*WEEK_KEY)).where("discount > 0").select(WEEK_KEY).distinct()
-    selling_weeks = with_calendar(keyed(inputs["purchases"])).groupBy(WEEK_KEY).agg(
-        F.count("user_id").alias("units"), F.min("dates").alias("first_day"), F.max("dates").alias("last_day")
+    promoted_weeks = per_key(inputs["promo_weeks"].where("discount > 0"), WEEK_KEY).agg(
+        F.lit(True).alias("is_promoted")
+    )
+    selling_weeks = per_key(with_calendar(inputs["purchases"]), WEEK_KEY).agg(
+        F.count("user_id").alias("units"),
+        F.min("dates").alias("first_day"),
+        F.max("dates").alias("last_day"),
     )
     is_promoted, sku = F.col("is_promoted"), Window.partitionBy("sku")
-    days_on_sale = F.filter(days_of_week_key(), lambda day: day.between(F.col("first_day"), F.col("last_day")))
+    span = {"first_day": F.min("first_day").over(sku), "last_day": F.max("last_day").over(sku)}
+    days_on_sale = F.filter(
+        days_of_week_key(), lambda day: day.between(F.col("first_day"), F.col("last_day"))
+    )
+    uplift = F.expr("try_divide(promo_units / promo_days, try_divide(other_units, other_days))")
     return (
-        selling_weeks.join(promoted_weeks.withColumn("is_promoted", F.lit(True)), WEEK_KEY, "full")
-        .withColumns({"first_day": F.min("first_day").over(sku), "last_day": F.max("last_day").over(sku)})
+        selling_weeks.join(promoted_weeks, WEEK_KEY, "full")
+        .withColumns(span)
         .groupBy("sku", F.expr("datediff(last_day, first_day) + 1 AS days"))
         .agg(
             sum_or_zero(F.array_size(days_on_sale), is_promoted).alias("promo_days"),
@@ -73,8 +82,9 @@ def promo_uplift(spark: SparkSession, source: Source) -> DataFrame:
             sum_or_zero("units", F.isnull(is_promoted)).alias("other_units"),
         )
         .where("promo_days > 0")
-        .selectExpr("sku", "promo_days", "days - promo_days AS other_days", "promo_units", "other_units")
-        .withColumn("uplift", F.expr("try_divide(promo_units / promo_days, try_divide(other_units, other_days))"))
+        .withColumn("other_days", F.expr("days - promo_days"))
+        .select("sku", "promo_days", "other_days", "promo_units", "other_units")
+        .withColumn("uplift", uplift)
     )
 
 
@@ -86,7 +96,10 @@ def demand_by_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     period = clamp(F.floor(F.col("days") / _PERIOD_DAYS), _FIRST_PERIOD, _LAST_PERIOD).cast("int")
-    axes = {"age": F.datediff("dates", "creation_date"), "to_expiry": F.datediff("expiration_date", "dates")}
+    axes = {
+        "age": F.datediff("dates", "creation_date"),
+        "to_expiry": F.datediff("expiration_date", "dates"),
+    }
     return (
         daily_demand(inputs["purchases"])
         .join(lifetimes(inputs["sku_catalog"]), "sku", "left")
@@ -108,11 +121,13 @@ def demand_seasonality_factors(spark: SparkSession, source: Source) -> DataFrame
     A SKU's expected units in a week are its `sku_level` times the `week_factor`; factors average 1.
     """
     purchases = Inputs(spark, source)["purchases"].where(present(*DAY_KEY, "user_id"))
-    weekly = purchases.groupBy("sku", week_start().alias("week_start")).agg(F.count("*").alias("units"))
-    return fit_seasonality(weekly)
+    weeks = purchases.groupBy("sku", week_start().alias("week_start"))
+    return fit_seasonality(weeks.agg(F.count("*").alias("units")))
 
 
-def approx_distinct_buyers(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Estimate distinct buyers per SKU and month, per SKU, per month and overall.
 
     Distinct counts cannot be added up, but sketches can be merged. One per SKU and month is stored
@@ -122,7 +137,10 @@ def approx_distinct_buyers(spark: SparkSession, source: Source, output_dir: str
         Inputs(spark, source)["purchases"]
         .where(present(*DAY_KEY, "user_id"))
         .groupBy("sku", month_start().alias("month_start"))
-        .agg(F.count("*").alias("units"), F.hll_sketch_agg("user_id", _BUYER_SKETCH_BITS).alias("buyers"))
+        .agg(
+            F.count("*").alias("units"),
+            F.hll_sketch_agg("user_id", _BUYER_SKETCH_BITS).alias("buyers"),
+        )
     )
     stored = save_table(sketches, f"{output_folder(spark, output_dir)}/buyer_sketches")
     grains = {"sku_month": ["sku", "month_start"], "sku": ["sku"], "month": ["month_start"]}

@@ -21,8 +21,10 @@ def plan_attainment(spark: SparkSession, source: Source) -> DataFrame:
     days = with_calendar(daily_demand(inputs["purchases"]))
     month_so_far = Window.partitionBy(MONTH_KEY).orderBy("dates")
     # The target sorts before the month's days because it has no date, so they all see it.
-    progress = days.unionByName(monthly_targets(inputs["sales_plan"]), allowMissingColumns=True).withColumns(
-        {"plan_units": F.max("plan_units").over(month_so_far), "sold": F.sum("num_purchases").over(month_so_far)}
+    progress = (
+        days.unionByName(monthly_targets(inputs["sales_plan"]), allowMissingColumns=True)
+        .withColumn("plan_units", F.max("plan_units").over(month_so_far))
+        .withColumn("sold", F.sum("num_purchases").over(month_so_far))
     )
     units, plan_units = sum_or_zero("num_purchases"), F.max("plan_units")
     return progress.groupBy(MONTH_KEY).agg(

@@ -24,7 +24,10 @@ def price_spells(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*DAY_KEY, "price")
         .agg(F.count("*").alias("times_paid"), F.count("user_id").alias("units"))
         .groupBy(DAY_KEY)
-        .agg(F.expr("min_by(price, (-times_paid, price)) AS shelf_price"), F.sum("units").alias("units"))
+        .agg(
+            F.expr("min_by(price, (-times_paid, price)) AS shelf_price"),
+            F.sum("units").alias("units"),
+        )
     )
     timeline = sku_timeline()
     spells = (
@@ -52,7 +55,10 @@ def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """
     days = daily_demand(Inputs(spark, source)["purchases"]).where("num_purchases > 0 AND price > 0")
     log_demand, log_price = F.log("num_purchases"), F.log("price")
-    varies = F.expr(f"max(num_purchases) > min(num_purchases) AND max(price) - min(price) >= {_LEAST_PRICE_RANGE}")
+    varies = F.expr(
+        "max(num_purchases) > min(num_purchases)"
+        f" AND max(price) - min(price) >= {_LEAST_PRICE_RANGE}"
+    )
 
     def reported(estimate: Column) -> Column:
         return F.when(varies, F.when(F.abs(estimate) <= _NOISE, 0.0).otherwise(estimate))

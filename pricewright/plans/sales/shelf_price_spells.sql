@@ -6,7 +6,8 @@ WITH prices AS (
     GROUP BY ALL
 ),
 shelf AS (
-    SELECT sku, dates, first(price ORDER BY times_paid DESC, price) AS shelf_price, sum(units) AS units
+    SELECT sku, dates, first(price ORDER BY times_paid DESC, price) AS shelf_price,
+           sum(units) AS units
     FROM prices
     GROUP BY ALL
 ),

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.rivals import rival_statistics
 from pricewright.operators.features import Dimensions, prepared_catalog
-from pricewright.operators.increments import refresh_features, stored_vocabulary, time_slices, upsert_quotes
+from pricewright.operators.increments import (
+    refresh_features,
+    stored_vocabulary,
+    time_slices,
+    upsert_quotes,
+)
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
 from pricewright.sources.store import Store
@@ -45,6 +50,8 @@ def refresh_train_set(
     dimensions = Dimensions.of(inputs, prepared_catalog(inputs, stored_vocabulary(store)))
     purchases = inputs["purchases"]
     if "train_set" not in store:
-        refresh_features(store, purchases.where(F.col("loaded_at") < first_build_before), dimensions)
+        refresh_features(
+            store, purchases.where(F.col("loaded_at") < first_build_before), dimensions
+        )
     refresh_features(store, purchases, dimensions)
     return store.read("refreshed_days")

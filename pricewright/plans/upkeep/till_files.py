@@ -12,7 +12,9 @@ from pricewright.sources.store import Store
 from pricewright.sources.till_files import OK
 
 
-def ingest_purchase_files(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def ingest_purchase_files(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Read purchase CSV files against the declared schema, keeping good lines apart from bad ones.
 
     The store `ingested_files` gets typed `file_purchases` and `quarantined_lines` with their raw
@@ -22,7 +24,8 @@ def ingest_purchase_files(spark: SparkSession, source: Source, output_dir: str |
     with store.increment() as increment:
         load_till_files(increment, Inputs(spark, source)["purchase_files"])
     good = store.read("file_purchases").withColumn("verdict", F.lit(OK))
-    return store.read("quarantined_lines").drop("raw_line").unionByName(good, allowMissingColumns=True)
+    bad = store.read("quarantined_lines").drop("raw_line")
+    return bad.unionByName(good, allowMissingColumns=True)
 
 
 def merge_purchase_files(
@@ -39,13 +42,17 @@ def merge_purchase_files(
     if "daily_totals" not in store:
         with store.increment() as increment:
             totals = daily_totals(inputs["purchases"])
-            add_to_daily_totals(increment, totals.selectExpr("*", "1L AS in_table", "0L AS in_files"))
+            add_to_daily_totals(
+                increment, totals.selectExpr("*", "1L AS in_table", "0L AS in_files")
+            )
     for files in time_slices(inputs["purchase_files"], "received_at", increments):
         with store.increment() as increment:
             totals = daily_totals(load_till_files(increment, files))
-            add_to_daily_totals(increment, totals.selectExpr("*", "0L AS in_table", "1L AS in_files"))
+            add_to_daily_totals(
+                increment, totals.selectExpr("*", "0L AS in_table", "1L AS in_files")
+            )
 
-    action = F.expr("CASE WHEN in_files = 0 THEN 'unchanged' WHEN in_table = 0 THEN 'inserted' ELSE 'updated' END")
+    action = F.expr("IF(in_files = 0, 'unchanged', IF(in_table = 0, 'inserted', 'updated'))")
     return store.read("daily_totals").select(
         *DAY_KEY, "num_purchases", mean_price().alias("price"), action.alias("merge_action")
     )

@@ -10,7 +10,8 @@ split AS (
                 THEN [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
                       FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
            END AS fields
-    FROM (SELECT file_name, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line FROM files)
+    FROM (SELECT file_name, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
+          FROM files)
 ),
 bound AS (
     SELECT file_name, l.line_no::INT AS line_no, l.fields, h.fields AS header,
@@ -26,7 +27,8 @@ judged AS (
                 WHEN len(fields) IS DISTINCT FROM len(header) THEN 'field_count'
                 WHEN texts[1] IS DISTINCT FROM try_cast(texts[1] AS DATE)::VARCHAR
                   OR length(texts[1]) <> 10 THEN 'bad_date'
-                WHEN list_bool_or([NOT regexp_full_match(id, '-?\d+') OR try_cast(id AS BIGINT) IS NULL
+                WHEN list_bool_or([NOT regexp_full_match(id, '-?\d+')
+                                       OR try_cast(id AS BIGINT) IS NULL
                                    FOR id IN texts[2:3] IF id IS NOT NULL])
                   OR NOT regexp_full_match(texts[4], '-?\d+(\.\d+)?') THEN 'bad_number'
                 ELSE 'ok' END AS verdict,

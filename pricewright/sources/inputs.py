@@ -2,10 +2,12 @@
 
 import os
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from pricewright.concurrency import side_by_side
 from pricewright.sources import files
 from pricewright.sources.formats import READ_OPTIONS
 from pricewright.sources.schemas import SCHEMAS, conform, own_names
@@ -17,7 +19,7 @@ _SUFFIXES = {".parquet": "parquet", ".csv": "csv", ".csv.gz": "csv", ".json": "j
 
 
 class Inputs:
-    """The tables of a source: `inputs["purchases"]` as a batch, `inputs.stream(...)` as a stream."""
+    """The tables of a source: `inputs["purchases"]` as a batch, `inputs.stream` as a stream."""
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
@@ -31,9 +33,9 @@ class Inputs:
             self._tables[table] = conform(rows, table)
         return self._tables[table]
 
-    def check(self, *tables: str) -> None:
-        """Fail now if one of the tables is missing or lacks a required column."""
-        self._tables.update({table: self[table] for table in tables})
+    def open(self, *tables: str) -> None:
+        """Open several tables at once; fails if one is missing or lacks a required column."""
+        side_by_side(self.spark, (partial(self.__getitem__, table) for table in tables))
 
     def names(self, table: str) -> bool:
         """Whether the source is a mapping that lists the table."""

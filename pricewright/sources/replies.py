@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from pricewright.functions.columns import let, quoted
 from pricewright.functions.json_values import opens_with, parse_document, typed
+from pricewright.partitioning import on_all_cores
 from pricewright.sources.schemas import BATCH_KEY, own_names
 
 # The record fields of the two kinds of batch, as the service spells them.
@@ -24,7 +25,8 @@ READABLE, END_OF_FEED, UNREADABLE = "readable", "end_of_feed", "unreadable"
 
 def distinct_replies(log: DataFrame) -> DataFrame:
     """One row per run and batch. Replies are logged at least once, and copies are identical."""
-    return log.select(*BATCH_KEY, "received_at", "body").dropDuplicates(BATCH_KEY)
+    replies = log.select(*BATCH_KEY, "received_at", "body").dropDuplicates(BATCH_KEY)
+    return on_all_cores(replies, log)
 
 
 def is_end_of_feed(body: str = "body") -> Column:

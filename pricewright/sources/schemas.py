@@ -60,11 +60,15 @@ SCHEMAS = {
     "purchase_files": TableSchema(
         {"file_name": "string", "received_at": "timestamp", "csv_text": "string"}
     ),
-    "sku_catalog": TableSchema({"sku_id": "bigint", **dict.fromkeys(_CODES, "string"), **_LIFETIME}),
+    "sku_catalog": TableSchema(
+        {"sku_id": "bigint", **dict.fromkeys(_CODES, "string"), **_LIFETIME}
+    ),
     "prepared_catalog": TableSchema(
         {"sku": "bigint", **_LIFETIME, "creation_expiration_days": "int"}
     ),
-    "competitor_prices": TableSchema({**_WEEK, **dict.fromkeys(RIVAL_PRICES, "double")}, _LOAD_TIME),
+    "competitor_prices": TableSchema(
+        {**_WEEK, **dict.fromkeys(RIVAL_PRICES, "double")}, _LOAD_TIME
+    ),
     "promo_weeks": TableSchema({**_WEEK, "discount": "double"}),
     "sales_plan": TableSchema({**_MONTH, "plan_units": "bigint"}),
     "wholesale_costs": TableSchema({**_MONTH, "week_num": "int", "wholesale_cost": "double"}),

@@ -31,7 +31,7 @@ def has_version(spark: SparkSession, path: str) -> bool:
 
 @contextmanager
 def new_version(spark: SparkSession, path: str, notes: dict[str, Any]) -> Iterator[str]:
-    """Yield a fresh folder to save into. It becomes the latest version if the block ends normally."""
+    """Yield a fresh folder, which becomes the latest version if the block ends normally."""
     number = (latest_commit(spark, path) or {"number": 0})["number"] + 1
     name = f"version-{number}-{uuid.uuid4().hex[:8]}"
     yield f"{path}/{name}"

@@ -19,17 +19,24 @@ _ALERT_KEY = [*WEEK_KEY, "loaded_on", "rival", "rival_price"]
 
 
 def stream_undercut_alerts(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, undercut: float = 0.1, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    undercut: float = 0.1,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Raise an alert when an arriving rival quote is more than 10% under the latest own price.
 
     The own price is that of the SKU's last priced day before the quote was loaded. The store
-    `undercut_alerts` gets each of its `alerts` once; a correction may add alerts but withdraws none.
+    `undercut_alerts` gets each of its `alerts` once. Corrections add alerts but withdraw none.
     """
     inputs = Inputs(spark, source)
     store = Store(spark, f"{output_folder(spark, output_dir)}/undercut_alerts")
     priced_days = daily_demand(inputs["purchases"]).where("price IS NOT NULL")
-    own_prices = load_or_save(priced_days.selectExpr(*DAY_KEY, "price AS own_price"), f"{store.path}/own_prices")
+    own_prices = load_or_save(
+        priced_days.selectExpr(*DAY_KEY, "price AS own_price"), f"{store.path}/own_prices"
+    )
 
     def raise_alerts(increment: Increment, quotes: DataFrame) -> None:
         load_days = quotes.select(DAY_KEY).distinct()

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import present
 from pricewright.functions.dates import utc_day
-from pricewright.operators.daily import LAG_DEPTH, add_totals, daily_totals, demand_from_totals, mean_price
+from pricewright.operators.daily import (
+    LAG_DEPTH,
+    add_totals,
+    daily_totals,
+    demand_from_totals,
+    mean_price,
+)
 from pricewright.operators.increments import add_to_daily_totals
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
@@ -20,7 +26,12 @@ from pricewright.streaming.runner import Pace, run_into
 
 
 def stream_daily_demand(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, max_days_late: int = 7, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    max_days_late: int = 7,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep daily demand and mean price current, setting aside the rows that come too late.
 
@@ -40,22 +51,29 @@ def stream_daily_demand(
     return demand_from_totals(store.read("daily_totals"))
 
 
-def stream_last_price(spark: SparkSession, source: Source, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_last_price(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each SKU's fallback price current: its mean price on the latest day that has one.
 
     No row is too late. One for that day still enters the mean, and an older one changes nothing.
     """
 
     def latest_priced_day(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        latest = F.expr("max_by((dates, num_purchases, price_sum, priced_rows), (priced_rows > 0, dates)) AS latest")
+        totals = F.struct("dates", "num_purchases", "price_sum", "priced_rows")
+        latest = F.max_by(totals, F.expr("(priced_rows > 0, dates)")).alias("latest")
         return add_totals(stored, arriving).groupBy("sku").agg(latest).select("sku", "latest.*")
 
-    kept = _keep_per_sku(Inputs(spark, source), output_dir, "live_last_price", latest_priced_day, pace)
+    kept = _keep_per_sku(
+        Inputs(spark, source), output_dir, "live_last_price", latest_priced_day, pace
+    )
     last_day = F.expr("IF(priced_rows > 0, dates, NULL) AS last_day")
     return kept.select("sku", last_day, mean_price().alias("last_train_price"), "priced_rows")
 
 
-def stream_demand_lags(spark: SparkSession, source: Source, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_demand_lags(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each SKU's seven latest selling days ready as the lag features of the next day.
 
     No row is too late. It revises its day, or adds a day that pushes older ones back.
@@ -70,7 +88,9 @@ def stream_demand_lags(spark: SparkSession, source: Source, output_dir: str | No
     return demand_from_totals(kept).select("sku", "lag_no", "dates", "num_purchases", "price")
 
 
-def _keep_per_sku(inputs: Inputs, output_dir: str | None, name: str, combine: Combine, pace: Pace) -> DataFrame:
+def _keep_per_sku(
+    inputs: Inputs, output_dir: str | None, name: str, combine: Combine, pace: Pace
+) -> DataFrame:
     """Maintain the few latest daily totals of each SKU. A day that drops out can never return."""
     store = Store(inputs.spark, f"{output_folder(inputs.spark, output_dir)}/{name}")
 

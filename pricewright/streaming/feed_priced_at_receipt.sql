@@ -7,7 +7,8 @@ quoted AS (
               AND loaded_at <= received_at
             ORDER BY loaded_at DESC, min_canc_price NULLS LAST LIMIT 1) AS rival_price
     FROM {{request_days requests=decoded_requests}} r
-    JOIN (SELECT DISTINCT run_id, batch_idx, received_at FROM request_batches) USING (run_id, batch_idx)
+    JOIN (SELECT DISTINCT run_id, batch_idx, received_at FROM request_batches)
+        USING (run_id, batch_idx)
     WHERE NOT is_rejected
 )
 SELECT run_id, batch_idx, dates::VARCHAR AS dates, sku, user_id,

@@ -42,13 +42,17 @@ def stream_repricing(
     """
     inputs = Inputs(spark, source)
     store = Store(spark, f"{output_folder(spark, output_dir)}/repricing")
-    model = PriceModel.fitted_once(inputs, f"{store.path}/price_model", Strategy(strategy, coefficient))
+    model = PriceModel.fitted_once(
+        inputs, f"{store.path}/price_model", Strategy(strategy, coefficient)
+    )
 
     def answer(increment: Increment, log: DataFrame) -> None:
         batches = take_in_requests(increment, log)
         priced = model.price(accepted_requests(replies.explode_records(batches)))
         prices = increment.append("prices", as_submitted(priced, *BATCH_KEY))
-        increment.append("submissions", submission_bodies(replies.readable_batches(batches), prices), "json")
+        increment.append(
+            "submissions", submission_bodies(replies.readable_batches(batches), prices), "json"
+        )
 
     run_into(store, inputs.stream("request_batches", pace.files_per_trigger), answer, pace)
     return store.read("prices")
@@ -72,7 +76,9 @@ def stream_repricing_live_quotes(
     """
     inputs, strategy = Inputs(spark, source), Strategy("min_related", coefficient)
     store = Store(spark, f"{output_folder(spark, output_dir)}/live_repricing")
-    last_price = load_or_save(last_prices(daily_demand(inputs["purchases"])), f"{store.path}/last_price")
+    last_price = load_or_save(
+        last_prices(daily_demand(inputs["purchases"])), f"{store.path}/last_price"
+    )
 
     def settle(increment: Increment, batches: DataFrame, is_due: Column) -> None:
         requests = accepted_requests(replies.explode_records(batches.where(is_due), "received_at"))
@@ -85,13 +91,18 @@ def stream_repricing_live_quotes(
         quotes = events.where("loaded_at IS NOT NULL")
         increment.append("quotes", quote_loads(quotes))
         latest = quotes.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-        quoted_until = increment.notes["quoted_until"] = max(latest or 0, store.notes.get("quoted_until", 0))
+        quoted_until = increment.notes["quoted_until"] = max(
+            latest or 0, store.notes.get("quoted_until", 0)
+        )
         batches = take_in_requests(increment, events.where("run_id IS NOT NULL"))
         if "waiting" in store:
             batches = batches.unionByName(store.read("waiting"))
         settle(increment, batches, F.unix_micros("received_at") < quoted_until)
 
-    requests, quotes = (inputs.stream(name, pace.files_per_trigger) for name in ("request_batches", "competitor_prices"))
+    requests, quotes = (
+        inputs.stream(name, pace.files_per_trigger)
+        for name in ("request_batches", "competitor_prices")
+    )
     run_into(store, requests.unionByName(quotes, allowMissingColumns=True), take_in, pace)
     if (inputs_complete or not output_dir) and not store.read("waiting").isEmpty():
         with store.increment() as increment:

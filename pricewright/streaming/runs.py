@@ -18,7 +18,9 @@ from pricewright.streaming.runner import Pace, not_yet_in, run_into
 _REQUEST_KEY = [*BATCH_KEY, "sku", "user_id"]
 
 
-def stream_run_scores(spark: SparkSession, source: Source, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_run_scores(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep every run's current score, its latest change and how often it fell.
 
     A reply that comes late takes its place by batch, however late. So the stream's state holds each
@@ -27,7 +29,7 @@ def stream_run_scores(spark: SparkSession, source: Source, output_dir: str | Non
     store = Store(spark, f"{output_folder(spark, output_dir)}/run_scores")
     log = Inputs(spark, source).stream("score_replies", pace.files_per_trigger)
     scored_batch = F.when(F.isnotnull("score"), F.struct("batch_idx", "score"))
-    changes = "transform(scores, (now, place) -> now.score - coalesce(get(scores, place - 1).score, 0))"
+    changes = "transform(scores, (now, i) -> now.score - coalesce(get(scores, i - 1).score, 0))"
     runs = (
         log.withColumn("score", replies.score_of())
         .groupBy("run_id")
@@ -82,15 +84,19 @@ def stream_request_feedback_match(
     run_into(store, _with_answer(*map(once_each, logs), deadline), _settle, pace)
     if inputs_complete or not output_dir:
         settled = store.read("settled").select(BATCH_KEY)
-        requests, feedback = (inputs[log].join(settled, BATCH_KEY, "left_anti") for log in logs)
+        requests, feedback = (
+            inputs[log].join(settled, BATCH_KEY, "left_anti").dropDuplicates(BATCH_KEY)
+            for log in logs
+        )
         with store.increment() as increment:
-            _record(increment, _with_answer(*map(replies.distinct_replies, (requests, feedback)), deadline))
+            _record(increment, _with_answer(requests, feedback, deadline))
     return store.read("outcomes")
 
 
 def _with_answer(requests: DataFrame, feedback: DataFrame, deadline: timedelta) -> DataFrame:
     """Each request reply with the body of its timely feedback reply, if any, as `answer`."""
-    answers = feedback.toDF("answered_run", "answered_batch", "answered_at", "answer")
+    replied = feedback.select(*BATCH_KEY, "received_at", "body")
+    answers = replied.toDF("answered_run", "answered_batch", "answered_at", "answer")
     asked_at = F.col("received_at")
     in_time = F.col("answered_at").between(asked_at, asked_at + F.lit(deadline))
     same_batch = F.expr("run_id = answered_run AND batch_idx = answered_batch")
@@ -117,6 +123,10 @@ def _record(increment: Increment, pairs: DataFrame) -> None:
         asked.unionByName(answered.withColumn("is_request", F.lit(False)), allowMissingColumns=True)
         .where(present("sku", "user_id"))
         .groupBy(_REQUEST_KEY)
-        .agg(F.count_if("is_request").alias("requests"), F.expr("count_if(NOT is_request) AS answers"), *sales_of_offers())
+        .agg(
+            F.count_if("is_request").alias("requests"),
+            F.expr("count_if(NOT is_request) AS answers"),
+            *sales_of_offers(),
+        )
     )
     increment.append("outcomes", outcomes.where("requests > 0"))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pricewright.plans.forecasting.training import train_demand_model
 from tests import shop
 
 
@@ -52,3 +53,11 @@ def messy_shop_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop_dir(tmp_path_factory) -> str:
     return shop.write(tmp_path_factory.mktemp("empty_shop"), dict.fromkeys(shop.TIDY, []))
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark, sample_dir, tmp_path_factory) -> str:
+    """A saved demand model, trained on the larger sample."""
+    folder = tmp_path_factory.mktemp("model")
+    train_demand_model(spark, sample_dir, str(folder))
+    return f"{folder}/demand_model"

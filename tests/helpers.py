@@ -1,31 +1,44 @@
-"""Comparing results, whatever their row order and up to floating-point rounding."""
+"""Comparing results, feeding streams and stopping jobs halfway."""
 
 import math
+import os
+import random
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
+from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.definitions import sql_definition
+from pricewright.sources import store, versions
 from pricewright.sources.schemas import SCHEMAS
 
 
+def paths_in(folder: str) -> dict[str, str]:
+    """The Parquet file of each input table in a folder."""
+    return {path.stem: str(path) for path in Path(folder).glob("*.parquet") if path.stem in SCHEMAS}
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
         # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
         connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-        for path in Path(folder).glob("*.parquet"):
-            if path.stem in SCHEMAS:
-                connection.read_parquet(str(path)).create_view(path.stem)
+        for table, path in paths_in(folder).items():
+            connection.read_parquet(path).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 
-def defined(folder: str, name: str, outer: str = "FROM {}") -> pa.Table:
-    """The rows of a SQL definition, optionally inside a further statement."""
-    return run_sql(folder, outer.format(f"({sql_definition(name)})"))
+def defined(folder: str, name: str) -> pa.Table:
+    """The rows of a SQL definition."""
+    return run_sql(folder, sql_definition(name))
 
 
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
@@ -47,6 +60,65 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+def stop_at_commit(number: int, *, after_publishing: bool = False):
+    """Stop a job at one of its next store commits, when all of that increment's data is written."""
+    calls = count(1)
+
+    def commit(*arguments) -> None:
+        is_due = next(calls) == number
+        if after_publishing or not is_due:
+            versions.commit(*arguments)
+        if is_due:
+            raise Stop
+
+    return patch.object(store, "commit", commit)
+
+
+class Feed:
+    """A source in which some tables start out empty and are then delivered file by file."""
+
+    def __init__(self, folder: str, scratch: Path, *streamed: str) -> None:
+        self.source = paths_in(folder)
+        self._tables = {table: pq.read_table(self.source[table]) for table in streamed}
+        self._clock = count(int(datetime.now().timestamp()) - 1000)
+        for table in streamed:
+            (scratch / table).mkdir()
+            self.source[table] = str(scratch / table)
+
+    def shuffled(self, table: str, pieces: int, copies: int = 1) -> list[pa.Table]:
+        order = list(range(self._tables[table].num_rows)) * copies
+        random.Random(1).shuffle(order)
+        return [self._tables[table].take(order[start::pieces]) for start in range(pieces)]
+
+    def cut_at(self, table: str, instant: datetime) -> tuple[pa.Table, pa.Table]:
+        rows = self._tables[table]
+        time = pc.field("loaded_at" if "loaded_at" in rows.column_names else "received_at")
+        return rows.filter(time < instant), rows.filter(time >= instant)
+
+    def deliver(self, table: str, *pieces: pa.Table) -> None:
+        """Add files with rising modification times, which is the order a stream takes them in."""
+        for piece, second in zip(pieces, self._clock):
+            path = f"{self.source[table]}/{second}.parquet"
+            pq.write_table(piece, path)
+            os.utime(path, (second, second))
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     def plain(data_type: pa.DataType) -> str:
         return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)

@@ -132,7 +132,10 @@ _ODD_FEEDBACK = (
 _ODD_ROWS = {
     "purchases": [
         *[(day("2019-10-30"), BIG_SKU, 1, 10.0, at("2019-10-31 23:59:59"))] * 3,
-        *[(day(f"2019-10-{n:02}"), BIG_SKU, n, 9.0 + n % 2, at("2019-10-20")) for n in range(1, 13)],
+        *[
+            (day(f"2019-10-{n:02}"), BIG_SKU, n, 9.0 + n % 2, at("2019-10-20"))
+            for n in range(1, 13)
+        ],
         (day("2019-10-02"), BIG_SKU, 2, 12.0, at("2019-11-01 00:00")),
         (day("2019-11-02"), BIG_SKU, 2, NAN, at("2019-11-09 23:00")),
         (day("2019-11-02"), BIG_SKU, 3, 0.0, at("2019-11-10 00:00")),
@@ -146,8 +149,9 @@ _ODD_ROWS = {
     ],
     "sku_catalog": [
         (1, "f0", "U0 ", "a", "b", 'W, "X" & `Y`', "007", None, None),
-        *[(BIG_SKU, "F0", "", None, None, "Zé", "B0.5", day("2019-11-02"), day("2019-10-05"))] * 2,
-        (5, "F0", "u0", "a", "b", "Zé", "7", day("2019-11-01"), day("2199-12-31")),
+        (BIG_SKU, "F0", "", None, None, "Z\xe9", "B0.5", day("2019-11-02"), day("2019-10-05")),
+        (BIG_SKU, "F0", "", None, None, "Z\xe9", "B0.5", day("2019-11-02"), day("2019-10-05")),
+        (5, "F0", "u0", "a", "b", "Ze\u0301", "7", day("2019-11-01"), day("2199-12-31")),
         (None, "F9", "U9", "a", "b", " V0", "", day("2018-01-01"), None),
         (None, None, None, None, None, None, None, None, None),
     ],
@@ -209,7 +213,7 @@ _ODD_ROWS = {
         (
             "mixed.csv",
             at("2019-12-19 21:00"),
-            '﻿"dates",SKU,note,user,price\r\n2019-11-04,1,"a, ""b""",NaN,\r\n\r\n'
+            '\ufeff"dates",SKU,note,user,price\r\n2019-11-04,1,"a, ""b""",NaN,\r\n\r\n'
             '2019-12-20,2,,7,"1,5"\r\n2019-12-32,2,,7,1\r\n2019-12-20,2\r\n,2,,7,-1.5\r\n',
         ),
     ],
