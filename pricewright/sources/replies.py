@@ -126,7 +126,11 @@ def explode_records(parsed: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def decode_bodies(replies: DataFrame, body: str, record_schema: str, *kept: str) -> DataFrame:
+    """The records in a column of bodies, where nothing needs to be known about unreadable ones."""
+    return explode_records(replies.withColumn("records", records_of(body, record_schema)), *kept)
+
+
 def decode_log(log: DataFrame, record_schema: str, *kept: str) -> DataFrame:
     """The records of all readable batches in a reply log, each batch counting once."""
-    replies = distinct_replies(log).withColumn("records", records_of("body", record_schema))
-    return explode_records(replies, *kept)
+    return decode_bodies(distinct_replies(log), "body", record_schema, *kept)

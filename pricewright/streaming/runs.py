@@ -1,11 +1,11 @@
 """Watch the pricing runs live: their scores, and what came of their requests."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import present
+from pricewright.functions.dates import MICROS_PER_DAY
+from pricewright.operators.joins import union_all
 from pricewright.operators.runs import sales_of_offers
 from pricewright.sources import replies
 from pricewright.sources.files import output_folder
@@ -49,7 +49,7 @@ def stream_run_scores(
     def upsert(increment: Increment, changed_runs: DataFrame) -> None:
         increment.merge("runs", changed_runs, replacing(["run_id"]), by_hash("run_id"))
 
-    run_into(store, runs, upsert, pace, output_mode="update")
+    run_into(store, runs, upsert, pace, state_output="update")
     return store.read("runs")
 
 
@@ -65,68 +65,66 @@ def stream_request_feedback_match(
 ) -> DataFrame:
     """Match requests with the feedback that follows within a day, keeping the unanswered ones.
 
-    The two logs are joined as streams, reply to reply, and may each be out of order by up to
-    `out_of_order_hours`. A batch is settled when its feedback comes, or once both logs have moved
-    past its deadline. `inputs_complete` says that no more replies are coming and settles all other
-    batches from the logs as they stand; a run without `output_dir` cannot resume and always does.
-    The store `request_outcomes` gets each of its `outcomes` once.
+    A batch is settled, and its state dropped, once both logs have moved a day past its last reply.
+    Each log may be out of order by up to `out_of_order_hours`. `inputs_complete` says that no more
+    replies are coming and settles all other batches from the logs as they stand; a run without
+    `output_dir` cannot resume and always does. The store `request_outcomes` gets each of its
+    `outcomes` once.
     """
     inputs, logs = Inputs(spark, source), ("request_batches", "feedback_batches")
     store = Store(spark, f"{output_folder(spark, output_dir)}/request_outcomes")
-    deadline = timedelta(hours=answer_within_hours)
-
-    def once_each(log: str) -> DataFrame:
-        stream = inputs.stream(log, pace.files_per_trigger)
-        # The extra second keeps replies that share the very latest timestamp from counting as late.
-        in_time = stream.withWatermark("received_at", f"{out_of_order_hours} hours 1 second")
-        return in_time.dropDuplicates([*BATCH_KEY, "received_at"])
-
-    run_into(store, _with_answer(*map(once_each, logs), deadline), _settle, pace)
+    streams = (inputs.stream(log, pace.files_per_trigger) for log in logs)
+    timed = (each.withWatermark("received_at", f"{out_of_order_hours} hours") for each in streams)
+    run_into(store, _pair_up(*timed, answer_within_hours), _settle, pace, state_output="append")
     if inputs_complete or not output_dir:
-        settled = store.read("settled").select(BATCH_KEY)
-        requests, feedback = (
-            inputs[log].join(settled, BATCH_KEY, "left_anti").dropDuplicates(BATCH_KEY)
-            for log in logs
-        )
-        with store.increment() as increment:
-            _record(increment, _with_answer(requests, feedback, deadline))
+        remaining = (inputs[log].join(store.read("settled"), BATCH_KEY, "anti") for log in logs)
+        pairs = _pair_up(*remaining, answer_within_hours)
+        with store.increment() as increment, cached(pairs):
+            _settle(increment, pairs)
     return store.read("outcomes")
 
 
-def _with_answer(requests: DataFrame, feedback: DataFrame, deadline: timedelta) -> DataFrame:
-    """Each request reply with the body of its timely feedback reply, if any, as `answer`."""
-    replied = feedback.select(*BATCH_KEY, "received_at", "body")
-    answers = replied.toDF("answered_run", "answered_batch", "answered_at", "answer")
-    asked_at = F.col("received_at")
-    in_time = F.col("answered_at").between(asked_at, asked_at + F.lit(deadline))
-    same_batch = F.expr("run_id = answered_run AND batch_idx = answered_batch")
-    return requests.join(answers, same_batch & in_time, "left").select(*requests.columns, "answer")
+def _pair_up(requests: DataFrame, feedback: DataFrame, hours: int) -> DataFrame:
+    """Each request reply, once, with the body of its timely feedback reply as `answer`.
 
+    Replies about one batch that are close enough in time share a session window. Unlike a join of
+    deduplicated streams, this merges the copies of a reply before the shuffle.
+    """
 
-def _settle(increment: Increment, pairs: DataFrame) -> None:
-    with cached(pairs):
-        _record(increment, not_yet_in(increment.store, "settled", pairs, BATCH_KEY, "received_at"))
+    def as_column(log: DataFrame, name: str) -> DataFrame:
+        reply = F.struct(F.unix_micros("received_at").alias("micros"), "body")
+        return log.select(*BATCH_KEY, "received_at", reply.alias(name))
+
+    session = F.session_window("received_at", f"{hours} hours 1 second")
+    in_time = F.expr("answer.micros - request.micros").between(0, hours * MICROS_PER_DAY // 24)
+    return (
+        union_all([as_column(requests, "request"), as_column(feedback, "answer")])
+        .groupBy(*BATCH_KEY, session)
+        .agg(F.max("request").alias("request"), F.max("answer").alias("answer"))
+        .where("request IS NOT NULL")
+        .select(
+            *BATCH_KEY,
+            F.timestamp_micros("request.micros").alias("received_at"),
+            "request.body",
+            F.when(in_time, F.col("answer.body")).alias("answer"),
+        )
+    )
 
 
-def _record(increment: Increment, pairs: DataFrame) -> None:
+def _settle(increment: Increment, pairs: DataFrame) -> None:
     """Count requests and answers side by side, so that repeats on both sides never multiply."""
-    decoded = pairs.select(
-        *BATCH_KEY,
-        "received_at",
-        replies.records_of("body", replies.REQUEST_SCHEMA).alias("records"),
-        replies.records_of("answer", replies.FEEDBACK_SCHEMA).alias("answers"),
-    )
-    settled = increment.append("settled", decoded)
-    asked = replies.explode_records(settled).withColumn("is_request", F.lit(True))
-    answered = replies.explode_records(settled.withColumn("records", F.col("answers")))
+    fresh = not_yet_in(increment.store, "settled", pairs, BATCH_KEY, "received_at")
+    asked = replies.decode_bodies(fresh, "body", replies.REQUEST_SCHEMA)
+    answered = replies.decode_bodies(fresh, "answer", replies.FEEDBACK_SCHEMA)
     outcomes = (
-        asked.unionByName(answered.withColumn("is_request", F.lit(False)), allowMissingColumns=True)
+        union_all([asked.withColumn("is_request", F.lit(True)), answered])
         .where(present("sku", "user_id"))
         .groupBy(_REQUEST_KEY)
         .agg(
-            F.count_if("is_request").alias("requests"),
-            F.expr("count_if(NOT is_request) AS answers"),
+            F.count("is_request").alias("requests"),
+            F.count_if(F.isnull("is_request")).alias("answers"),
             *sales_of_offers(),
         )
+        .where("requests > 0")
     )
-    increment.append("outcomes", outcomes.where("requests > 0"))
+    increment.append_each(outcomes=outcomes, settled=fresh.select(*BATCH_KEY, "received_at"))

@@ -64,11 +64,11 @@ def test_joins_of_a_much_requested_sku_are_split_over_tasks(spark, plan_of):
         "DATE '2019-12-02' + int(id % 7) AS dates",
         "hash(id) AS user_id",
     )
-    quotes = spark.range(1000).selectExpr(
-        "id AS sku",
-        "2019 AS year_num",
-        "49 AS week_num",
-        *(f"5D AS ret_net_{n}_price" for n in (1, 2, 3)),
+    quotes = spark.range(4000).selectExpr(
+        "id DIV 4 AS sku",
+        "int(2018 + id % 2) AS year_num",
+        "int(48 + id % 4 DIV 2) AS week_num",
+        *(f"double(id) AS ret_net_{rival}_price" for rival in (1, 2, 3)),
     )
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

@@ -59,7 +59,7 @@ def test_two_streams_at_different_paces(
     early, late = feed.cut_at(behind, shop.at("2019-12-08 12:00"))
     feed.deliver(ahead, *feed.cut_at(ahead, shop.at("2019-12-20 12:00")))
     feed.deliver(behind, early)
-    with stop_at_commit(2, after_publishing=True), pytest.raises(StreamingQueryException):
+    with stop_at_commit(1, after_publishing=True), pytest.raises(StreamingQueryException):
         job(spark, feed.source, output, pace=FILE_BY_FILE)
     expected = defined(small_sample_dir, definition)
     assert 0 < job(spark, feed.source, output, pace=FILE_BY_FILE).count() < expected.num_rows
