@@ -53,7 +53,9 @@ class FeatureLayout:
             f"IF(abs(double({name})) < {-_MISSING}, {name}, {_MISSING}) AS {slot}"
             for name, slot in zip(map(quoted, self.numeric), self._slots)
         )
-        hot = F.coalesce(table.vocabulary.hot_indicators, F.array())
+        # `array_compact` keeps this step out of whole-stage code generation. Fused with the scan,
+        # it is one method too large for the JVM to compile, and runs at under half the speed.
+        hot = F.array_compact(F.coalesce(table.vocabulary.hot_indicators, F.array()))
         prepared = rows.selectExpr("*", *filled).withColumn("_hot", hot)
         return self._assembly.transform(prepared).drop(*self._slots, "_hot", "_indicators")
 

@@ -17,17 +17,19 @@ from pricewright.operators.one_hot import EncodedTable, Vocabulary
 from pricewright.partitioning import task_count
 from pricewright.sources.inputs import Inputs
 from pricewright.sources.outputs import is_saved
-from pricewright.sources.schemas import DAY_KEY, PERIOD_KEYS, SchemaError, payload_columns
+from pricewright.sources.schemas import COST_KEY, DAY_KEY, PERIOD_KEYS, SchemaError, payload_columns
 
 LABEL = "num_purchases"
 
 # Train-set columns that identify or date a row and are not given to a model.
 IDENTIFIERS = ("dates", "sku", "creation_date", "expiration_date")
 
-# The dimensions in joining order. The catalog reuses the partitioning by SKU that the lags leave
-# behind, and the two weekly tables share one shuffle.
 DIMENSION_KEYS = {"sku_catalog": ["sku"], **PERIOD_KEYS}
 
+# The catalog reuses the partitioning by SKU that the lags leave behind, and the three weekly tables
+# share one shuffle. So the wide rows move twice, not five times.
+_JOIN_ORDER = ("sku_catalog", "competitor_prices", "promo_weeks", "wholesale_costs", "sales_plan")
+
 _LEADING_COLUMNS = (*DAY_KEY, LABEL, "year_num", "month_num", "day_num", "week_num")
 
 
@@ -93,7 +95,7 @@ class Dimensions:
     def attach_to(self, sku_days: DataFrame) -> DataFrame:
         """Add the calendar fields and all five dimensions."""
         rows = with_calendar(sku_days)
-        for name in DIMENSION_KEYS:
+        for name in _JOIN_ORDER:
             rows = join_dimension(rows, self.tables[name], name)
         return rows
 
@@ -103,7 +105,13 @@ def join_dimension(sku_days: DataFrame, dimension: DataFrame, name: str) -> Data
     key = DIMENSION_KEYS[name]
     payload = payload_columns(dimension, key)
     _refuse_clashes([*sku_days.columns, *payload])
-    return sku_days.join(dimension.select(*key, *map(quoted, payload)), key, "left")
+    matched = dimension.selectExpr(*(f"{part} AS _{part}" for part in key), *map(quoted, payload))
+    conditions = {part: f"{part} = _{part}" for part in key}
+    if key == COST_KEY:
+        # A week has at most two months. As a range, the month stays out of the shuffle key.
+        conditions["month_num"] = "month_num BETWEEN _month_num AND _month_num"
+    joined = sku_days.join(matched, F.expr(" AND ".join(conditions.values())), "left")
+    return joined.drop(*(f"_{part}" for part in key))
 
 
 def prepared_catalog(inputs: Inputs, vocabulary: Vocabulary | None = None) -> EncodedTable:

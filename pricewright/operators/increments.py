@@ -19,7 +19,7 @@ from pricewright.operators.one_hot import EncodedTable, Vocabulary
 from pricewright.partitioning import on_all_cores, task_count
 from pricewright.sources.outputs import materialize
 from pricewright.sources.schemas import DAY_KEY, WEEK_KEY
-from pricewright.sources.store import Increment, Store, by_month, replacing
+from pricewright.sources.store import Increment, Store, by_month, by_weeks, replacing
 from pricewright.sources.till_files import bad_lines, good_lines, parse_till_files
 
 
@@ -41,8 +41,8 @@ def load_till_files(increment: Increment, files: DataFrame) -> DataFrame:
     Good lines go to `file_purchases`, others to `quarantined_lines`, names to `loaded_files`.
     """
     fresh = files.select("file_name", "csv_text").dropDuplicates(["file_name"])
-    if "loaded_files" in increment.store:
-        fresh = fresh.join(increment.store.read("loaded_files"), "file_name", "left_anti")
+    if "loaded_files" in increment:
+        fresh = fresh.join(increment.read("loaded_files"), "file_name", "left_anti")
     lines = materialize(parse_till_files(on_all_cores(fresh, files)))
     written = increment.append_each(
         file_purchases=good_lines(lines),
@@ -63,11 +63,11 @@ def upsert_quotes(increment: Increment, competitor_prices: DataFrame) -> None:
         "current_quotes",
         current_quotes(competitor_prices),
         lambda stored, arriving: current_quotes(stored.unionByName(arriving)),
-        F.expr("bigint(year_num) * 100 + week_num DIV 8"),
+        by_weeks(),
     )
     unkeyed = competitor_prices.where(~present(*WEEK_KEY))
-    if "quarantined_quotes" in increment.store:
-        unkeyed = unkeyed.exceptAll(increment.store.read("quarantined_quotes"))
+    if "quarantined_quotes" in increment:
+        unkeyed = unkeyed.exceptAll(increment.read("quarantined_quotes"))
     increment.append("quarantined_quotes", unkeyed)
 
 

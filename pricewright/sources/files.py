@@ -1,6 +1,7 @@
 """Paths and small JSON documents on any file system that Spark can reach."""
 
 import json
+import posixpath
 import tempfile
 import uuid
 from typing import Any
@@ -45,8 +46,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def publish_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a JSON file that readers see either whole or not at all. It must not exist yet."""
     file_system, location = _locate(spark, path)
-    folder, _, name = path.rpartition("/")
-    _, draft = _locate(spark, f"{folder}/.{name}.draft")
+    folder, name = posixpath.split(path)
+    _, draft = _locate(spark, posixpath.join(folder, f".{name}.draft"))
     stream = file_system.create(draft, True)
     try:
         stream.write(json.dumps(document, indent=1).encode())

@@ -51,11 +51,15 @@ class Inputs:
                 return candidate
         raise FileNotFoundError(f"no input found for {table}; looked at {candidates}")
 
+    def format(self, table: str) -> str:
+        return self._format_of(self.path(table))
+
     def stream(self, table: str, files_per_trigger: int | None = None) -> DataFrame:
         """The table's present and future files as a stream. They need all declared columns."""
         path = self.path(table)
         file_format = self._format_of(path)
-        options = dict(READ_OPTIONS[file_format])
+        # By default a stream skips files that were last changed a week before the newest one.
+        options = READ_OPTIONS[file_format] | {"maxFileAge": "36500d"}
         if files_per_trigger:
             options["maxFilesPerTrigger"] = files_per_trigger
         if files.is_file(self.spark, path):

@@ -5,6 +5,7 @@ descriptor holds the schema, so text formats read back with their types. It is w
 also tells a finished table from a half-written one.
 """
 
+import posixpath
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -16,7 +17,6 @@ from pricewright.sources import files
 from pricewright.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
 _DESCRIPTOR = "_table.json"
-_SIGNS_OF_EARLIER_OUTPUT = (_DESCRIPTOR, "_SUCCESS", "_temporary", "part-0000*")
 
 
 def save_table(
@@ -29,12 +29,10 @@ def save_table(
 ) -> DataFrame:
     """Write a table in place of its earlier version and return it as read from its files.
 
-    A path that holds anything but an earlier output is refused, so a typo cannot cost other data.
+    Only a folder that this function started is ever replaced, so a typo cannot cost other data.
     """
     spark = rows.sparkSession
-    is_output = (files.exists(spark, f"{path}/{sign}") for sign in _SIGNS_OF_EARLIER_OUTPUT)
-    if files.exists(spark, path) and not any(is_output) and files.list_names(spark, path):
-        raise FileExistsError(f"{path} holds files that are not an earlier output")
+    _claim(rows, path)
     write_files(rows, path, file_format, partition_by)
     descriptor = {"format": file_format, "schema": rows.schema.jsonValue(), "notes": notes or {}}
     files.publish_json(spark, f"{path}/{_DESCRIPTOR}", descriptor)
@@ -96,6 +94,19 @@ def read_files(
     return spark.read.load(paths, file_format, schema, **options)
 
 
+def _claim(rows: DataFrame, path: str) -> None:
+    """Mark a free path as an output. The mark lies beside it, so it outlasts a write that stops."""
+    spark = rows.sparkSession
+    folder, name = posixpath.split(path.rstrip("/"))
+    mark = posixpath.join(folder, f".{name}.output")
+    if not files.is_file(spark, mark):
+        if files.is_file(spark, path) or files.exists(spark, f"{path}/*"):
+            raise FileExistsError(f"{path} holds files that are not an earlier output")
+        files.publish_json(spark, mark, {})
+    elif is_saved(spark, path) and {*rows.inputFiles()} & {*load_table(spark, path).inputFiles()}:
+        raise FileExistsError(f"{path} is an input of the table that would replace it")
+
+
 def _descriptor(spark: SparkSession, path: str) -> dict[str, Any]:
     if not is_saved(spark, path):
         raise FileNotFoundError(f"{path} holds no finished table")

@@ -22,7 +22,15 @@ def latest_commit(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 def commit(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Publish a document under its `number`; fails if another writer has taken that number."""
-    files.publish_json(spark, f"{path}/_commits/{document['number']:010}.json", document)
+    files.publish_json(spark, _commit_path(path, document["number"]), document)
+
+
+def is_committed(spark: SparkSession, path: str, number: int) -> bool:
+    return files.is_file(spark, _commit_path(path, number))
+
+
+def _commit_path(path: str, number: int) -> str:
+    return f"{path}/_commits/{number:010}.json"
 
 
 def has_version(spark: SparkSession, path: str) -> bool:

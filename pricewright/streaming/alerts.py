@@ -50,7 +50,8 @@ def stream_undercut_alerts(
             .distinct()
         )
         with cached(alerts):
-            increment.append("alerts", not_yet_in(store, "alerts", alerts, _ALERT_KEY, "loaded_on"))
+            fresh = not_yet_in(increment, "alerts", alerts, _ALERT_KEY, F.col("loaded_on"))
+            increment.append("alerts", fresh)
 
     quotes = inputs.stream("competitor_prices", pace.files_per_trigger).where(present(*WEEK_KEY))
     run_into(store, quotes.withColumn("dates", utc_day("loaded_at")), raise_alerts, pace)

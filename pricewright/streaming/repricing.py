@@ -1,11 +1,13 @@
 """Price the request feed as it arrives."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.strategies import DEFAULT_COEFFICIENT, DEFAULT_STRATEGY, Strategy
 from pricewright.operators.daily import daily_demand, last_prices, with_calendar
-from pricewright.operators.joins import lookup_join
+from pricewright.operators.joins import lookup_join, union_all
 from pricewright.operators.lookups import quote_loads
 from pricewright.operators.pricing import (
     PriceModel,
@@ -17,9 +19,9 @@ from pricewright.operators.pricing import (
 from pricewright.sources import replies
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
-from pricewright.sources.outputs import load_or_save
+from pricewright.sources.outputs import cached, load_or_save
 from pricewright.sources.schemas import BATCH_KEY
-from pricewright.sources.store import Increment, Store
+from pricewright.sources.store import Increment, Store, by_weeks, parts_of
 from pricewright.sources.submissions import submission_bodies
 from pricewright.streaming.feed import take_in_requests
 from pricewright.streaming.runner import Pace, run_into
@@ -76,35 +78,42 @@ def stream_repricing_live_quotes(
     """
     inputs, strategy = Inputs(spark, source), Strategy("min_related", coefficient)
     store = Store(spark, f"{output_folder(spark, output_dir)}/live_repricing")
-    last_price = load_or_save(
-        last_prices(daily_demand(inputs["purchases"])), f"{store.path}/last_price"
-    )
-
-    def settle(increment: Increment, batches: DataFrame, is_due: Column) -> None:
-        requests = accepted_requests(replies.explode_records(batches.where(is_due), "received_at"))
-        quoted = with_quote_at_receipt(with_calendar(requests), increment.read("quotes"))
-        priced = with_price(lookup_join(quoted, last_price, ["sku"]), strategy)
-        increment.append("prices", as_submitted(priced, *BATCH_KEY, trailing=["price_source"]))
-        increment.replace("waiting", batches.where(~is_due))
-
-    def take_in(increment: Increment, events: DataFrame) -> None:
-        quotes = events.where("loaded_at IS NOT NULL")
-        increment.append("quotes", quote_loads(quotes))
-        latest = quotes.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-        quoted_until = increment.notes["quoted_until"] = max(
-            latest or 0, store.notes.get("quoted_until", 0)
-        )
-        batches = take_in_requests(increment, events.where("run_id IS NOT NULL"))
-        if "waiting" in store:
-            batches = batches.unionByName(store.read("waiting"))
-        settle(increment, batches, F.unix_micros("received_at") < quoted_until)
-
-    requests, quotes = (
-        inputs.stream(name, pace.files_per_trigger)
-        for name in ("request_batches", "competitor_prices")
-    )
-    run_into(store, requests.unionByName(quotes, allowMissingColumns=True), take_in, pace)
+    fallbacks = last_prices(daily_demand(inputs["purchases"]))
+    pricer = _LivePricer(strategy, load_or_save(fallbacks, f"{store.path}/last_price"))
+    tables = ("request_batches", "competitor_prices")
+    events = union_all(inputs.stream(table, pace.files_per_trigger) for table in tables)
+    run_into(store, events, pricer.take_in, pace)
     if (inputs_complete or not output_dir) and not store.read("waiting").isEmpty():
         with store.increment() as increment:
-            settle(increment, store.read("waiting"), F.lit(True))
+            pricer.settle(increment, store.read("waiting"), F.lit(True))
     return store.read("prices")
+
+
+@dataclass(frozen=True)
+class _LivePricer:
+    """Keeps the history of `quotes`, and the batches that are `waiting` for it to catch up."""
+
+    strategy: Strategy
+    last_price: DataFrame
+
+    def take_in(self, increment: Increment, events: DataFrame) -> None:
+        """Handle a micro-batch in which request replies and quotes are mixed."""
+        with cached(events):
+            latest_load = events.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+            increment.merge("quotes", quote_loads(events), DataFrame.unionByName, by_weeks())
+            batches = take_in_requests(increment, events.where("run_id IS NOT NULL"))
+        if "waiting" in increment:
+            batches = batches.unionByName(increment.read("waiting"))
+        quoted_until = max(latest_load or 0, increment.notes.get("quoted_until", 0))
+        increment.notes["quoted_until"] = quoted_until
+        self.settle(increment, batches, F.unix_micros("received_at") < quoted_until)
+
+    def settle(self, increment: Increment, batches: DataFrame, is_due: Column) -> None:
+        """Price the batches that are due and let the others wait."""
+        records = replies.explode_records(batches.where(is_due), "received_at")
+        requests = with_calendar(accepted_requests(records))
+        loads = increment.read("quotes", parts_of(requests, by_weeks()))
+        known = lookup_join(with_quote_at_receipt(requests, loads), self.last_price, ["sku"])
+        priced = with_price(known, self.strategy)
+        increment.append("prices", as_submitted(priced, *BATCH_KEY, trailing=["price_source"]))
+        increment.replace("waiting", batches.where(~is_due))

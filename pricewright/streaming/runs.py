@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import present
-from pricewright.functions.dates import MICROS_PER_DAY
+from pricewright.functions.dates import MICROS_PER_DAY, utc_day
 from pricewright.operators.joins import union_all
 from pricewright.operators.runs import sales_of_offers
 from pricewright.sources import replies
@@ -113,7 +113,7 @@ def _pair_up(requests: DataFrame, feedback: DataFrame, hours: int) -> DataFrame:
 
 def _settle(increment: Increment, pairs: DataFrame) -> None:
     """Count requests and answers side by side, so that repeats on both sides never multiply."""
-    fresh = not_yet_in(increment.store, "settled", pairs, BATCH_KEY, "received_at")
+    fresh = not_yet_in(increment, "settled", pairs, BATCH_KEY, utc_day("received_at"))
     asked = replies.decode_bodies(fresh, "body", replies.REQUEST_SCHEMA)
     answered = replies.decode_bodies(fresh, "answer", replies.FEEDBACK_SCHEMA)
     outcomes = (

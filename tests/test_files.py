@@ -199,6 +199,13 @@ def test_foreign_files_are_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_table_is_not_replaced_while_it_is_being_read(spark, tmp_path):
+    stored = save_table(spark.range(3), f"{tmp_path}/numbers")
+    with pytest.raises(FileExistsError, match="an input"):
+        save_table(stored.where("id > 0"), f"{tmp_path}/numbers")
+    assert stored.count() == 3
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = files.scratch_folder(spark), files.scratch_folder(spark)
     assert first != second and second.startswith(files.shared_folder(spark))

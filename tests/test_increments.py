@@ -121,7 +121,7 @@ def test_merge_rewrites_only_the_touched_partitions(spark, tmp_path):
     reopened = Store(spark, str(tmp_path))
     assert_same_rows(reopened.read("table"), [(1, "c"), (2, "b"), (11, "a"), (21, "c")])
     (second,) = map(Path, reopened.superseded_folders())
-    assert sorted(path.name for path in second.glob("part=*")) == ["part=0", "part=2"]
+    assert sorted(path.name for path in second.glob("*=*")) == ["store_part=0", "store_part=2"]
 
 
 def test_a_stopped_increment_leaves_the_previous_table(spark, tmp_path):

@@ -84,6 +84,12 @@ def test_joins_of_a_much_requested_sku_are_split_over_tasks(spark, plan_of):
     assert plan_of(total).count("skew=true") == 2
 
 
+def test_the_weekly_dimensions_share_one_shuffle_of_the_train_rows(spark, shop_dir, plan_of):
+    with spark_settings(spark, NO_BROADCASTS):
+        plan = plan_of(steps.train_set(spark, shop_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(sku#\w+, year_num", plan)) == 2
+
+
 def test_best_sellers_are_cut_before_the_shuffle(spark, shop_dir, plan_of):
     assert re.search(
         r"WindowGroupLimit .* Partial", plan_of(performance.top_skus_per_category(spark, shop_dir))
