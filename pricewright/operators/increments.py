@@ -95,24 +95,30 @@ def refresh_features(store: Store, purchases: DataFrame, dimensions: Dimensions)
         return
 
     with store.increment() as increment:
-        if "train_set" in store:
-            arriving = materialize(daily_totals(purchases))
-            touched = _touched_days(store.read("daily_totals"), arriving)
-            rebuilt = train_rows(increment.replace("refreshed_days", touched), dimensions)
-            add_to_daily_totals(increment, arriving)
-        else:
-            add_to_daily_totals(increment, daily_totals(purchases))
-            totals = increment.read("daily_totals")
-            increment.replace("refreshed_days", _touched_days(totals, totals).limit(0))
-            rebuilt = features_of_days(
-                demand_from_totals(totals), dimensions, task_count(purchases)
-            )
+        rebuild = _rebuild_touched if "train_set" in store else _build_all
+        rebuilt = rebuild(increment, purchases, dimensions)
         increment.merge("train_set", rebuilt.rows, replacing(DAY_KEY), by_month(), rebalance=False)
         increment.notes["vocabulary"] = dict(dimensions.vocabulary.values)
         if latest_load is not None:
             increment.notes["loaded_until"] = latest_load
 
 
+def _build_all(increment: Increment, purchases: DataFrame, dimensions: Dimensions) -> EncodedTable:
+    add_to_daily_totals(increment, daily_totals(purchases))
+    totals = increment.read("daily_totals")
+    increment.replace("refreshed_days", _touched_days(totals, arriving=totals.limit(0)))
+    return features_of_days(demand_from_totals(totals), dimensions, task_count(purchases))
+
+
+def _rebuild_touched(
+    increment: Increment, purchases: DataFrame, dimensions: Dimensions
+) -> EncodedTable:
+    arriving = materialize(daily_totals(purchases))
+    touched = _touched_days(increment.read("daily_totals"), arriving)
+    add_to_daily_totals(increment, arriving)
+    return train_rows(increment.replace("refreshed_days", touched), dimensions)
+
+
 def _touched_days(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """The SKU-days whose own values or lags the arriving totals reach, with their new values."""
 

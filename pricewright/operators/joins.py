@@ -20,10 +20,11 @@ def lookup_join(
     """Join unaggregated rows, among which one key may be very frequent, to a computed lookup.
 
     Adaptive execution splits an oversized join partition over many tasks only if both sides come
-    straight from a shuffle. A lookup that was just aggregated by the join key needs no shuffle and
-    would switch that off, so it is rebalanced. Spark still broadcasts it if it measures small.
+    straight from a shuffle. A lookup that was just aggregated by the join key needs none, which
+    would switch that off. Restating the key as an expression makes Spark shuffle the lookup anew,
+    unless it measures small enough to be broadcast.
     """
-    return facts.join(lookup.hint("rebalance"), key, how)
+    return facts.join(lookup.withColumn(key[0], F.greatest(key[0], key[0])), key, how)
 
 
 def as_of_join(

@@ -29,6 +29,11 @@ def categories(catalog: DataFrame) -> DataFrame:
     return by_sku.agg(F.min("ui1_code").alias("category"))
 
 
+def with_category(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the `category` to rows that are already reduced per SKU and period."""
+    return rows.join(categories(catalog), "sku", "left")
+
+
 def lifetimes(catalog: DataFrame) -> DataFrame:
     """Each SKU's earliest creation date and latest expiration date."""
     return per_key(catalog.withColumnRenamed("sku_id", "sku"), ["sku"]).agg(

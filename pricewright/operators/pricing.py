@@ -92,21 +92,6 @@ class PriceModel:
     def of(cls, inputs: Inputs, strategy: Strategy = Strategy()) -> "PriceModel":
         return cls.fit(inputs["competitor_prices"], inputs["purchases"], strategy)
 
-    @classmethod
-    def fitted_once(
-        cls, inputs: Inputs, path: str, strategy: Strategy | None = None
-    ) -> "PriceModel":
-        """The model stored at the path, which is fitted and stored first if there is none.
-
-        If a strategy is asked for, a stored model must have it.
-        """
-        if not has_version(inputs.spark, path):
-            return cls.of(inputs, strategy or Strategy()).save(inputs.spark, path)
-        model = cls.load(inputs.spark, path)
-        if strategy not in (None, model.strategy):
-            raise ValueError(f"{path} was fitted with {model.strategy}, not with {strategy}")
-        return model
-
     def save(self, spark: SparkSession, path: str) -> "PriceModel":
         """Store the model and return it backed by its files, so that pricing never refits it."""
         with new_version(spark, path, asdict(self.strategy)) as folder:
@@ -115,6 +100,15 @@ class PriceModel:
             )
             return PriceModel(self.strategy, *side_by_side(spark, writes))
 
+    def saved_once(self, spark: SparkSession, path: str) -> "PriceModel":
+        """Store the model, or go on with the one that an earlier start of the job stored."""
+        if not has_version(spark, path):
+            return self.save(spark, path)
+        stored = self.load(spark, path)
+        if stored.strategy != self.strategy:
+            raise ValueError(f"{path} was fitted with {stored.strategy}, not with {self.strategy}")
+        return stored
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":
         folder, strategy = latest_version(spark, path)

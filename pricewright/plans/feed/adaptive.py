@@ -31,28 +31,25 @@ def adaptive_repricing(
     inputs = Inputs(spark, source)
     fitted = PriceModel.fit(current_quotes(inputs["competitor_prices"]), inputs["purchases"])
     model = fitted.save(spark, scratch_folder(spark))
-    distinct = replies.distinct_replies(inputs["request_batches"])
-    parsed = materialize(replies.parse_replies(distinct, replies.REQUEST_SCHEMA))
+    parsed = replies.parsed_log(inputs["request_batches"], replies.REQUEST_SCHEMA)
     batches = parsed.where("records IS NOT NULL")
-    evidence = evidence_per_reply(
-        model.with_rival_stats(answered_offers(inputs["feedback_batches"], "received_at")),
-        CANDIDATES,
-    )
-    scores = batch_scores(inputs["score_replies"])
+    offers = model.with_rival_stats(answered_offers(inputs["feedback_batches"], "received_at"))
+    evidence, scores = evidence_per_reply(offers, CANDIDATES), batch_scores(inputs["score_replies"])
     choices = materialize(choose_strategies(batches, evidence, scores, CANDIDATES, exploration))
 
     requests = replies.explode_records(batches.join(choices, BATCH_KEY), "candidate")
     price = F.get(F.array([each.price_or_fallback() for each in CANDIDATES]), "candidate")
     priced = model.with_lookups(accepted_requests(requests)).withColumn("price", price)
-    stored = save_table(
-        as_submitted(priced, *BATCH_KEY), f"{output_folder(spark, output_dir)}/adaptive_prices"
-    )
+    path = f"{output_folder(spark, output_dir)}/adaptive_prices"
+    return _report(choices, save_table(as_submitted(priced, *BATCH_KEY), path))
+
 
-    totals = stored.groupBy(BATCH_KEY).agg(
+def _report(choices: DataFrame, priced: DataFrame) -> DataFrame:
+    totals = priced.groupBy(BATCH_KEY).agg(
         F.count("*").alias("requests"), F.sum("price").alias("offered_value")
     )
     candidates = small_table(
-        spark,
+        choices.sparkSession,
         [(index, each.name, each.coefficient) for index, each in enumerate(CANDIDATES)],
         "candidate int, strategy string, coefficient double",
     )

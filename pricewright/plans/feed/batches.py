@@ -7,7 +7,7 @@ from pricewright.operators.pricing import PriceModel, accepted_requests, as_subm
 from pricewright.sources import replies
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
-from pricewright.sources.outputs import materialize, save_table
+from pricewright.sources.outputs import save_table
 from pricewright.sources.schemas import BATCH_KEY
 from pricewright.sources.submissions import submission_bodies
 
@@ -54,7 +54,7 @@ def encode_submissions(
     Writes `submissions`, one row per run and batch, sorted by that key within each file.
     """
     inputs = Inputs(spark, source)
-    parsed = _parse(inputs["request_batches"], replies.REQUEST_SCHEMA)
+    parsed = replies.parsed_log(inputs["request_batches"], replies.REQUEST_SCHEMA)
     model = PriceModel.of(inputs, Strategy(strategy, coefficient))
     priced = as_submitted(
         model.price(accepted_requests(replies.explode_records(parsed))), *BATCH_KEY
@@ -65,12 +65,8 @@ def encode_submissions(
     )
 
 
-def _parse(log: DataFrame, record_schema: str) -> DataFrame:
-    return materialize(replies.parse_replies(replies.distinct_replies(log), record_schema))
-
-
 def _decode(inputs: Inputs, log: str, record_schema: str, output_dir: str | None) -> DataFrame:
-    parsed = _parse(inputs[log], record_schema)
+    parsed = replies.parsed_log(inputs[log], record_schema)
     quarantine = f"{output_folder(inputs.spark, output_dir)}/unreadable_{log}"
     save_table(replies.unreadable_replies(parsed), quarantine)
     return replies.explode_records(parsed)

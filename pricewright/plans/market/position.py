@@ -9,7 +9,7 @@ from pricewright.functions.columns import PRICE_TOLERANCE
 from pricewright.functions.rivals import row_per_rival
 from pricewright.operators.daily import daily_demand, keyed, with_calendar
 from pricewright.operators.joins import lookup_join
-from pricewright.operators.lookups import categories, cheapest_quotes, rival_quotes
+from pricewright.operators.lookups import cheapest_quotes, rival_quotes, with_category
 from pricewright.operators.quantiles import weighted_percentiles
 from pricewright.sources.inputs import Inputs, Source
 from pricewright.sources.schemas import WEEK_KEY
@@ -22,9 +22,7 @@ def competitor_price_index(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     days = daily_demand(inputs["purchases"]).where("price > 0 AND num_purchases > 0")
-    quotes = rival_quotes(inputs["competitor_prices"]).join(
-        categories(inputs["sku_catalog"]), "sku", "left"
-    )
+    quotes = with_category(rival_quotes(inputs["competitor_prices"]), inputs["sku_catalog"])
     return (
         with_calendar(days)
         .join(quotes, WEEK_KEY)
@@ -46,9 +44,7 @@ def approx_price_ratio_quantiles(
     inputs = Inputs(spark, source)
     priced = with_calendar(keyed(inputs["purchases"]).where("price > 0"))
     prices = priced.groupBy(*WEEK_KEY, "price").agg(F.count("*").alias("purchases"))
-    quotes = cheapest_quotes(inputs["competitor_prices"]).join(
-        categories(inputs["sku_catalog"]), "sku", "left"
-    )
+    quotes = with_category(cheapest_quotes(inputs["competitor_prices"]), inputs["sku_catalog"])
     quoted = lookup_join(prices, quotes, WEEK_KEY, "inner")
     ratios = quoted.withColumn("ratio", F.expr("price / quote"))
     quantiles = weighted_percentiles(ratios, "category", "ratio", "purchases", percents)

@@ -27,9 +27,8 @@ def cheapest_rival_share(spark: SparkSession, source: Source) -> DataFrame:
     """
     return (
         rival_quotes(Inputs(spark, source)["competitor_prices"])
-        .withColumns(
-            {"lowest": lowest_rival_price(), "contested": F.expr(f"{_RIVALS_WITH_PRICE} > 1")}
-        )
+        .withColumn("lowest", lowest_rival_price())
+        .withColumn("contested", F.expr(f"{_RIVALS_WITH_PRICE} > 1"))
         .select("*", row_per_rival())
         .where("rival_price IS NOT NULL")
         .groupBy("year_num", "week_num", "rival")

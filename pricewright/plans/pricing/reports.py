@@ -7,7 +7,7 @@ than any other.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import PRICE_TOLERANCE, sum_or_zero
+from pricewright.functions.columns import PRICE_TOLERANCE, literal_array, sum_or_zero
 from pricewright.functions.dates import Month, leading_day
 from pricewright.functions.strategies import DEFAULT_COEFFICIENT, Strategy, all_strategies
 from pricewright.models.demand import HOLDOUT_MONTH
@@ -84,14 +84,17 @@ def strategy_backtest(
     """
     inputs = Inputs(spark, source)
     purchases, strategies = inputs["purchases"], all_strategies(coefficient)
-    model = PriceModel.fit(
-        inputs["competitor_prices"], purchases.where(F.col("dates") < holdout.first_day)
-    )
+    earlier = purchases.where(F.col("dates") < holdout.first_day)
     days = daily_demand(purchases.where(holdout.contains())).where("price IS NOT NULL")
     offers = (
-        model.with_lookups(days)
-        .groupBy(days.columns)
-        .agg(*(F.avg(each.price_or_fallback()).alias(each.name) for each in strategies))
+        PriceModel.fit(inputs["competitor_prices"], earlier)
+        .with_lookups(days)
+        .groupBy(DAY_KEY)
+        .agg(
+            F.max("num_purchases").alias("num_purchases"),
+            F.max("price").alias("price"),
+            *(F.avg(each.price_or_fallback()).alias(each.name) for each in strategies),
+        )
         .unpivot(days.columns, None, "strategy", "offer")
         .where("offer IS NOT NULL")
     )
@@ -112,29 +115,24 @@ def coefficient_sweep(
     Only requests with both a quote and a cost count, so all rows describe the same requests.
     """
     inputs = Inputs(spark, source)
+    costs = unit_costs(inputs["wholesale_costs"]).where("wholesale_cost IS NOT NULL")
+    quotes = quote_ranges(inputs["competitor_prices"]).where("min_canc_price IS NOT NULL")
     weeks = (
         with_calendar(dated_requests(inputs["price_requests"]))
         .groupBy(COST_KEY)
         .agg(F.count("*").alias("requests"))
-        .join(unit_costs(inputs["wholesale_costs"]).where("wholesale_cost IS NOT NULL"), COST_KEY)
-        .join(
-            quote_ranges(inputs["competitor_prices"]).where("min_canc_price IS NOT NULL"), WEEK_KEY
-        )
-        .selectExpr(
-            "requests",
-            "wholesale_cost",
-            "min_canc_price AS min_related",
-            "max_canc_price AS max_related",
-        )
+        .join(costs, COST_KEY)
+        .join(quotes, WEEK_KEY)
+        .drop(*COST_KEY)
+        .withColumnsRenamed({"min_canc_price": "min_related", "max_canc_price": "max_related"})
     )
     # A week without requests adds nothing, but keeps every coefficient in the result.
     no_requests = small_table(spark, [(0, 0.0, 0.0, 0.0)], weeks.schema.simpleString())
+    percents = literal_array(range(lowest_percent, highest_percent + 1), "int")
     return (
         weeks.unionByName(no_requests)
         .unpivot(["requests", "wholesale_cost"], None, "strategy", "quote")
-        .withColumn(
-            "coef_percent", F.explode(F.sequence(F.lit(lowest_percent), F.lit(highest_percent)))
-        )
+        .withColumn("coef_percent", F.explode(percents))
         .withColumn("price", F.expr("quote * coef_percent / 100"))
         .groupBy("strategy", "coef_percent")
         .agg(

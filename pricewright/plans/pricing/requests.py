@@ -106,13 +106,13 @@ def price_with_saved_model(
 ) -> DataFrame:
     """Price the requests with the model that `fit_price_model` stored, under its strategy.
 
-    The model is looked for in `output_dir` by default, and fitted there if it is not found.
+    Without a `price_model_dir`, a model with the default strategy is fitted and stored first.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
-    if price_model_dir:
-        model = PriceModel.load(spark, price_model_dir)
-    else:
-        model = PriceModel.fitted_once(inputs, f"{folder}/price_model")
+    if price_model_dir is None:
+        price_model_dir = f"{folder}/price_model"
+        PriceModel.of(inputs).save(spark, price_model_dir)
+    model = PriceModel.load(spark, price_model_dir)
     return _price_and_store(model, inputs["price_requests"], folder)
 
 

@@ -49,9 +49,8 @@ def validate_purchases(
     )
     checked = (
         lookup_join(purchases, known_skus, ["sku"])
-        .selectExpr(
-            *map(quoted, purchases.columns), f"array_remove(array({found}), '') AS problems"
-        )
+        .withColumn("problems", F.expr(f"array_remove(array({found}), '')"))
+        .select(*map(quoted, purchases.columns), "problems")
         .withColumn("status", F.expr("IF(size(problems) > 0, 'quarantined', 'valid')"))
     )
     path = f"{output_folder(spark, output_dir)}/checked_purchases"
@@ -82,12 +81,13 @@ def train_set_coverage(spark: SparkSession, source: Source) -> DataFrame:
         matches = per_key(with_sku_key(inputs[name]), key).agg(F.count("*").alias(name))
         periods = periods.join(matches, key, "left")
     rows_per_day = " * ".join(f"coalesce({name}, 1)" for name in DIMENSION_KEYS)
+    covered_days = (
+        sum_or_zero("days", present(name)).alias(column)
+        for name, column in _COVERAGE_COLUMNS.items()
+    )
     return periods.groupBy("year_num", "month_num").agg(
         F.sum("days").alias("sku_days"),
-        *(
-            sum_or_zero("days", present(name)).alias(column)
-            for name, column in _COVERAGE_COLUMNS.items()
-        ),
+        *covered_days,
         F.expr(f"sum(days * {rows_per_day}) AS train_rows"),
     )
 

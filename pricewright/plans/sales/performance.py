@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import positive, present, sum_or_zero
 from pricewright.functions.dates import month_start
 from pricewright.operators.daily import daily_demand, with_calendar
-from pricewright.operators.lookups import categories, monthly_targets, unit_costs
+from pricewright.operators.lookups import monthly_targets, unit_costs, with_category
 from pricewright.operators.subtotals import with_subtotals
 from pricewright.sources.inputs import Inputs, Source
 from pricewright.sources.schemas import COST_KEY, DAY_KEY, MONTH_KEY
@@ -52,7 +52,7 @@ def gross_margin_rollup(spark: SparkSession, source: Source) -> DataFrame:
             sum_or_zero(F.expr("num_purchases * wholesale_cost"), covered).alias("total_cost"),
             sum_or_zero("num_purchases", ~covered).alias("uncovered_units"),
         )
-        .join(categories(inputs["sku_catalog"]), "sku", "left")
+        .transform(with_category, inputs["sku_catalog"])
     )
     grains = {"category_month": ["category", "month_start"], "category": ["category"]}
     sums = {name: F.sum(name) for name in ("units", "revenue", "total_cost", "uncovered_units")}
@@ -73,7 +73,7 @@ def top_skus_per_category(spark: SparkSession, source: Source, *, places: int =
         .where(present(*DAY_KEY, "user_id"))
         .groupBy("sku", month_start().alias("month_start"))
         .agg(F.count("*").alias("units"))
-        .join(categories(inputs["sku_catalog"]), "sku", "left")
+        .transform(with_category, inputs["sku_catalog"])
         .select(F.struct("category", "month_start").alias("chart"), "sku", "units")
     )
     place = F.row_number().over(Window.partitionBy("chart").orderBy(F.desc("units"), "sku"))

@@ -55,10 +55,10 @@ def load_notes(spark: SparkSession, path: str) -> dict[str, Any]:
     return _descriptor(spark, path)["notes"]
 
 
-def load_or_save(rows: DataFrame, path: str) -> DataFrame:
+def load_or_save(rows: DataFrame, path: str, notes: dict[str, Any] | None = None) -> DataFrame:
     """Compute and save a table unless an earlier start of the job has finished it."""
     spark = rows.sparkSession
-    return load_table(spark, path) if is_saved(spark, path) else save_table(rows, path)
+    return load_table(spark, path) if is_saved(spark, path) else save_table(rows, path, notes=notes)
 
 
 @contextmanager

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from pricewright.functions.columns import let, quoted
 from pricewright.functions.json_values import opens_with, parse_document, typed
 from pricewright.partitioning import on_all_cores
+from pricewright.sources.outputs import materialize
 from pricewright.sources.schemas import BATCH_KEY, own_names
 
 # The record fields of the two kinds of batch, as the service spells them.
@@ -107,6 +108,11 @@ def parse_replies(replies: DataFrame, record_schema: str) -> DataFrame:
     )
 
 
+def parsed_log(log: DataFrame, record_schema: str) -> DataFrame:
+    """Each distinct reply of a log, parsed once and stored for any number of uses."""
+    return materialize(parse_replies(distinct_replies(log), record_schema))
+
+
 def unreadable_replies(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == UNREADABLE).select(*BATCH_KEY, "received_at", "body")
 

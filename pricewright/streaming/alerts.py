@@ -33,10 +33,8 @@ def stream_undercut_alerts(
     """
     inputs = Inputs(spark, source)
     store = Store(spark, f"{output_folder(spark, output_dir)}/undercut_alerts")
-    priced_days = daily_demand(inputs["purchases"]).where("price IS NOT NULL")
-    own_prices = load_or_save(
-        priced_days.selectExpr(*DAY_KEY, "price AS own_price"), f"{store.path}/own_prices"
-    )
+    daily = daily_demand(inputs["purchases"]).selectExpr(*DAY_KEY, "price AS own_price")
+    own_prices = load_or_save(daily.where(present("own_price")), f"{store.path}/own_prices")
 
     def raise_alerts(increment: Increment, quotes: DataFrame) -> None:
         load_days = quotes.select(DAY_KEY).distinct()

@@ -44,9 +44,8 @@ def stream_repricing(
     """
     inputs = Inputs(spark, source)
     store = Store(spark, f"{output_folder(spark, output_dir)}/repricing")
-    model = PriceModel.fitted_once(
-        inputs, f"{store.path}/price_model", Strategy(strategy, coefficient)
-    )
+    fitted = PriceModel.of(inputs, Strategy(strategy, coefficient))
+    model = fitted.saved_once(spark, f"{store.path}/price_model")
 
     def answer(increment: Increment, log: DataFrame) -> None:
         batches = take_in_requests(increment, log)
