@@ -1,15 +1,37 @@
-"""The Spark session of the command line. The jobs themselves run on any session."""
+"""Spark sessions. The jobs run on any classic session; the command line builds its own."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+RECOMMENDED_SETTINGS = {
+    # Timestamps in CSV inputs carry no zone and are meant as UTC.
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and increments repeat their plans; keep the generated classes compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(name: str) -> SparkSession:
-    """A session under the cluster's own settings, plus two that suit these jobs everywhere."""
-    return (
-        SparkSession.builder.appName(name)
-        # Timestamps in CSV inputs carry no zone and are meant as UTC.
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording the Python call site of every column makes wide plans slow to build.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    """A session under the cluster's own settings, plus those that suit these jobs everywhere."""
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

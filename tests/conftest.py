@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pricewright.plans.forecasting.training import train_demand_model
+from pricewright.session import RECOMMENDED_SETTINGS
 from tests import shop
 
 
@@ -13,10 +14,10 @@ def spark():
     # A zone far from UTC exposes any job whose days depend on the session.
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -17,12 +18,13 @@ from pricewright.plans.pricing.requests import (
     price_with_saved_model,
 )
 from pricewright.plans.quality.audits import validate_purchases
+from pricewright.session import spark_settings
 from pricewright.sources import files
 from pricewright.sources.inputs import Inputs
 from pricewright.sources.outputs import load_table, save_table
 from pricewright.sources.schemas import FEATURE_INPUTS, SCHEMAS, SOURCE_SPELLINGS, SchemaError
 from tests import shop
-from tests.helpers import assert_same_rows, defined, paths_in, rows_of, spark_settings
+from tests.helpers import assert_same_rows, defined, paths_in, rows_of
 
 
 def write_csv(path: Path, header: list[str], rows: list[tuple]) -> str:
@@ -206,6 +208,13 @@ def test_a_table_is_not_replaced_while_it_is_being_read(spark, tmp_path):
     assert stored.count() == 3
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        files.shared_folder(cluster)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = files.scratch_folder(spark), files.scratch_folder(spark)
     assert first != second and second.startswith(files.shared_folder(spark))

@@ -17,7 +17,8 @@ from pricewright.plans.preparation import steps
 from pricewright.plans.pricing import reports, requests
 from pricewright.plans.quality import audits, profiles
 from pricewright.plans.sales import demand, performance, prices
-from tests.helpers import assert_same_rows, spark_settings
+from pricewright.session import spark_settings
+from tests.helpers import assert_same_rows
 
 # At scale no table is small enough to broadcast.
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
