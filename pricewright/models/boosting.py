@@ -53,7 +53,7 @@ class BoostingSettings:
         )
 
 
-# A few trees at a high rate: most of the accuracy, for jobs that are given no settings.
+# A few shallow trees at a high rate, for jobs that are given no settings.
 QUICK_SETTINGS = BoostingSettings(rounds=5, learning_rate=0.3, max_depth=5, max_bins=128)
 
 

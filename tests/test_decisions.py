@@ -108,6 +108,21 @@ def test_streamed_predictions_equal_batch_ones_across_a_restart(
     assert_same_rows(result, scorer.at_price(scorer.with_context(offers)).select(result.columns))
 
 
+@pytest.mark.parametrize(
+    ("job", "key", "estimate"),
+    [
+        (decisions.demand_recursive_forecast, ["dates", "sku"], "prediction"),
+        (decisions.demand_driven_pricing, ["dates", "sku", "strategy"], "prediction"),
+        (decisions.plan_constrained_pricing, ["dates", "sku"], "expected_units"),
+        (stream_demand_scoring, ["run_id", "batch_idx", "dates", "sku"], "prediction"),
+    ],
+)
+def test_odd_rows_get_one_finite_estimate(spark, messy_shop_dir, model_dir, job, key, estimate):
+    result = job(spark, messy_shop_dir, model_dir=model_dir).toPandas()
+    assert shop.BIG_SKU in set(result.sku) and not result.duplicated(key).any()
+    assert np.isfinite(result[estimate]).all()
+
+
 def test_plan_search_against_all_combinations(spark):
     rng, options = random.Random(3), []
     for sku in range(60):

@@ -82,6 +82,13 @@ def test_training_stops_when_the_holdout_stalls_and_keeps_the_best_round(spark,
     assert holdout_rmse == pytest.approx(model.history["rmse"][0])
 
 
+def test_more_rounds_are_tried_while_the_holdout_improves(spark, monkeypatch):
+    monkeypatch.setattr("pricewright.models.boosting._FEWEST_ROUNDS_TO_TRY", 2)
+    table = planted(spark, label="IF(colour = 'red', 10, 2) * nvl(price, 3)")
+    model = DemandModel.fit(table, table, replace(STUMPS, rounds=6, patience=1))
+    assert model.rounds_kept == len(model.history["rmse"]) == 6
+
+
 def test_a_formula_can_decide_the_best_round(spark):
     table = planted(spark, label="IF(colour = 'red', 10, 2) * nvl(price, 3)")
     model = DemandModel.fit(table, table, replace(STUMPS, rounds=27), mae, also_track=["mae"])
