@@ -18,11 +18,13 @@ from pricewright.llm.minhash import MinHash
 from pricewright.llm.near_duplicates import near_duplicate_components
 from pricewright.llm.neighbours import nearest_neighbours
 from pricewright.llm.personal_data import find_personal_data
+from pricewright.llm.toxicity import ToxicityModel
 from pricewright.operators.joins import lookup_join
 from pricewright.sources.files import scratch_folder
 from pricewright.sources.outputs import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+TOXIC_FROM = 0.5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,6 +39,21 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.load(os.path.join(folder, TOKENIZER_FILE))
 
 
+def is_held_out() -> Column:
+    """A fifth of the documents, by id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the documents that are not held out.
+
+    Those labelled toxic are the confirmed examples. Clean labels serve only to estimate the prior.
+    """
+    known, toxic = labels.where(~is_held_out()), F.col("toxic").cast("int")
+    prior = known.agg(F.avg(toxic)).first()[0] or 0.0
+    return ToxicityModel.fit(docs.where(~is_held_out()), known.where(toxic == 1), prior)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component under 80% similarity of four-word shingles."""
     docs = read_table(spark, folder, "documents")
@@ -102,6 +119,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it was held out from training."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_toxicity(docs, read_table(spark, folder, "labels"))
+    scored = docs.select(
+        "doc_id", is_held_out().alias("held_out"), model.score(F.col("text")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of a benchmark item."""
     found = find_contamination(
