@@ -27,16 +27,28 @@ def spark():
     session.stop()
 
 
+def _generated_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Generated tables with about 900,000 purchases."""
+    return _generated_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables with about 90,000 purchases."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_sample_dir() -> str:
     """Generated tables with about 9,000 purchases."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
