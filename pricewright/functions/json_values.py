@@ -25,12 +25,17 @@ def parse_document(text: ColumnOrName, data_type: str) -> Column:
     """The value of a JSON text that is well formed from start to end and has the given shape.
 
     `from_json` alone cannot read a bare string, ignores trailing garbage and keeps the readable
-    part of a broken text. Parsing the text as a member of an object with an end marker solves all
-    three. Declare leaves as `variant` to accept any value there and convert them with `typed`.
+    part of a broken text. So the text is parsed as the first of exactly two members of an object.
+    The second is its hash, which a text cannot forge to close that object early. Declare leaves as
+    `variant` to accept any value there and convert them with `typed`.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value {data_type}, complete boolean, corrupt string", _STRICT)
-    return let(parsed, lambda it: F.when(it.complete & F.isnull(it.corrupt), it.value))
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(wrapped, f"value {data_type}, seal bigint, corrupt string", _STRICT)
+    is_alone = F.array_size(F.json_object_keys(wrapped)) == 2
+    return let(
+        parsed, lambda it: F.when((it.seal == seal) & F.isnull(it.corrupt) & is_alone, it.value)
+    )
 
 
 def typed(value: Column, data_type: str) -> Column:

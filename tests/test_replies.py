@@ -43,6 +43,8 @@ BODY_KINDS = {
     json.dumps("[{'SKU': 1}]"): "unreadable",
     json.dumps('[{"SKU": 1}, 2]'): "unreadable",
     json.dumps('[{"SKU": 1}, null]'): "unreadable",
+    json.dumps('{"SKU":{"0":3}},"user_id":{"0":4}'): "unreadable",
+    as_records({"SKU": 1}) + ', "x": 2': "unreadable",
     json.dumps("null"): "unreadable",
     '""': "unreadable",
     "": "unreadable",
@@ -63,6 +65,13 @@ def test_unreadable_bodies_are_quarantined_as_they_came(spark, tmp_path):
     assert drop_end_of_feed(spark, source).count() == len(BODY_KINDS) - 1
 
 
+def test_members_after_a_score_object_make_it_unreadable(spark):
+    endings = [', "x": 2', ',"value":{"result": 9}', ',"seal":1}', "}", " "]
+    log = log_of(spark, ['{"result": 1}' + ending for ending in endings])
+    scores = extract_scores(spark, {"score_replies": log}).orderBy("batch_idx")
+    assert [row.score for row in scores.collect()] == [None, None, None, None, 1.0]
+
+
 def test_only_64_bit_json_integers_are_ids(spark):
     ids = [2**63 - 1, -(2**63), 0, 2**63, 1.0, 1e30, "1", True, None, [1], {"id": 1}]
     records = [ask("day", value, index) for index, value in enumerate(ids)]
