@@ -11,12 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.session import MAX_SEASON_COHORTS, MAX_SEASON_ITERATIONS, job_limit
 from pricewright.sources.literals import small_table
 from pricewright.sources.outputs import materialize
 
-# Enough for every pair of a first and a last week in 27 years.
-MAX_COHORTS = 1_000_000
-_MAX_ITERATIONS = 1_000_000
 _COHORT = ["first_week", "last_week"]
 
 
@@ -35,11 +33,13 @@ def fit_seasonality(weekly_units: DataFrame, tolerance: float = 1e-4) -> DataFra
         "sku_units": F.sum("units").over(sku),
     }
     weeks = materialize(weekly_units.withColumns(spans))
-    cohorts = weeks.groupBy(_COHORT).sum("units").take(MAX_COHORTS + 1)
-    if len(cohorts) > MAX_COHORTS:
-        raise ValueError("the sales span too many weeks; check them for impossible dates")
+    limit = job_limit(spark, MAX_SEASON_COHORTS)
+    cohorts = weeks.groupBy(_COHORT).sum("units").take(limit + 1)
+    if len(cohorts) > limit:
+        raise ValueError(f"the sales span too many weeks for {MAX_SEASON_COHORTS}; check the dates")
     week_totals = weeks.groupBy("week_start").sum("units").collect()
-    per_cohort, per_week = _balance(cohorts, week_totals, tolerance)
+    iterations = job_limit(spark, MAX_SEASON_ITERATIONS)
+    per_cohort, per_week = _balance(cohorts, week_totals, tolerance, iterations)
     exposures = small_table(spark, per_cohort, "first_week date, last_week date, exposure double")
     factors = small_table(spark, per_week, "week_start date, week_factor double")
 
@@ -54,7 +54,9 @@ def fit_seasonality(weekly_units: DataFrame, tolerance: float = 1e-4) -> DataFra
     )
 
 
-def _balance(cohorts: list, week_totals: list, tolerance: float) -> tuple[list, list]:
+def _balance(
+    cohorts: list, week_totals: list, tolerance: float, iterations: int
+) -> tuple[list, list]:
     """Each cohort with the sum of its weeks' factors, and each week in use with its factor."""
     if not cohorts:
         return [], []
@@ -76,14 +78,14 @@ def _balance(cohorts: list, week_totals: list, tolerance: float) -> tuple[list,
 
     has_sales = week_units > 0
     factors = has_sales.astype(float)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(iterations):
         fitted = factors * per_week(cohort_units / per_cohort(factors))
         shortfall = week_units[has_sales] / fitted[has_sales]
         if np.abs(shortfall - 1).max() <= tolerance:
             break
         factors[has_sales] *= shortfall
     else:
-        raise RuntimeError(f"the weekly factors did not settle within {tolerance}")
+        raise RuntimeError(f"the weekly factors did not settle; raise {MAX_SEASON_ITERATIONS}")
 
     in_use = np.flatnonzero(per_week(np.ones(len(cohorts))))
     factors /= factors[in_use].mean()

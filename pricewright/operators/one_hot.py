@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import literal_array, quoted
+from pricewright.session import MAX_INDICATORS, job_limit
 from pricewright.sources.literals import small_table
-from pricewright.sources.outputs import load_notes, load_table, save_table
-
-MAX_INDICATORS = 2_000
+from pricewright.sources.outputs import load_notes, load_table, materialize, save_table
 
 
 class Indicator(NamedTuple):
@@ -41,15 +40,14 @@ class Vocabulary:
     values: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, columns: Sequence[str], max_indicators: int = MAX_INDICATORS
-    ) -> "Vocabulary":
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Collect the distinct non-empty values. Fails if there are too many to be columns."""
+        limit = job_limit(rows.sparkSession, MAX_INDICATORS)
         as_text = rows.select(*(F.col(quoted(name)).cast("string") for name in columns))
         entries = as_text.unpivot([], None, "column", "value").where("value <> ''").distinct()
-        found = entries.take(max_indicators + 1)
-        if len(found) > max_indicators:
-            raise ValueError(f"{list(columns)} have over {max_indicators} values to encode")
+        found = entries.take(limit + 1)
+        if len(found) > limit:
+            raise ValueError(f"{list(columns)} have over {limit} values; see {MAX_INDICATORS}")
         return cls._from_entries(columns, found)
 
     @classmethod
@@ -136,9 +134,12 @@ class EncodedTable:
             )
         )
 
-    def wide(self) -> DataFrame:
-        """The rows with one 0/1 column per indicator in place of the encoded columns."""
-        headers = _headers(self.vocabulary, self.rows.columns)
+    def wide(self, prefixes: Mapping[str, str] | None = None) -> DataFrame:
+        """The rows with one 0/1 column per indicator in place of the encoded columns.
+
+        Those are named `prefix_value`. A column is its own prefix unless `prefixes` has another.
+        """
+        headers = _headers(self.vocabulary, self.rows.columns, prefixes or {})
         selected = []
         for name in self.rows.columns:
             if name in self.vocabulary.values:
@@ -148,11 +149,18 @@ class EncodedTable:
                 selected.append(quoted(name))
         return self.rows.selectExpr(*selected)
 
-    def save(self, path: str, file_format: str = "parquet") -> "EncodedTable":
+    def save(
+        self, path: str, file_format: str = "parquet", source_spelling: bool = False
+    ) -> "EncodedTable":
         """Write the table and return it as stored. CSV gets 0/1 columns, Parquet keeps levels."""
         notes = {"vocabulary": dict(self.vocabulary.values), "columns": self.rows.columns}
         rows = self.wide() if file_format == "csv" else self.rows
-        return self._from_stored(save_table(rows, path, file_format, notes=notes), notes)
+        stored = save_table(rows, path, file_format, notes=notes, source_spelling=source_spelling)
+        return self._from_stored(stored, notes)
+
+    def materialized(self) -> "EncodedTable":
+        """Compute the narrow rows once, for several uses."""
+        return self.with_rows(materialize(self.rows))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EncodedTable":
@@ -161,7 +169,7 @@ class EncodedTable:
     @classmethod
     def _from_stored(cls, stored: DataFrame, notes: dict) -> "EncodedTable":
         vocabulary, columns = Vocabulary(notes["vocabulary"]), notes["columns"]
-        headers = _headers(vocabulary, columns)
+        headers = _headers(vocabulary, columns, {})
 
         def restored(name: str) -> str:
             if name in stored.columns:
@@ -176,7 +184,9 @@ class EncodedTable:
         return cls(stored.selectExpr(*map(restored, columns)), vocabulary)
 
 
-def _headers(vocabulary: Vocabulary, other_columns: Iterable[str]) -> dict[Indicator, str]:
+def _headers(
+    vocabulary: Vocabulary, other_columns: Iterable[str], prefixes: Mapping[str, str]
+) -> dict[Indicator, str]:
     """A column name for each indicator.
 
     Spark takes names that differ only in case for the same, and a CSV header is a single line. So
@@ -185,7 +195,9 @@ def _headers(vocabulary: Vocabulary, other_columns: Iterable[str]) -> dict[Indic
     taken = {name.casefold() for name in other_columns}
     headers = {}
     for indicator in vocabulary.indicators:
-        header = stem = re.sub(r"[\r\n]", " ", indicator.name)
+        name, column, _ = indicator
+        prefixed = prefixes.get(column, column) + name.removeprefix(column)
+        header = stem = re.sub(r"[\r\n]", " ", prefixed)
         number = 1
         while header.casefold() in taken:
             number += 1

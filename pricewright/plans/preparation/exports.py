@@ -11,11 +11,22 @@ from pricewright.sources.schemas import DAY_KEY
 
 
 def export_table(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, table: str = "purchases"
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    table: str = "purchases",
+    source_spelling: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
-    """Write an input table as headered CSV under `exports`, and return it as read back."""
-    path = f"{output_folder(spark, output_dir)}/exports/{table}"
-    return save_table(Inputs(spark, source)[table], path, "csv")
+    """Write an input table as headered CSV under `exports`, and return it as read back.
+
+    Nothing is lost: microseconds, line breaks, and empty text as distinct from null all survive.
+    `source_spelling` heads the columns `SKU`, `user`, `year` and `month`.
+    """
+    rows, folder = Inputs(spark, source)[table], output_folder(spark, output_dir)
+    path = f"{folder}/exports/{table}"
+    return save_table(rows, path, "csv", source_spelling=source_spelling, date_format=date_format)
 
 
 def export_daily_demand_sorted(

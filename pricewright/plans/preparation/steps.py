@@ -26,10 +26,13 @@ def sku_lifespan_days(spark: SparkSession, source: Source) -> DataFrame:
     return products.withColumns(catalog.lifespan_days())
 
 
-def one_hot_encode(spark: SparkSession, source: Source, *, column: str = "fincode") -> DataFrame:
-    """The catalog with one column replaced by a 0/1 column per value."""
+def one_hot_encode(
+    spark: SparkSession, source: Source, *, column: str = "fincode", prefix: str | None = None
+) -> DataFrame:
+    """The catalog with one column replaced by a 0/1 column per value, named `prefix_value`."""
     products = Inputs(spark, source)["sku_catalog"]
-    return Vocabulary.fit(products, [column]).encode(products).wide()
+    encoded = Vocabulary.fit(products, [column]).encode(products)
+    return encoded.wide(None if prefix is None else {column: prefix})
 
 
 def static_sku_features(spark: SparkSession, source: Source) -> DataFrame:

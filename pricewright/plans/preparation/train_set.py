@@ -23,17 +23,27 @@ from pricewright.sources.schemas import DAY_KEY
 
 
 def build_train_set(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, file_format: str = "csv"
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    file_format: str = "csv",
+    source_spelling: bool = False,
 ) -> DataFrame:
     """Build the daily demand features of every SKU from the six inputs.
 
     A row has the day's demand and mean price, the catalog, rival prices, promotion, plan and cost
     that apply to it, its price relative to the rivals, and seven lags of price and demand. Writes
     `train_set`, replacing an earlier one; as CSV it has a 0/1 column per indicator.
+    `source_spelling` heads its columns `SKU`, `year`, `month` and `day`.
     """
-    inputs = Inputs(spark, source)
+    inputs, path = Inputs(spark, source), f"{output_folder(spark, output_dir)}/train_set"
     train_set = build_features(inputs["purchases"], Dimensions.of(inputs))
-    train_set.save(f"{output_folder(spark, output_dir)}/train_set", file_format)
+    if file_format == "parquet":
+        return train_set.save(path, file_format, source_spelling).listed()
+    # Reading the wide text back would cost more than keeping the narrow rows.
+    train_set = train_set.materialized()
+    train_set.save(path, file_format, source_spelling)
     return train_set.listed()
 
 
@@ -50,7 +60,7 @@ def holdout_split(
     result tells each stored row's side and how many of its features are missing.
     """
     folder = f"{output_folder(spark, output_dir)}/holdout"
-    sides = split_holdout(train_set_of(Inputs(spark, source)), holdout)
+    sides = split_holdout(train_set_of(Inputs(spark, source)).materialized(), holdout)
     writes = (
         partial(_store_side, side, folder, name)
         for name, side in zip(("train", "validation"), sides)

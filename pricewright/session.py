@@ -14,12 +14,31 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Sizes beyond which a job stops with an error, since they usually point to a fault in the data.
+# Each is a session setting, so any job can be given another.
+MAX_INDICATORS = "spark.pricewright.maxIndicators"
+MAX_CATEGORIES = "spark.pricewright.maxCategories"
+MAX_SEASON_COHORTS = "spark.pricewright.maxSeasonCohorts"
+MAX_SEASON_ITERATIONS = "spark.pricewright.maxSeasonIterations"
+LIMITS = {
+    MAX_INDICATORS: 2_000,
+    MAX_CATEGORIES: 500,
+    # Enough for every pair of a first and a last week in 27 years.
+    MAX_SEASON_COHORTS: 1_000_000,
+    MAX_SEASON_ITERATIONS: 1_000_000,
+}
+
 
 def build_session(name: str) -> SparkSession:
     """A session under the cluster's own settings, plus those that suit these jobs everywhere."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def job_limit(spark: SparkSession, name: str) -> int:
+    """One of `LIMITS`, or what the session sets in its place."""
+    return int(spark.conf.get(name, str(LIMITS[name])))
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

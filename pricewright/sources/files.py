@@ -28,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder without any file that Spark would read."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location) and not exists(spark, f"{path}/[^._]*")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

@@ -7,17 +7,22 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 WRITE_OPTIONS = {
     "parquet": {},
-    "csv": _CSV,
-    "json": {"ignoreNullFields": "false"},
+    "csv": {**_CSV, **_MICROSECONDS},
+    "json": {"ignoreNullFields": "false", **_MICROSECONDS},
 }
 
 # Spark binds CSV fields by position. Checking each header makes a file with another column order
-# fail instead of mixing its columns up.
+# fail instead of mixing its columns up. An unquoted empty field is always null; naming a null value
+# that no file holds keeps a quoted one apart from it, as empty text.
 READ_OPTIONS = {
     "parquet": {},
-    "csv": {**_CSV, "enforceSchema": "false", "mode": "FAILFAST"},
+    "csv": {**_CSV, "enforceSchema": "false", "mode": "FAILFAST", "nullValue": "\0null\0"},
     "json": {"mode": "FAILFAST"},
 }

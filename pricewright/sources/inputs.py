@@ -5,34 +5,47 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from pricewright.concurrency import side_by_side
+from pricewright.functions.columns import quoted
 from pricewright.sources import files
 from pricewright.sources.formats import READ_OPTIONS
-from pricewright.sources.schemas import SCHEMAS, conform, own_names
+from pricewright.sources.schemas import SCHEMAS, conform, converted, own_names
 
-# A folder with one file or subfolder per table, or a mapping from table name to path or DataFrame.
-Source = str | os.PathLike | Mapping[str, str | DataFrame]
+# A folder with one file or subfolder per table, or a mapping from table name to a DataFrame, a path
+# or `{"path": ..., "date_format": ...}`.
+Source = str | os.PathLike | Mapping[str, str | DataFrame | Mapping[str, str]]
 
 _SUFFIXES = {".parquet": "parquet", ".csv": "csv", ".csv.gz": "csv", ".json": "json"}
 
 
 class Inputs:
-    """The tables of a source: `inputs["purchases"]` as a batch, `inputs.stream` as a stream."""
+    """The tables of a source: `inputs["purchases"]` as a batch, `inputs.stream` as a stream.
 
-    def __init__(self, spark: SparkSession, source: Source) -> None:
+    `date_format` holds for the tables that do not name their own.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, date_format: str | None = None) -> None:
         self.spark = spark
         self._source = source
+        self._date_formats = dict.fromkeys(SCHEMAS, date_format)
         self._tables: dict[str, DataFrame] = {}
+        if isinstance(source, Mapping):
+            detailed = {name: each for name, each in source.items() if isinstance(each, Mapping)}
+            self._source = {**source, **{name: each["path"] for name, each in detailed.items()}}
+            for name, each in detailed.items():
+                self._date_formats[name] = each.get("date_format", date_format)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            given = self._source.get(table) if isinstance(self._source, Mapping) else None
-            rows = given if isinstance(given, DataFrame) else self._read(table)
-            self._tables[table] = conform(rows, table)
+            self._tables[table] = conform(self.as_given(table), table, self._date_formats[table])
         return self._tables[table]
 
+    def as_given(self, table: str) -> DataFrame:
+        """The table before its columns are bound: in their own spelling and order."""
+        given = self._source.get(table) if isinstance(self._source, Mapping) else None
+        return given if isinstance(given, DataFrame) else self._read(table)
+
     def open(self, *tables: str) -> None:
         """Open several tables at once; fails if one is missing or lacks a required column."""
         side_by_side(self.spark, (partial(self.__getitem__, table) for table in tables))
@@ -55,19 +68,26 @@ class Inputs:
         return self._format_of(self.path(table))
 
     def stream(self, table: str, files_per_trigger: int | None = None) -> DataFrame:
-        """The table's present and future files as a stream. They need all declared columns."""
-        path = self.path(table)
+        """The table's present and future files as a stream of its declared columns.
+
+        CSV files are bound by the header of those that are there at the start.
+        """
+        path, schema = self.path(table), SCHEMAS[table].ddl
         file_format = self._format_of(path)
         # By default a stream skips files that were last changed a week before the newest one.
         options = READ_OPTIONS[file_format] | {"maxFileAge": "36500d"}
         if files_per_trigger:
             options["maxFilesPerTrigger"] = files_per_trigger
+        if file_format == "csv":
+            options |= _csv_options(table)
+            if not files.is_empty_folder(self.spark, path):
+                schema = self.spark.read.csv(path, **_csv_options(table)).schema
         if files.is_file(self.spark, path):
             # File streams take folders and patterns only, so a lone file becomes a pattern.
             folder, name = os.path.split(path)
             path = os.path.join(folder, f"{{{name}}}")
-        rows = self.spark.readStream.load(path, file_format, SCHEMAS[table].ddl, **options)
-        return conform(rows, table)
+        rows = self.spark.readStream.load(path, file_format, schema, **options)
+        return conform(rows, table, self._date_formats[table])
 
     def _read(self, table: str) -> DataFrame:
         path = self.path(table)
@@ -81,17 +101,16 @@ class Inputs:
 
         Inferring types costs a pass over the files and is done only for undeclared columns.
         """
-        options = READ_OPTIONS["csv"]
+        options = _csv_options(table)
         as_text = self.spark.read.csv(path, **options)
         names = own_names(as_text.columns)
         declared = {name for name in names if names[name] in SCHEMAS[table].declared}
         if len(declared) == len(names):
             return as_text
-        fields = [
-            StructField(field.name, StringType()) if field.name in declared else field
-            for field in self.spark.read.csv(path, inferSchema=True, **options).schema
-        ]
-        return self.spark.read.csv(path, StructType(fields), **options)
+        types = dict(self.spark.read.csv(path, inferSchema=True, **options).dtypes)
+        types |= dict.fromkeys(declared, "string")
+        values = (converted(quoted(name), "string", types[name]) for name in names)
+        return as_text.selectExpr(*values).toDF(*names)
 
     def _format_of(self, path: str) -> str:
         """Tell the format from the path's suffix, or else from the files in the folder."""
@@ -102,3 +121,7 @@ class Inputs:
             if files.exists(self.spark, f"{path}/[^_]*{suffix}"):
                 return file_format
         return "parquet"
+
+
+def _csv_options(table: str) -> dict[str, str | bool]:
+    return READ_OPTIONS["csv"] | {"multiLine": SCHEMAS[table].has_free_text}

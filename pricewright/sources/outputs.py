@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructType
 
 from pricewright.sources import files
 from pricewright.sources.formats import READ_OPTIONS, WRITE_OPTIONS
+from pricewright.sources.schemas import source_names
 
 _DESCRIPTOR = "_table.json"
 
@@ -26,17 +27,28 @@ def save_table(
     *,
     partition_by: Sequence[str] = (),
     notes: dict[str, Any] | None = None,
+    source_spelling: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Write a table in place of its earlier version and return it as read from its files.
 
     Only a folder that this function started is ever replaced, so a typo cannot cost other data.
+    For other tools, the files can have the sources' column names and days in a `date_format`.
     """
     spark = rows.sparkSession
     _claim(rows, path)
-    write_files(rows, path, file_format, partition_by)
-    descriptor = {"format": file_format, "schema": rows.schema.jsonValue(), "notes": notes or {}}
+    spelled = rows.toDF(*source_names(rows.columns)) if source_spelling else rows
+    options = {"dateFormat": date_format} if date_format else {}
+    write_files(spelled, path, file_format, partition_by, **options)
+    descriptor = {
+        "format": file_format,
+        "options": options,
+        "schema": spelled.schema.jsonValue(),
+        "renamed": {old: new for old, new in zip(spelled.columns, rows.columns) if old != new},
+        "notes": notes or {},
+    }
     files.publish_json(spark, f"{path}/{_DESCRIPTOR}", descriptor)
-    return read_files(spark, [path], file_format, rows.schema)
+    return _read_described(spark, path, descriptor)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
@@ -45,9 +57,7 @@ def is_saved(spark: SparkSession, path: str) -> bool:
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:
-    descriptor = _descriptor(spark, path)
-    schema = StructType.fromJson(descriptor["schema"])
-    return read_files(spark, [path], descriptor["format"], schema)
+    return _read_described(spark, path, _descriptor(spark, path))
 
 
 def load_notes(spark: SparkSession, path: str) -> dict[str, Any]:
@@ -55,10 +65,20 @@ def load_notes(spark: SparkSession, path: str) -> dict[str, Any]:
     return _descriptor(spark, path)["notes"]
 
 
-def load_or_save(rows: DataFrame, path: str, notes: dict[str, Any] | None = None) -> DataFrame:
+def save_partitioned(
+    rows: DataFrame, path: str, by: Sequence[str], notes: dict[str, Any] | None = None
+) -> DataFrame:
+    """Save Parquet in a folder per value of some columns, so that filters on them skip files."""
+    return save_table(rows.hint("rebalance", *by) if by else rows, path, partition_by=by, notes=notes)
+
+
+def load_or_save(
+    rows: DataFrame, path: str, notes: dict[str, Any] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Compute and save a table unless an earlier start of the job has finished it."""
-    spark = rows.sparkSession
-    return load_table(spark, path) if is_saved(spark, path) else save_table(rows, path, notes=notes)
+    if is_saved(rows.sparkSession, path):
+        return load_table(rows.sparkSession, path)
+    return save_partitioned(rows, path, by, notes)
 
 
 @contextmanager
@@ -78,22 +98,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_files(
-    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: str
 ) -> None:
-    options = WRITE_OPTIONS[file_format]
+    options |= WRITE_OPTIONS[file_format]
     rows.write.save(path, file_format, "overwrite", list(partition_by) or None, **options)
 
 
 def read_files(
-    spark: SparkSession, paths: list[str], file_format: str, schema: StructType
+    spark: SparkSession, paths: list[str], file_format: str, schema: StructType, **options: str
 ) -> DataFrame:
-    options = dict(READ_OPTIONS[file_format])
+    options |= READ_OPTIONS[file_format]
     if file_format == "csv":
         # Only text can hold line breaks; files without any stay splittable.
         options["multiLine"] = any(isinstance(field.dataType, StringType) for field in schema)
     return spark.read.load(paths, file_format, schema, **options)
 
 
+def _read_described(spark: SparkSession, path: str, descriptor: dict[str, Any]) -> DataFrame:
+    schema = StructType.fromJson(descriptor["schema"])
+    rows = read_files(spark, [path], descriptor["format"], schema, **descriptor.get("options", {}))
+    return rows.withColumnsRenamed(descriptor["renamed"]) if descriptor.get("renamed") else rows
+
+
 def _claim(rows: DataFrame, path: str) -> None:
     """Mark a free path as an output. The mark lies beside it, so it outlasts a write that stops."""
     spark = rows.sparkSession

@@ -30,10 +30,14 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class TableSchema:
-    """Column names with their SQL types. A table may bring further columns of its own."""
+    """Column names with their SQL types. A table may bring further columns of its own.
+
+    Free text may hold line breaks. CSV files with it are read whole, and others in splits.
+    """
 
     required: Mapping[str, str]
     optional: Mapping[str, str] = field(default_factory=dict)
+    has_free_text: bool = False
 
     @property
     def declared(self) -> dict[str, str]:
@@ -50,7 +54,8 @@ _LIFETIME = {"creation_date": "date", "expiration_date": "date"}
 _CODES = ("fincode", "ui1_code", "ui2_code", "ui3_code", "vendor", "brand_code")
 _LOAD_TIME = {"loaded_at": "timestamp"}
 _REPLY_LOG = TableSchema(
-    {"run_id": "string", "batch_idx": "int", "received_at": "timestamp", "body": "string"}
+    {"run_id": "string", "batch_idx": "int", "received_at": "timestamp", "body": "string"},
+    has_free_text=True,
 )
 
 SCHEMAS = {
@@ -58,13 +63,14 @@ SCHEMAS = {
         {"dates": "date", "sku": "bigint", "user_id": "bigint", "price": "double"}, _LOAD_TIME
     ),
     "purchase_files": TableSchema(
-        {"file_name": "string", "received_at": "timestamp", "csv_text": "string"}
+        {"file_name": "string", "received_at": "timestamp", "csv_text": "string"},
+        has_free_text=True,
     ),
     "sku_catalog": TableSchema(
-        {"sku_id": "bigint", **dict.fromkeys(_CODES, "string"), **_LIFETIME}
+        {"sku_id": "bigint", **dict.fromkeys(_CODES, "string"), **_LIFETIME}, has_free_text=True
     ),
     "prepared_catalog": TableSchema(
-        {"sku": "bigint", **_LIFETIME, "creation_expiration_days": "int"}
+        {"sku": "bigint", **_LIFETIME, "creation_expiration_days": "int"}, has_free_text=True
     ),
     "competitor_prices": TableSchema(
         {**_WEEK, **dict.fromkeys(RIVAL_PRICES, "double")}, _LOAD_TIME
@@ -106,15 +112,22 @@ def own_names(columns: list[str]) -> dict[str, str]:
     }
 
 
+def source_names(columns: list[str]) -> list[str]:
+    """The columns as the sources spell them, unless that spelling is taken."""
+    spellings = {name: spelled for spelled, name in SOURCE_SPELLINGS.items() if spelled not in columns}
+    return [spellings.get(name, name) for name in columns]
+
+
 def payload_columns(rows: DataFrame, key: Iterable[str]) -> list[str]:
     """What a dimension says about its key: everything but the key and the load time."""
     return [name for name in rows.columns if name not in (*key, *_LOAD_TIME)]
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, date_format: str | None = None) -> DataFrame:
     """Bind a table's columns by name to their declared types and turn NaN into null.
 
     Declared columns come first; further columns follow in their own order and keep their types.
+    Days given as text are ISO unless a `date_format` such as `dd.MM.yyyy` says otherwise.
     """
     schema = SCHEMAS[table]
     names = own_names(rows.columns)
@@ -122,17 +135,23 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     require_columns(found, schema.required, table)
     wanted = {name: data_type for name, data_type in schema.declared.items() if name in found}
     wanted |= {name: data_type for name, (_, data_type) in found.items() if name not in wanted}
-    return rows.selectExpr(
-        *(f"{_converted(*found[name], wanted[name])} AS {quoted(name)}" for name in wanted)
-    )
+    values = (converted(*found[name], wanted[name], date_format) for name in wanted)
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in zip(wanted, values)))
 
 
-def _converted(value: str, found_type: str, wanted_type: str) -> str:
+def converted(value: str, found_type: str, wanted_type: str, date_format: str | None = None) -> str:
+    """SQL for a value in another type. As a number or a day, empty text and NaN are null."""
     if found_type != wanted_type:
-        if found_type in ("string", "double"):
-            value = f"nullif({value}, CAST('NaN' AS {found_type}))"
+        if found_type == "string":
+            value = f"IF({value} IN ('', 'NaN'), NULL, {value})"
+        if found_type == "double":
+            value = f"nanvl({value}, NULL)"
         if found_type == "string" and wanted_type in ("int", "bigint"):
             # Exports spell whole numbers as 7.0 in columns that have gaps.
             value = f"regexp_replace({value}, '[.]0+$', '')"
+        if found_type == "string" and wanted_type == "date" and date_format:
+            pattern = date_format.replace("'", "\\'")
+            refusal = f"IF({value} IS NULL, NULL, raise_error('unreadable date: ' || {value}))"
+            value = f"coalesce(try_to_date({value}, '{pattern}'), {refusal})"
         value = f"CAST({value} AS {wanted_type})"
     return f"nanvl({value}, NULL)" if wanted_type in ("float", "double") else value

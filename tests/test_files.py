@@ -11,6 +11,7 @@ from pricewright.operators.features import train_set_of
 from pricewright.operators.one_hot import EncodedTable
 from pricewright.plans.preparation.catalog import prepare_sku_catalog
 from pricewright.plans.preparation.exports import export_daily_demand_sorted, export_table
+from pricewright.plans.preparation.steps import one_hot_encode
 from pricewright.plans.preparation.train_set import build_train_set, holdout_split
 from pricewright.plans.pricing.requests import (
     fit_price_model,
@@ -18,11 +19,13 @@ from pricewright.plans.pricing.requests import (
     price_with_saved_model,
 )
 from pricewright.plans.quality.audits import validate_purchases
-from pricewright.session import spark_settings
+from pricewright.plans.upkeep.landing import land_source_exports
+from pricewright.session import MAX_INDICATORS, spark_settings
 from pricewright.sources import files
 from pricewright.sources.inputs import Inputs
 from pricewright.sources.outputs import load_table, save_table
 from pricewright.sources.schemas import FEATURE_INPUTS, SCHEMAS, SOURCE_SPELLINGS, SchemaError
+from pricewright.streaming.demand import stream_last_price
 from tests import shop
 from tests.helpers import assert_same_rows, defined, paths_in, rows_of
 
@@ -154,14 +157,69 @@ def test_export_files_continue_one_another(spark, small_sample_dir, tmp_path):
     assert keys == sorted(keys) and len(list((tmp_path / "daily_demand").glob("*.csv"))) > 8
 
 
-@pytest.mark.parametrize("table", ["purchases", "wholesale_costs"])
-def test_csv_round_trip_is_exact(spark, messy_shop_dir, table):
-    exported = export_table(spark, messy_shop_dir, table=table)
-    assert_same_rows(exported, Inputs(spark, messy_shop_dir)[table].toArrow())
+@pytest.mark.parametrize("table", shop.MESSY)
+def test_csv_round_trip_is_exact(spark, messy_shop_dir, tmp_path, table):
+    expected = Inputs(spark, messy_shop_dir)[table].toArrow()
+    assert_same_rows(export_table(spark, messy_shop_dir, str(tmp_path), table=table), expected)
+    assert_same_rows(Inputs(spark, tmp_path / "exports")[table], expected)
+
+
+def test_source_spelling_date_format_and_microseconds(spark, tmp_path):
+    row = (shop.day("2019-03-04"), 1, 2, 3.0, shop.at("2019-03-05 03:04:05.123456"))
+    source = shop.write(tmp_path / "in", {"purchases": [row]})
+    exported = export_table(
+        spark, source, str(tmp_path), source_spelling=True, date_format="dd.MM.yyyy"
+    )
+    (record,) = read_csv_folder(tmp_path / "exports/purchases")
+    assert list(record.items())[:3] == [("dates", "04.03.2019"), ("SKU", "1"), ("user", "2")]
+
+    def read(date_format: str) -> list[tuple]:
+        described = {"path": f"{tmp_path}/exports/purchases", "date_format": date_format}
+        return rows_of(Inputs(spark, {"purchases": described})["purchases"])
+
+    assert rows_of(exported) == read("dd.MM.yyyy") == [row]
+    with pytest.raises(Exception, match="unreadable date: 04.03.2019"):
+        read("MM/dd/yyyy")
+
+
+def test_train_set_in_the_source_spelling_reads_back(spark, shop_dir, tmp_path):
+    build_train_set(spark, shop_dir, str(tmp_path), source_spelling=True)
+    assert {"SKU", "year", "month", "day"} <= read_csv_folder(tmp_path / "train_set")[0].keys()
+    stored = EncodedTable.load(spark, f"{tmp_path}/train_set")
+    assert_same_rows(stored.listed(), defined(shop_dir, "demand_features"))
+
+
+def test_csv_in_the_source_spelling_can_be_streamed(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", ["price", "dates", "SKU", "user"], [(3, "2019-01-01", 1, 2)])
+    result = stream_last_price(spark, {"purchases": str(tmp_path)})
+    assert rows_of(result) == [(1, shop.day("2019-01-01"), 3.0, 1)]
+
+
+def test_indicators_take_a_prefix_and_their_limit_is_a_setting(spark, shop_dir):
+    assert one_hot_encode(spark, shop_dir).columns[-2:] == ["fincode_F0", "fincode_F1"]
+    assert one_hot_encode(spark, shop_dir, prefix="").columns[-2:] == ["_F0", "_F1"]
+    limited = spark.newSession()
+    limited.conf.set(MAX_INDICATORS, 1)
+    with pytest.raises(ValueError, match=MAX_INDICATORS):
+        one_hot_encode(limited, shop_dir)
+
+
+@pytest.mark.parametrize("job", [build_train_set, holdout_split])
+def test_purchases_are_read_once(spark, shop_dir, job):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    purchases = Inputs(spark, shop_dir)["purchases"]
+    source = paths_in(shop_dir) | {"purchases": purchases.mapInArrow(counted, purchases.schema)}
+    assert len(job(spark, source).collect()) == 5 and seen.value == len(shop.TIDY["purchases"])
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
-    texts = [(1, ' a,"b"\\ '), (2, "two\nlines"), (3, None)]
+    texts = [(1, ' a,"b"\\ '), (2, "two\nlines"), (3, None), (4, ""), (5, "a\r\nb\r")]
     stored = save_table(spark.createDataFrame(texts, "n int, text string"), f"{tmp_path}/t", "csv")
     assert_same_rows(stored, texts)
 
@@ -218,3 +276,12 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = files.scratch_folder(spark), files.scratch_folder(spark)
     assert first != second and second.startswith(files.shared_folder(spark))
+
+
+def test_landed_exports_are_a_source_for_other_jobs(spark, csv_shop_dir, messy_shop_dir, tmp_path):
+    totals = land_source_exports(spark, csv_shop_dir, f"{tmp_path}/out")
+    second = totals.where("table_name = 'purchases' AND sku = 2").first()
+    assert second.header == ["loaded_at", "price", "user", "SKU", "dates"]
+    assert second[3:8] == (3, 1, shop.day("2019-11-04"), shop.day("2019-12-30"), 180.0)
+    result = fit_price_model(spark, f"{tmp_path}/out/landed")
+    assert_same_rows(result, defined(messy_shop_dir, "price_model_tables"))
