@@ -97,6 +97,15 @@ def week_start(day: ColumnOrName = "dates") -> Column:
     return F.trunc(day, "week")
 
 
+def iso_week_start(year: ColumnOrName = "year_num", week: ColumnOrName = "week_num") -> Column:
+    """The Monday of a true ISO week; null if that year has no such week."""
+    year, week = as_column(year), as_column(week)
+    year = F.when(year.between(1, 9999), year)
+    weeks_on = F.when(week.between(1, 53), week) - 1
+    monday = F.date_add(week_start(F.make_date(year, F.lit(1), F.lit(4))), weeks_on * 7)
+    return F.when(iso_year(monday) == year, monday)
+
+
 def days_of_week_key(year: ColumnOrName = "year_num", week: ColumnOrName = "week_num") -> Column:
     """All days to which `calendar_fields` gives this year and week.
 

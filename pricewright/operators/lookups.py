@@ -52,6 +52,11 @@ def monthly_targets(sales_plan: DataFrame) -> DataFrame:
     return per_key(sales_plan, MONTH_KEY).agg(F.max("plan_units").alias("plan_units"))
 
 
+def promoted_weeks(promo_weeks: DataFrame) -> DataFrame:
+    """The SKU-weeks with a positive discount, marked `is_promoted`."""
+    return per_key(promo_weeks.where("discount > 0"), WEEK_KEY).agg(F.lit(True).alias("is_promoted"))
+
+
 def rival_quotes(competitor_prices: DataFrame) -> DataFrame:
     """Each rival's lowest positive price for a SKU and week."""
     quotes = (F.min(positive(name)).alias(name) for name in RIVAL_PRICES)

@@ -7,7 +7,7 @@ from pricewright.functions.columns import clamp, present, sum_or_zero
 from pricewright.functions.dates import days_of_week_key, month_start, week_start
 from pricewright.models.seasonality import fit_seasonality
 from pricewright.operators.daily import daily_demand, fill_calendar, sku_timeline, with_calendar
-from pricewright.operators.lookups import lifetimes, per_key
+from pricewright.operators.lookups import lifetimes, per_key, promoted_weeks
 from pricewright.operators.subtotals import with_subtotals
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
@@ -58,9 +58,6 @@ def promo_uplift(spark: SparkSession, source: Source) -> DataFrame:
     from the promoted weeks, so the calendar is never spelled out.
     """
     inputs = Inputs(spark, source)
-    promoted_weeks = per_key(inputs["promo_weeks"].where("discount > 0"), WEEK_KEY).agg(
-        F.lit(True).alias("is_promoted")
-    )
     selling_weeks = per_key(with_calendar(inputs["purchases"]), WEEK_KEY).agg(
         F.count("user_id").alias("units"),
         F.min("dates").alias("first_day"),
@@ -73,7 +70,7 @@ def promo_uplift(spark: SparkSession, source: Source) -> DataFrame:
     )
     uplift = F.expr("try_divide(promo_units / promo_days, try_divide(other_units, other_days))")
     return (
-        selling_weeks.join(promoted_weeks, WEEK_KEY, "full")
+        selling_weeks.join(promoted_weeks(inputs["promo_weeks"]), WEEK_KEY, "full")
         .withColumns(span)
         .groupBy("sku", F.expr("datediff(last_day, first_day) + 1 AS days"))
         .agg(

@@ -161,6 +161,7 @@ _ODD_ROWS = {
         *[(BIG_SKU, 2019, 49, 10.0, 10.0, -1.0, at("2019-12-02 05:00"))] * 2,
         (BIG_SKU, 2019, 49, None, NAN, None, at("2019-12-03 08:00")),
         (BIG_SKU, 2019, 40, 9.0, None, 11.0, at("2019-10-06 05:00")),
+        (BIG_SKU, 2019, 41, 9.5, None, 11.0, at("2019-10-07 05:00")),
         (4, 2019, 49, None, None, None, at("2019-12-02 05:00")),
         (4, 2019, 49, 3.0, 4.0, 5.0, at("2019-12-05 00:00")),
         (5, 2019, 0, 1.0, None, None, at("2019-01-05 05:00")),
