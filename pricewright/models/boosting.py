@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -11,40 +11,64 @@ from pyspark.sql import functions as F
 from pricewright.functions.metrics import Metric, measure
 from pricewright.sources.outputs import materialize
 
+_DEFAULT_DEPTH, _DEFAULT_LEAVES = 8, 128
 _FEWEST_ROUNDS_TO_TRY = 50
 _TREES_PER_PASS = 25
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the trees are grown. The defaults are those of a full training run."""
+    """How the trees are grown. The defaults are those of a full training run.
+
+    MLlib grows trees level by level, so a depth of d allows 2^d leaves. A given `max_depth` is used
+    as it is, and refused together with a `max_leaves` that it could exceed. Otherwise the trees are
+    as deep as depth 8 and `max_leaves`, 128 by default, both allow.
+
+    With a `size_damping` of p, a row weighs 1 over its SKU's recent peak demand to the power p, in
+    the fit and in the holdout's RMSE and MAE. At 0 the best sellers claim nearly all splits. At 2
+    every SKU counts by its relative error, which is what lets the model learn the effect of price.
+    """
 
     rounds: int = 1000
     patience: int = 1000
     learning_rate: float = 0.005
-    max_depth: int = 8
-    max_leaves: int = 128
+    max_depth: int | None = None
+    max_leaves: int | None = None
     max_bins: int = 512
     row_share: float = 0.7
     feature_share: float = 0.9
     min_leaf_rows: int = 20
+    size_damping: float = 0.0
     seed: int = 1
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.patience, self.max_depth, self.max_leaves - 1) < 1:
+        if min(self.rounds, self.patience, self.depth) < 1:
             raise ValueError(f"rounds, patience, depth and leaves leave no tree to grow: {self}")
+        if self.max_leaves is not None and 2**self.depth > self.max_leaves:
+            raise ValueError(f"depth {self.depth} cannot be held to {self.max_leaves} leaves")
+
+    @property
+    def depth(self) -> int:
+        if self.max_depth is not None:
+            return self.max_depth
+        return min(_DEFAULT_DEPTH, (self.max_leaves or _DEFAULT_LEAVES).bit_length() - 1)
+
+    def as_used(self) -> "BoostingSettings":
+        """The same settings with the depth and leaves that the trees really get."""
+        return replace(self, max_depth=self.depth, max_leaves=2**self.depth)
 
     def regressor(self, rounds: int) -> GBTRegressor:
-        """The MLlib estimator for these settings.
+        """The MLlib estimator for these settings, over `label`, `features` and `weight`.
 
-        MLlib grows trees level by level, so the limit on leaves becomes one on depth. It fits the
-        first tree at full weight and later ones to twice the residual, hence half the rate.
+        MLlib fits the first tree at full weight and later ones to twice the residual, hence half
+        the rate.
         """
         return GBTRegressor(
             lossType="squared",
+            weightCol="weight",
             maxIter=rounds,
             stepSize=self.learning_rate / 2,
-            maxDepth=min(self.max_depth, int(math.log2(self.max_leaves))),
+            maxDepth=self.depth,
             maxBins=self.max_bins,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
@@ -53,10 +77,6 @@ class BoostingSettings:
         )
 
 
-# A few shallow trees at a high rate, for jobs that are given no settings.
-QUICK_SETTINGS = BoostingSettings(rounds=5, learning_rate=0.3, max_depth=5, max_bins=128)
-
-
 def best_round(errors: Sequence[float]) -> int:
     """The round, from 1, with the lowest error; the earliest on ties."""
     return errors.index(min(errors)) + 1

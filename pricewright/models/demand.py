@@ -20,6 +20,7 @@ from pricewright.models.boosting import (
     first_trees,
 )
 from pricewright.models.layout import FeatureLayout
+from pricewright.operators.daily import lag_steps
 from pricewright.operators.features import LABEL
 from pricewright.operators.one_hot import EncodedTable
 from pricewright.sources import files
@@ -63,10 +64,11 @@ class DemandModel:
         Without holdout rows all rounds are kept.
         """
         spark, layout = train.rows.sparkSession, FeatureLayout.of(train)
-        with _cached_examples(train, layout) as examples:
+        settings = settings.as_used()
+        with _cached_examples(train, layout, settings.size_damping) as examples:
             if holdout is None or holdout.rows.isEmpty():
                 return cls(layout, settings, settings.regressor(settings.rounds).fit(examples))
-            with _cached_examples(holdout, layout) as held_out:
+            with _cached_examples(holdout, layout, settings.size_damping) as held_out:
                 trees, deciding = boost_until_stalled(examples, held_out, settings, metric)
                 history = {metric: deciding}
                 for other in set(also_track) - {metric}:
@@ -78,8 +80,10 @@ class DemandModel:
         cls, train: EncodedTable, candidates: Sequence[BoostingSettings]
     ) -> list["DemandModel"]:
         """Fit all rounds under each of several settings, side by side and from the same vectors."""
-        layout = FeatureLayout.of(train)
-        with _cached_examples(train, layout) as examples:
+        layout, candidates = FeatureLayout.of(train), [each.as_used() for each in candidates]
+        if len(dampings := {each.size_damping for each in candidates}) != 1:
+            raise ValueError("candidates that share their vectors need one size damping")
+        with _cached_examples(train, layout, *dampings) as examples:
             fits = (partial(each.regressor(each.rounds).fit, examples) for each in candidates)
             fitted = side_by_side(train.rows.sparkSession, fits, at_once=4)
         return [cls(layout, settings, trees) for settings, trees in zip(candidates, fitted)]
@@ -114,12 +118,19 @@ class DemandModel:
 
 
 @contextmanager
-def _cached_examples(table: EncodedTable, layout: FeatureLayout) -> Iterator[DataFrame]:
-    """Labels and vectors, built once for the several passes that MLlib makes over them."""
-    label = F.col(LABEL).cast("double").alias("label")
+def _cached_examples(
+    table: EncodedTable, layout: FeatureLayout, size_damping: float = 0.0
+) -> Iterator[DataFrame]:
+    """Labels, weights and vectors, built once for the several passes that MLlib makes over them."""
+    label, weight = F.col(LABEL).cast("double").alias("label"), F.lit(1.0)
+    if size_damping:
+        # A SKU's first day has no earlier demand to tell its size by.
+        size = F.coalesce(F.greatest(*lag_steps([LABEL])), LABEL)
+        weight = F.pow(F.greatest(size, weight), -size_damping)
     # MLlib cuts the lineage of long fits only if the context has a checkpoint folder.
     files.shared_folder(table.rows.sparkSession)
-    with cached(layout.with_vectors(table).select(label, "features")) as examples:
+    rows = layout.with_vectors(table).select(label, weight.alias("weight"), "features")
+    with cached(rows) as examples:
         if not examples.count():
             raise ValueError("there are no rows to fit a demand model on")
         yield examples

@@ -50,8 +50,13 @@ def daily_totals(purchases: DataFrame) -> DataFrame:
 
 def add_totals(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Add two tables of per-day counters, column by column."""
-    counters = [F.sum(name).alias(name) for name in stored.columns if name not in DAY_KEY]
-    return stored.unionByName(arriving).groupBy(DAY_KEY).agg(*counters)
+    return summed_totals(stored.unionByName(arriving))
+
+
+def summed_totals(totals: DataFrame) -> DataFrame:
+    """One row per SKU-day, from any number of rows of its counters."""
+    counters = [F.sum(name).alias(name) for name in totals.columns if name not in DAY_KEY]
+    return totals.groupBy(DAY_KEY).agg(*counters)
 
 
 def mean_price() -> Column:

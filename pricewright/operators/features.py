@@ -1,9 +1,8 @@
 """The demand features of a SKU-day. Training and scoring both get theirs from here."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pricewright.operators.catalog import prepare_catalog
 from pricewright.operators.daily import daily_demand, lag_steps, with_calendar, with_lags
 from pricewright.operators.lookups import greatest_row_per_key
 from pricewright.operators.one_hot import EncodedTable, Vocabulary
+from pricewright.operators.scope import Scope
 from pricewright.partitioning import task_count
 from pricewright.sources.inputs import Inputs
 from pricewright.sources.outputs import is_saved
@@ -71,14 +71,9 @@ class Dimensions:
     def payload(self, name: str) -> list[str]:
         return payload_columns(self.tables[name], DIMENSION_KEYS[name])
 
-    def during(self, days: Iterable[date]) -> "Dimensions":
-        """Leave out, already at the scan, weeks and months that none of the days can match."""
-        periods = {(day.year, day.month, day.isocalendar().week) for day in days}
-        wanted = dict(zip(("year_num", "month_num", "week_num"), map(set, zip(*periods))))
-        tables = dict(self.tables)
-        for name, key in PERIOD_KEYS.items():
-            for column in wanted.keys() & key:
-                tables[name] = tables[name].where(F.col(column).isin(wanted[column]))
+    def within(self, scope: Scope) -> "Dimensions":
+        """Leave out, already at the scan, the rows that nothing in the scope can match."""
+        tables = {name: scope.narrow(self.tables[name], key) for name, key in DIMENSION_KEYS.items()}
         return Dimensions(tables, self.vocabulary)
 
     def one_row_per_key(self) -> "Dimensions":

@@ -1,6 +1,6 @@
 """Apply newly arrived data to stored tables. Applying the same data again changes nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import present
@@ -18,7 +18,7 @@ from pricewright.operators.lookups import current_quotes
 from pricewright.operators.one_hot import EncodedTable, Vocabulary
 from pricewright.partitioning import on_all_cores, task_count
 from pricewright.sources.outputs import materialize
-from pricewright.sources.schemas import DAY_KEY, WEEK_KEY
+from pricewright.sources.schemas import DAY_KEY, SCHEMAS, WEEK_KEY
 from pricewright.sources.store import Increment, Store, by_month, by_weeks, replacing
 from pricewright.sources.till_files import bad_lines, good_lines, parse_till_files
 
@@ -30,7 +30,7 @@ def time_slices(rows: DataFrame, instant: str, count: int) -> list[DataFrame]:
     micros = F.unix_micros(instant)
     first, last = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
     steps = (first + (last + 1 - first) * step // count for step in range(count + 1))
-    edges = [F.timestamp_micros(F.lit(step)) for step in steps]
+    edges = [_instant(step) for step in steps]
     at = F.col(instant)
     return [rows.where((at >= start) & (at < end)) for start, end in zip(edges, edges[1:])]
 
@@ -83,24 +83,31 @@ def stored_train_set(store: Store) -> EncodedTable:
 def refresh_features(store: Store, purchases: DataFrame, dimensions: Dimensions) -> None:
     """Bring `train_set` up to date with the purchases that were loaded since the last refresh.
 
-    Earlier purchases are not read again: `daily_totals` stands in for them. Loads must therefore
-    arrive whole and in order. The first call is a full build; later ones list the SKU-days that
-    they rebuilt in `refreshed_days`.
+    Earlier purchases are not read again: `daily_totals` stands in for them. Loads must arrive in
+    order, but may come in parts. So the rows seen of the `latest_load` are kept, to tell them from
+    its rest. The first call is a full build; later ones list what they rebuilt in `refreshed_days`.
     """
+    arriving = purchases = purchases.select(*SCHEMAS["purchases"].declared)
     if "loaded_until" in store.notes:
-        loaded_until = F.timestamp_micros(F.lit(store.notes["loaded_until"]))
-        purchases = purchases.where(F.col("loaded_at") > loaded_until)
-    latest_load = purchases.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+        recent = purchases.where(F.col("loaded_at") >= _instant(store.notes["loaded_until"]))
+        arriving = materialize(recent.exceptAll(store.read("latest_load")))
+    latest_load = arriving.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
     if latest_load is None and "train_set" in store:
         return
 
     with store.increment() as increment:
         rebuild = _rebuild_touched if "train_set" in store else _build_all
-        rebuilt = rebuild(increment, purchases, dimensions)
+        rebuilt = rebuild(increment, arriving, dimensions)
         increment.merge("train_set", rebuilt.rows, replacing(DAY_KEY), by_month(), rebalance=False)
         increment.notes["vocabulary"] = dict(dimensions.vocabulary.values)
         if latest_load is not None:
             increment.notes["loaded_until"] = latest_load
+            is_latest = F.col("loaded_at") == _instant(latest_load)
+            increment.replace("latest_load", purchases.where(is_latest))
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 def _build_all(increment: Increment, purchases: DataFrame, dimensions: Dimensions) -> EncodedTable:

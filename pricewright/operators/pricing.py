@@ -15,8 +15,9 @@ from pricewright.functions.strategies import Strategy
 from pricewright.operators.daily import daily_demand, last_prices, with_calendar
 from pricewright.operators.joins import as_of_join, lookup_join
 from pricewright.operators.lookups import quote_loads
+from pricewright.operators.scope import Scope, period_columns
 from pricewright.sources.inputs import Inputs
-from pricewright.sources.outputs import load_table, save_table
+from pricewright.sources.outputs import load_table, save_partitioned
 from pricewright.sources.schemas import DAY_KEY, WEEK_KEY, require_columns
 from pricewright.sources.versions import has_version, latest_version, new_version
 
@@ -92,18 +93,23 @@ class PriceModel:
     def of(cls, inputs: Inputs, strategy: Strategy = Strategy()) -> "PriceModel":
         return cls.fit(inputs["competitor_prices"], inputs["purchases"], strategy)
 
-    def save(self, spark: SparkSession, path: str) -> "PriceModel":
-        """Store the model and return it backed by its files, so that pricing never refits it."""
+    def save(self, spark: SparkSession, path: str, by_week: bool = False) -> "PriceModel":
+        """Store the model and return it backed by its files, so that pricing never refits it.
+
+        `by_week` suits many small batches, each of which then reads only its own weeks.
+        """
+        layouts = (period_columns(WEEK_KEY) if by_week else (), ())
         with new_version(spark, path, asdict(self.strategy)) as folder:
             writes = (
-                partial(save_table, getattr(self, name), f"{folder}/{name}") for name in _TABLES
+                partial(save_partitioned, getattr(self, name), f"{folder}/{name}", by)
+                for name, by in zip(_TABLES, layouts)
             )
             return PriceModel(self.strategy, *side_by_side(spark, writes))
 
-    def saved_once(self, spark: SparkSession, path: str) -> "PriceModel":
+    def saved_once(self, spark: SparkSession, path: str, by_week: bool = False) -> "PriceModel":
         """Store the model, or go on with the one that an earlier start of the job stored."""
         if not has_version(spark, path):
-            return self.save(spark, path)
+            return self.save(spark, path, by_week)
         stored = self.load(spark, path)
         if stored.strategy != self.strategy:
             raise ValueError(f"{path} was fitted with {stored.strategy}, not with {self.strategy}")
@@ -116,6 +122,11 @@ class PriceModel:
             Strategy(**strategy), *(load_table(spark, f"{folder}/{name}") for name in _TABLES)
         )
 
+    def within(self, scope: Scope) -> "PriceModel":
+        """A model for the scope's weeks and SKUs only, which reads and shuffles less."""
+        weekly = scope.narrow(self.rival_stats, WEEK_KEY)
+        return PriceModel(self.strategy, weekly, scope.narrow(self.last_price, ["sku"]))
+
     def with_rival_stats(self, requests: DataFrame) -> DataFrame:
         """One row per request and row of quotes for its week; nulls if there is none."""
         return with_calendar(requests).join(self.rival_stats, WEEK_KEY, "left")

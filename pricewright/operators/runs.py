@@ -8,7 +8,6 @@ from pricewright.operators.daily import with_calendar
 from pricewright.operators.joins import lookup_join
 from pricewright.operators.lookups import cheapest_quotes
 from pricewright.operators.pricing import dated_requests
-from pricewright.partitioning import on_all_cores
 from pricewright.sources.replies import FEEDBACK_SCHEMA, decode_log, score_of
 from pricewright.sources.schemas import BATCH_KEY, WEEK_KEY
 
@@ -18,7 +17,7 @@ BATCHES_PER_RUN = 30
 
 def with_scores(log: DataFrame) -> DataFrame:
     """The logged score replies with their `score` in place of their body; null if it holds none."""
-    return on_all_cores(log, log).select(*BATCH_KEY, "received_at", score_of().alias("score"))
+    return log.select(*BATCH_KEY, "received_at", score_of().alias("score"))
 
 
 def batch_scores(log: DataFrame) -> DataFrame:

@@ -13,6 +13,5 @@ def task_count(scan: DataFrame) -> int:
 
 
 def on_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    """Spread rows over all cores if they stem from a small table. Large ones are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if scan.rdd.getNumPartitions() < cores else rows
+    """Deal rows out evenly before costly parsing, over `task_count` tasks."""
+    return rows.repartition(task_count(scan))

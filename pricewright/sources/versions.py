@@ -5,6 +5,7 @@ not disturbed, and a save that stops halfway is never seen.
 """
 
 import uuid
+from bisect import bisect
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -15,9 +16,15 @@ from pricewright.sources import files
 
 
 def latest_commit(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """The newest of the numbered documents that `commit` has published for a folder."""
-    names = [name for name in files.list_names(spark, f"{path}/_commits") if name[0].isdigit()]
-    return files.read_json(spark, f"{path}/_commits/{names[-1]}") if names else None
+    """The newest of the numbered documents that `commit` has published for a folder.
+
+    Their numbers have no gaps, so it is found by doubling and bisecting, without listing them.
+    """
+    beyond = 1
+    while is_committed(spark, path, beyond):
+        beyond *= 2
+    latest = bisect(range(1, beyond), False, key=lambda each: not is_committed(spark, path, each))
+    return files.read_json(spark, _commit_path(path, latest)) if latest else None
 
 
 def commit(spark: SparkSession, path: str, document: dict[str, Any]) -> None:

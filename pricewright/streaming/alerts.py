@@ -1,12 +1,14 @@
 """Warn when a rival's new quote is well under the own price."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import PRICE_TOLERANCE, present
-from pricewright.functions.dates import utc_day
+from pricewright.functions.dates import month_start, utc_day
 from pricewright.functions.rivals import row_per_rival
-from pricewright.operators.daily import daily_demand
+from pricewright.operators.daily import daily_demand, sku_timeline
 from pricewright.operators.joins import as_of_join, lookup_join
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
@@ -33,12 +35,19 @@ def stream_undercut_alerts(
     """
     inputs = Inputs(spark, source)
     store = Store(spark, f"{output_folder(spark, output_dir)}/undercut_alerts")
-    daily = daily_demand(inputs["purchases"]).selectExpr(*DAY_KEY, "price AS own_price")
-    own_prices = load_or_save(daily.where(present("own_price")), f"{store.path}/own_prices")
+    own_prices = load_or_save(
+        _price_history(inputs["purchases"]), f"{store.path}/own_prices", by=["last_month"]
+    )
 
     def raise_alerts(increment: Increment, quotes: DataFrame) -> None:
+        first, last = (F.lit(day) for day in quotes.agg(F.min("dates"), F.max("dates")).first())
         load_days = quotes.select(DAY_KEY).distinct()
-        history = own_prices.join(load_days.select("sku").distinct(), "sku", "left_semi")
+        history = (
+            own_prices.where(F.col("last_month") >= month_start(first))
+            .where((F.col("holds_until") >= first) & (F.col("dates") < last))
+            .select(*DAY_KEY, "own_price")
+            .join(load_days.select("sku").distinct(), "sku", "left_semi")
+        )
         own_price = as_of_join(load_days, history, ["sku"], inclusive=False)
         alerts = (
             lookup_join(quotes, own_price, DAY_KEY, "inner")
@@ -54,3 +63,14 @@ def stream_undercut_alerts(
     quotes = inputs.stream("competitor_prices", pace.files_per_trigger).where(present(*WEEK_KEY))
     run_into(store, quotes.withColumn("dates", utc_day("loaded_at")), raise_alerts, pace)
     return store.read("alerts")
+
+
+def _price_history(purchases: DataFrame) -> DataFrame:
+    """Each priced SKU-day with the last day, and month, on which it is the latest known price."""
+    holds_until = F.coalesce(F.lead("dates").over(sku_timeline()), F.lit(date.max))
+    return (
+        daily_demand(purchases)
+        .where(present("price"))
+        .select(*DAY_KEY, F.col("price").alias("own_price"), holds_until.alias("holds_until"))
+        .withColumn("last_month", month_start("holds_until"))
+    )

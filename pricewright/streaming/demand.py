@@ -16,12 +16,12 @@ from pricewright.operators.daily import (
     daily_totals,
     demand_from_totals,
     mean_price,
+    summed_totals,
 )
-from pricewright.operators.increments import add_to_daily_totals
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
 from pricewright.sources.schemas import DAY_KEY
-from pricewright.sources.store import Combine, Increment, Store, by_hash
+from pricewright.sources.store import Fold, Increment, Store, by_day
 from pricewright.streaming.runner import Pace, run_into
 
 
@@ -44,7 +44,8 @@ def stream_daily_demand(
 
     def update(increment: Increment, purchases: DataFrame) -> None:
         increment.append("set_aside", purchases.where("reason IS NOT NULL"))
-        add_to_daily_totals(increment, daily_totals(purchases.where("reason IS NULL")))
+        totals = daily_totals(purchases.where("reason IS NULL"))
+        increment.merge("daily_totals", totals, add_totals, by_day())
 
     purchases = Inputs(spark, source).stream("purchases", pace.files_per_trigger)
     run_into(store, purchases.withColumn("reason", reason), update, pace)
@@ -59,10 +60,10 @@ def stream_last_price(
     No row is too late. One for that day still enters the mean, and an older one changes nothing.
     """
 
-    def latest_priced_day(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    def latest_priced_day(days: DataFrame) -> DataFrame:
         totals = F.struct("dates", "num_purchases", "price_sum", "priced_rows")
         latest = F.max_by(totals, F.expr("(priced_rows > 0, dates)")).alias("latest")
-        return add_totals(stored, arriving).groupBy("sku").agg(latest).select("sku", "latest.*")
+        return summed_totals(days).groupBy("sku").agg(latest).select("sku", "latest.*")
 
     kept = _keep_per_sku(
         Inputs(spark, source), output_dir, "live_last_price", latest_priced_day, pace
@@ -78,24 +79,28 @@ def stream_demand_lags(
 
     No row is too late. It revises its day, or adds a day that pushes older ones back.
     """
+    lag_no = F.row_number().over(Window.partitionBy("sku").orderBy(F.desc("dates")))
 
-    def latest_days(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        lag_no = F.row_number().over(Window.partitionBy("sku").orderBy(F.desc("dates")))
-        days = add_totals(stored.drop("lag_no"), arriving)
-        return days.withColumn("lag_no", lag_no).where(F.col("lag_no") <= LAG_DEPTH)
+    def latest_days(days: DataFrame) -> DataFrame:
+        numbered = summed_totals(days).withColumn("lag_no", lag_no)
+        return numbered.where(F.col("lag_no") <= LAG_DEPTH).drop("lag_no")
 
     kept = _keep_per_sku(Inputs(spark, source), output_dir, "live_demand_lags", latest_days, pace)
-    return demand_from_totals(kept).select("sku", "lag_no", "dates", "num_purchases", "price")
+    lags = demand_from_totals(kept).withColumn("lag_no", lag_no)
+    return lags.select("sku", "lag_no", "dates", "num_purchases", "price")
 
 
 def _keep_per_sku(
-    inputs: Inputs, output_dir: str | None, name: str, combine: Combine, pace: Pace
+    inputs: Inputs, output_dir: str | None, name: str, fold: Fold, pace: Pace
 ) -> DataFrame:
-    """Maintain the few latest daily totals of each SKU. A day that drops out can never return."""
+    """Maintain the few latest daily totals of each SKU. A day that drops out can never return.
+
+    A micro-batch writes only the SKUs that it has, and reads none of the others.
+    """
     store = Store(inputs.spark, f"{output_folder(inputs.spark, output_dir)}/{name}")
 
     def upsert(increment: Increment, purchases: DataFrame) -> None:
-        increment.merge("latest_days", daily_totals(purchases), combine, by_hash("sku"))
+        increment.append_changes("latest_days", daily_totals(purchases), fold)
 
     run_into(store, inputs.stream("purchases", pace.files_per_trigger), upsert, pace)
-    return store.read("latest_days")
+    return fold(store.read("latest_days"))

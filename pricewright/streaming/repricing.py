@@ -16,11 +16,12 @@ from pricewright.operators.pricing import (
     with_price,
     with_quote_at_receipt,
 )
+from pricewright.operators.scope import Scope, period_columns, scope_of
 from pricewright.sources import replies
 from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
 from pricewright.sources.outputs import cached, load_or_save
-from pricewright.sources.schemas import BATCH_KEY
+from pricewright.sources.schemas import BATCH_KEY, WEEK_KEY
 from pricewright.sources.store import Increment, Store, by_weeks, parts_of
 from pricewright.sources.submissions import submission_bodies
 from pricewright.streaming.feed import take_in_requests
@@ -45,12 +46,14 @@ def stream_repricing(
     inputs = Inputs(spark, source)
     store = Store(spark, f"{output_folder(spark, output_dir)}/repricing")
     fitted = PriceModel.of(inputs, Strategy(strategy, coefficient))
-    model = fitted.saved_once(spark, f"{store.path}/price_model")
+    model = fitted.saved_once(spark, f"{store.path}/price_model", by_week=True)
 
     def answer(increment: Increment, log: DataFrame) -> None:
         batches = take_in_requests(increment, log)
-        priced = model.price(accepted_requests(replies.explode_records(batches)))
-        prices = increment.append("prices", as_submitted(priced, *BATCH_KEY))
+        requests = accepted_requests(replies.explode_records(batches))
+        with scope_of(requests) as scope:
+            priced = model.within(scope).price(requests)
+            prices = increment.append("prices", as_submitted(priced, *BATCH_KEY))
         increment.append(
             "submissions", submission_bodies(replies.readable_batches(batches), prices), "json"
         )
@@ -71,9 +74,9 @@ def stream_repricing_live_quotes(
     """Price the request feed from the rival quotes that had arrived when each batch was received.
 
     A batch waits until the quote stream has moved past its time, so neither stream's pace changes
-    a price, and later corrections never do. `inputs_complete` says that nothing older is still on
-    its way and prices the waiting batches too; a run without `output_dir` cannot resume and always
-    does. The store `live_repricing` gets each batch's `prices` once.
+    a price, and later corrections never do. The store `live_repricing` gets each batch's `prices`
+    once. The result also has the waiting batches, priced from the quotes so far. `inputs_complete`
+    says that nothing older is still on its way, and stores those prices as final.
     """
     inputs, strategy = Inputs(spark, source), Strategy("min_related", coefficient)
     store = Store(spark, f"{output_folder(spark, output_dir)}/live_repricing")
@@ -82,15 +85,23 @@ def stream_repricing_live_quotes(
     tables = ("request_batches", "competitor_prices")
     events = union_all(inputs.stream(table, pace.files_per_trigger) for table in tables)
     run_into(store, events, pricer.take_in, pace)
-    if (inputs_complete or not output_dir) and not store.read("waiting").isEmpty():
-        with store.increment() as increment:
-            pricer.settle(increment, store.read("waiting"), F.lit(True))
+    waiting = store.read("waiting")
+    if waiting.isEmpty():
+        return store.read("prices")
+    if not inputs_complete:
+        return store.read("prices").unionByName(pricer.price(store, waiting))
+    with store.increment() as increment:
+        pricer.settle(increment, waiting, F.lit(True))
     return store.read("prices")
 
 
 @dataclass(frozen=True)
 class _LivePricer:
-    """Keeps the history of `quotes`, and the batches that are `waiting` for it to catch up."""
+    """Keeps the history of `quotes`, and the batches that are `waiting` for it to catch up.
+
+    Quotes are only ever appended. The store notes the first increment that brought each week, so
+    pricing reads no earlier ones.
+    """
 
     strategy: Strategy
     last_price: DataFrame
@@ -99,7 +110,9 @@ class _LivePricer:
         """Handle a micro-batch in which request replies and quotes are mixed."""
         with cached(events):
             latest_load = events.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-            increment.merge("quotes", quote_loads(events), DataFrame.unionByName, by_weeks())
+            loads = quote_loads(events).sortWithinPartitions(period_columns(WEEK_KEY))
+            for week in parts_of(increment.append("quotes", loads), by_weeks(1)):
+                increment.notes.setdefault("first_quoted", {}).setdefault(week, increment.number)
             batches = take_in_requests(increment, events.where("run_id IS NOT NULL"))
         if "waiting" in increment:
             batches = batches.unionByName(increment.read("waiting"))
@@ -109,10 +122,14 @@ class _LivePricer:
 
     def settle(self, increment: Increment, batches: DataFrame, is_due: Column) -> None:
         """Price the batches that are due and let the others wait."""
-        records = replies.explode_records(batches.where(is_due), "received_at")
-        requests = with_calendar(accepted_requests(records))
-        loads = increment.read("quotes", parts_of(requests, by_weeks()))
-        known = lookup_join(with_quote_at_receipt(requests, loads), self.last_price, ["sku"])
-        priced = with_price(known, self.strategy)
-        increment.append("prices", as_submitted(priced, *BATCH_KEY, trailing=["price_source"]))
+        increment.append("prices", self.price(increment, batches.where(is_due)))
         increment.replace("waiting", batches.where(~is_due))
+
+    def price(self, tables: Store | Increment, batches: DataFrame) -> DataFrame:
+        requests = with_calendar(accepted_requests(replies.explode_records(batches, "received_at")))
+        first_quoted = tables.notes.get("first_quoted", {})
+        weeks = parts_of(requests, by_weeks(1)) & first_quoted.keys()
+        since = min(map(first_quoted.get, weeks), default=tables.number + 1)
+        loads = Scope.of_rows(requests).narrow(tables.read("quotes", since=since), WEEK_KEY)
+        known = lookup_join(with_quote_at_receipt(requests, loads), self.last_price, ["sku"])
+        return as_submitted(with_price(known, self.strategy), *BATCH_KEY, trailing=["price_source"])

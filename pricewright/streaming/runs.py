@@ -1,9 +1,11 @@
 """Watch the pricing runs live: their scores, and what came of their requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import present
+from pricewright.functions.columns import evaluated_once, present
 from pricewright.functions.dates import MICROS_PER_DAY, utc_day
 from pricewright.operators.joins import union_all
 from pricewright.operators.runs import sales_of_offers
@@ -12,10 +14,12 @@ from pricewright.sources.files import output_folder
 from pricewright.sources.inputs import Inputs, Source
 from pricewright.sources.outputs import cached
 from pricewright.sources.schemas import BATCH_KEY
-from pricewright.sources.store import Increment, Store, by_hash, replacing
+from pricewright.sources.store import Increment, Store
 from pricewright.streaming.runner import Pace, not_yet_in, run_into
 
 _REQUEST_KEY = [*BATCH_KEY, "sku", "user_id"]
+_LOGS = {"request": "request_batches", "answer": "feedback_batches"}
+_MICROS_PER_HOUR = MICROS_PER_DAY // 24
 
 
 def stream_run_scores(
@@ -23,35 +27,36 @@ def stream_run_scores(
 ) -> DataFrame:
     """Keep every run's current score, its latest change and how often it fell.
 
-    A reply that comes late takes its place by batch, however late. So the stream's state holds each
-    run's scores, one per day of the run, and the store `run_scores` one summary row per run.
+    A reply that comes late takes its place by batch, however late. So a run's row in the store
+    `run_scores` holds its scores, one per day of the run. A micro-batch writes only its own runs.
     """
     store = Store(spark, f"{output_folder(spark, output_dir)}/run_scores")
+
+    def per_run(runs: DataFrame) -> DataFrame:
+        scored = runs.select("run_id", F.explode("scores").alias("scored"))
+        return scored.groupBy("run_id").agg(F.sort_array(F.collect_set("scored")).alias("scores"))
+
+    def upsert(increment: Increment, log: DataFrame) -> None:
+        scored = log.withColumn("score", evaluated_once(replies.score_of())).where(present("score"))
+        runs = scored.selectExpr("run_id", "array(struct(batch_idx, score)) AS scores")
+        increment.append_changes("runs", runs, per_run)
+
     log = Inputs(spark, source).stream("score_replies", pace.files_per_trigger)
-    scored_batch = F.when(F.isnotnull("score"), F.struct("batch_idx", "score"))
+    run_into(store, log, upsert, pace)
     changes = "transform(scores, (now, i) -> now.score - coalesce(get(scores, i - 1).score, 0))"
-    runs = (
-        log.withColumn("score", replies.score_of())
-        .groupBy("run_id")
-        .agg(F.sort_array(F.collect_set(scored_batch)).alias("scores"))
+    return (
+        per_run(store.read("runs"))
         .withColumn("changes", F.expr(changes))
         .selectExpr(
             "run_id",
             "bigint(size(scores)) AS scored_batches",
             "bigint(size(filter(changes, change -> change < 0))) AS falls",
-            "try_element_at(scores, -1).batch_idx AS last_batch_idx",
-            "try_element_at(scores, -1).score AS score",
-            "try_element_at(changes, -1) AS score_diff",
+            "element_at(scores, -1).batch_idx AS last_batch_idx",
+            "element_at(scores, -1).score AS score",
+            "element_at(changes, -1) AS score_diff",
         )
-        .where("scored_batches > 0")
     )
 
-    def upsert(increment: Increment, changed_runs: DataFrame) -> None:
-        increment.merge("runs", changed_runs, replacing(["run_id"]), by_hash("run_id"))
-
-    run_into(store, runs, upsert, pace, state_output="update")
-    return store.read("runs")
-
 
 def stream_request_feedback_match(
     spark: SparkSession,
@@ -65,66 +70,90 @@ def stream_request_feedback_match(
 ) -> DataFrame:
     """Match requests with the feedback that follows within a day, keeping the unanswered ones.
 
-    A batch is settled, and its state dropped, once both logs have moved a day past its last reply.
-    Each log may be out of order by up to `out_of_order_hours`. `inputs_complete` says that no more
-    replies are coming and settles all other batches from the logs as they stand; a run without
-    `output_dir` cannot resume and always does. The store `request_outcomes` gets each of its
-    `outcomes` once.
+    A batch is settled when its feedback arrives, or once the feedback log has moved past its
+    deadline. The store `request_outcomes` then gets its `outcomes`, once. The result also has the
+    batches that are still `pending`, as unanswered. `inputs_complete` says that no more replies are
+    coming, and stores those as final.
+
+    Each log may be out of order by `out_of_order_hours`. A reply that is later still may have
+    missed its counterpart, so it is also listed in `late_replies`.
     """
-    inputs, logs = Inputs(spark, source), ("request_batches", "feedback_batches")
+    inputs = Inputs(spark, source)
     store = Store(spark, f"{output_folder(spark, output_dir)}/request_outcomes")
-    streams = (inputs.stream(log, pace.files_per_trigger) for log in logs)
-    timed = (each.withWatermark("received_at", f"{out_of_order_hours} hours") for each in streams)
-    run_into(store, _pair_up(*timed, answer_within_hours), _settle, pace, state_output="append")
-    if inputs_complete or not output_dir:
-        remaining = (inputs[log].join(store.read("settled"), BATCH_KEY, "anti") for log in logs)
-        pairs = _pair_up(*remaining, answer_within_hours)
-        with store.increment() as increment, cached(pairs):
-            _settle(increment, pairs)
+    reply = F.struct(F.unix_micros("received_at").alias("micros"), "body")
+    both_logs = union_all(
+        inputs.stream(table, pace.files_per_trigger).select(*BATCH_KEY, reply.alias(side))
+        for side, table in _LOGS.items()
+    )
+    matcher = _Matcher(answer_within_hours * _MICROS_PER_HOUR, out_of_order_hours * _MICROS_PER_HOUR)
+    run_into(store, both_logs, matcher.take_in, pace)
+    pending = store.read("pending")
+    if not inputs_complete:
+        return store.read("outcomes").unionByName(matcher.outcomes(pending))
+    with store.increment() as increment:
+        matcher.settle(increment, pending, F.lit(True))
     return store.read("outcomes")
 
 
-def _pair_up(requests: DataFrame, feedback: DataFrame, hours: int) -> DataFrame:
-    """Each request reply, once, with the body of its timely feedback reply as `answer`.
-
-    Replies about one batch that are close enough in time share a session window. Unlike a join of
-    deduplicated streams, this merges the copies of a reply before the shuffle.
-    """
-
-    def as_column(log: DataFrame, name: str) -> DataFrame:
-        reply = F.struct(F.unix_micros("received_at").alias("micros"), "body")
-        return log.select(*BATCH_KEY, "received_at", reply.alias(name))
-
-    session = F.session_window("received_at", f"{hours} hours 1 second")
-    in_time = F.expr("answer.micros - request.micros").between(0, hours * MICROS_PER_DAY // 24)
-    return (
-        union_all([as_column(requests, "request"), as_column(feedback, "answer")])
-        .groupBy(*BATCH_KEY, session)
-        .agg(F.max("request").alias("request"), F.max("answer").alias("answer"))
-        .where("request IS NOT NULL")
-        .select(
-            *BATCH_KEY,
-            F.timestamp_micros("request.micros").alias("received_at"),
-            "request.body",
-            F.when(in_time, F.col("answer.body")).alias("answer"),
+@dataclass(frozen=True)
+class _Matcher:
+    """Pairs each batch's `request` and `answer` replies. Both spans are in microseconds."""
+
+    answer_within: int
+    out_of_order: int
+
+    def take_in(self, increment: Increment, arriving: DataFrame) -> None:
+        """Handle a micro-batch in which the replies of both logs are mixed."""
+        clocks = increment.notes.setdefault("clocks", dict.fromkeys(_LOGS, 0))
+
+        def is_passed(side: str, log: str, by: int = 0) -> Column:
+            passed = F.col(f"{side}.micros") < clocks[log] - self.out_of_order - by
+            return passed.eqNullSafe(True)
+
+        with cached(_paired(arriving)) as pairs:
+            is_late = is_passed("request", "request") | is_passed("answer", "answer")
+            dated = pairs.withColumn("day", utc_day(F.timestamp_micros("request.micros")))
+            requests = dated.where(present("request")).drop("answer")
+            requests = not_yet_in(increment, "requested", requests, BATCH_KEY, F.col("day"))
+            increment.append_each(
+                late_replies=pairs.where(is_late), requested=requests.select(*BATCH_KEY, "day")
+            )
+            latest = pairs.agg(*(F.max(f"{side}.micros") for side in _LOGS)).first()
+            clocks |= {side: max(clocks[side], now or 0) for side, now in zip(_LOGS, latest)}
+
+            earlier = [increment.read("pending")] if "pending" in increment else []
+            answers = pairs.where(present("answer")).drop("request")
+            is_due = (
+                present(*_LOGS)
+                | is_passed("request", "answer", self.answer_within)
+                | is_passed("answer", "request")
+            )
+            with cached(_paired(union_all([requests, answers, *earlier]))) as batches:
+                self.settle(increment, batches, is_due)
+
+    def settle(self, increment: Increment, batches: DataFrame, is_due: Column) -> None:
+        increment.append("outcomes", self.outcomes(batches.where(is_due)))
+        increment.replace("pending", batches.where(~is_due))
+
+    def outcomes(self, batches: DataFrame) -> DataFrame:
+        """Count requests and answers side by side, so that repeats on both sides never multiply."""
+        in_time = F.expr("answer.micros - request.micros").between(0, self.answer_within)
+        asked = replies.decode_bodies(batches, "request.body", replies.REQUEST_SCHEMA)
+        timely = batches.where(in_time)
+        answered = replies.decode_bodies(timely, "answer.body", replies.FEEDBACK_SCHEMA)
+        return (
+            union_all([asked.withColumn("is_request", F.lit(True)), answered])
+            .where(present("sku", "user_id"))
+            .groupBy(_REQUEST_KEY)
+            .agg(
+                F.count("is_request").alias("requests"),
+                F.count_if(F.isnull("is_request")).alias("answers"),
+                *sales_of_offers(),
+            )
+            .where("requests > 0")
         )
-    )
 
 
-def _settle(increment: Increment, pairs: DataFrame) -> None:
-    """Count requests and answers side by side, so that repeats on both sides never multiply."""
-    fresh = not_yet_in(increment, "settled", pairs, BATCH_KEY, utc_day("received_at"))
-    asked = replies.decode_bodies(fresh, "body", replies.REQUEST_SCHEMA)
-    answered = replies.decode_bodies(fresh, "answer", replies.FEEDBACK_SCHEMA)
-    outcomes = (
-        union_all([asked.withColumn("is_request", F.lit(True)), answered])
-        .where(present("sku", "user_id"))
-        .groupBy(_REQUEST_KEY)
-        .agg(
-            F.count("is_request").alias("requests"),
-            F.count_if(F.isnull("is_request")).alias("answers"),
-            *sales_of_offers(),
-        )
-        .where("requests > 0")
-    )
-    increment.append_each(outcomes=outcomes, settled=fresh.select(*BATCH_KEY, "received_at"))
+def _paired(rows: DataFrame) -> DataFrame:
+    """One row per batch. Copies of a reply are merged before the shuffle."""
+    return rows.groupBy(BATCH_KEY).agg(*(F.max(side).alias(side) for side in _LOGS))

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pricewright.plans.forecasting.training import train_demand_model
 from pricewright.session import RECOMMENDED_SETTINGS
 from tests import shop
+from tests.helpers import FEW_TREES
 
 
 @pytest.fixture(scope="session")
@@ -72,5 +73,5 @@ def empty_shop_dir(tmp_path_factory) -> str:
 def model_dir(spark, sample_dir, tmp_path_factory) -> str:
     """A saved demand model, trained on the larger sample."""
     folder = tmp_path_factory.mktemp("model")
-    train_demand_model(spark, sample_dir, str(folder))
+    train_demand_model(spark, sample_dir, str(folder), settings=FEW_TREES)
     return f"{folder}/demand_model"

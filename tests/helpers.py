@@ -16,9 +16,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from pricewright.definitions import sql_definition
+from pricewright.models.boosting import BoostingSettings
 from pricewright.sources import store, versions
 from pricewright.sources.schemas import SCHEMAS
 
+FEW_TREES = BoostingSettings(rounds=5, learning_rate=0.3, max_depth=5, max_bins=128)
+
 
 def paths_in(folder: str) -> dict[str, str]:
     """The Parquet file of each input table in a folder."""

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import product
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright.models.boosting import first_trees
 from pricewright.models.conversion import ConversionModel
 from pricewright.models.demand import DemandModel
 from pricewright.models.plan_search import meet_plan
@@ -36,7 +38,7 @@ def scorer(spark, sample_dir, model_dir) -> DemandScorer:
     inputs = Inputs(spark, sample_dir)
     daily = materialize(daily_demand(inputs["purchases"]))
     return DemandScorer(
-        DemandModel.load(spark, model_dir), daily, Dimensions.of(inputs).one_row_per_key()
+        DemandModel.load(spark, model_dir), daily, Dimensions.of(inputs).one_row_per_key(), 4
     )
 
 
@@ -108,6 +110,21 @@ def test_streamed_predictions_equal_batch_ones_across_a_restart(
     assert_same_rows(result, scorer.at_price(scorer.with_context(offers)).select(result.columns))
 
 
+def test_a_model_saved_between_two_starts_changes_no_prediction(
+    spark, shop_dir, model_dir, tmp_path
+):
+    feed, models = Feed(shop_dir, tmp_path, "request_batches"), f"{tmp_path}/models"
+    first = DemandModel.load(spark, model_dir)
+    body = shop.as_records(shop.ask("2019-11-06", 1, 21))
+    for run, model in (("a", first), ("b", replace(first, trees=first_trees(spark, first.trees, 1)))):
+        model.save(spark, models)
+        reply = (run, 0, shop.at("2019-12-01"), body)
+        feed.deliver("request_batches", shop.arrow_table("request_batches", [reply]))
+        result = stream_demand_scoring(spark, feed.source, f"{tmp_path}/out", model_dir=models)
+    before, after = (row.prediction for row in result.collect())
+    assert before == after
+
+
 @pytest.mark.parametrize(
     ("job", "key", "estimate"),
     [
@@ -154,8 +171,13 @@ def test_planned_prices_cover_the_month(spark, small_sample_dir, model_dir):
     planned = result.toPandas()
     skus = planned.groupby("sku")
     assert len(planned) and (skus.dates.nunique() == 31).all() and (skus.size() == 31).all()
-    assert (planned.price / planned.usual_price).between(0.84, 1.16).all()
-    assert np.allclose(planned.month_units, skus.expected_units.transform("sum"))
+    assert (planned.price / planned.usual_price).dropna().between(0.84, 1.16).all()
+    assert planned.price.isna().equals(planned.price_basis == "none")
+    assert np.allclose(planned.month_units.fillna(0), skus.expected_units.transform("sum"))
+    plans = Inputs(spark, small_sample_dir)["sales_plan"].dropna()
+    assert {row.sku for row in plans.where("year_num = 2019 AND month_num = 12").collect()} <= {
+        *planned.sku
+    }
     assert planned.plan_met.isna().equals(planned.plan_units.isna())
 
 

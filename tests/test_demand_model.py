@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright.cli import find_jobs
+from pricewright.config import parameters_of
 from pricewright.functions.metrics import mae, measure
-from pricewright.models.boosting import QUICK_SETTINGS, BoostingSettings, best_round, until_stalled
+from pricewright.models.boosting import BoostingSettings, best_round, until_stalled
 from pricewright.models.demand import HOLDOUT_MONTH, DemandModel, errors, split_holdout
 from pricewright.models.per_category import CategoryModels
 from pricewright.operators.features import train_set_of
@@ -17,7 +19,7 @@ from pricewright.plans.forecasting import evaluation, training
 from pricewright.plans.preparation.train_set import build_train_set
 from pricewright.sources.inputs import Inputs
 from pricewright.sources.schemas import SchemaError
-from tests.helpers import assert_same_rows, defined
+from tests.helpers import FEW_TREES, assert_same_rows, defined
 
 STUMPS = BoostingSettings(rounds=3, learning_rate=0.5, max_depth=1, row_share=1, feature_share=1)
 
@@ -43,7 +45,17 @@ def planted(spark, colours=("red", "blue"), label="IF(colour = 'red', 10, 2)") -
 def test_default_settings_are_a_full_run(spark):
     regressor = BoostingSettings().regressor(1000)
     assert (regressor.getMaxIter(), regressor.getMaxBins()) == (1000, 512)
-    assert 2 ** regressor.getMaxDepth() == BoostingSettings().max_leaves
+    assert 2 ** regressor.getMaxDepth() == BoostingSettings().as_used().max_leaves == 128
+    declared = [parameters_of(job).get("settings") for job in find_jobs().values()]
+    assert {parameter.default for parameter in declared if parameter} == {BoostingSettings()}
+
+
+def test_a_given_depth_is_used_or_refused_and_the_real_one_is_saved(spark, tmp_path):
+    assert BoostingSettings(max_depth=12).regressor(1).getMaxDepth() == 12
+    with pytest.raises(ValueError, match="128 leaves"):
+        BoostingSettings(max_depth=8, max_leaves=128)
+    DemandModel.fit(planted(spark), None, BoostingSettings(rounds=1)).save(spark, str(tmp_path))
+    assert DemandModel.load(spark, str(tmp_path)).settings.max_depth == 7
 
 
 def test_patience_counts_from_the_earliest_best_round():
@@ -102,7 +114,7 @@ def test_train_evaluate_beats_the_mean_from_a_stored_csv_train_set(
 ):
     build_train_set(spark, sample_dir, str(tmp_path))
     source = {"train_set": f"{tmp_path}/train_set"}
-    result = training.demand_train_evaluate(spark, source).toPandas()
+    result = training.demand_train_evaluate(spark, source, settings=FEW_TREES).toPandas()
     held_out, key = features[features.is_holdout], ["dates", "sku", "num_purchases"]
     assert_same_rows(result[key].values.tolist(), held_out[key].values.tolist())
     assert result.prediction.equals(result.reloaded_prediction)
@@ -135,7 +147,9 @@ def test_feature_importance_covers_every_feature(spark, sample_dir, features, mo
 
 
 def test_early_stopping_reports_the_rounds_up_to_the_stall(spark, small_sample_dir, tmp_path):
-    rounds = training.demand_early_stopping(spark, small_sample_dir, str(tmp_path)).toPandas()
+    rounds = training.demand_early_stopping(
+        spark, small_sample_dir, str(tmp_path), settings=replace(FEW_TREES, rounds=8, patience=2)
+    ).toPandas()
     best = rounds.holdout_rmse.idxmin() + 1
     assert list(rounds.round_no) == list(range(1, len(rounds) + 1))
     assert len(rounds) == min(rounds.max_rounds[0], best + rounds.patience[0])
@@ -146,7 +160,7 @@ def test_early_stopping_reports_the_rounds_up_to_the_stall(spark, small_sample_d
 
 
 def test_rolling_backtest_trains_on_earlier_months_only(spark, sample_dir, features):
-    folds = evaluation.demand_rolling_backtest(spark, sample_dir).collect()
+    folds = evaluation.demand_rolling_backtest(spark, sample_dir, settings=FEW_TREES).collect()
     assert [fold.month_start.month for fold in folds] == [9, 10, 11]
     for fold in folds:
         train = features[features.dates < fold.month_start]
@@ -159,7 +173,9 @@ def test_rolling_backtest_trains_on_earlier_months_only(spark, sample_dir, featu
 
 
 def test_parameter_search_saves_the_winner(spark, small_sample_dir, tmp_path):
-    grid = evaluation.demand_parameter_search(spark, small_sample_dir, str(tmp_path)).collect()
+    grid = evaluation.demand_parameter_search(
+        spark, small_sample_dir, str(tmp_path), settings=replace(FEW_TREES, rounds=3)
+    ).collect()
     assert [row[:2] for row in grid] == [(4, 5), (4, 100), (8, 5), (8, 100)]
     (best,) = [row for row in grid if row.is_best]
     assert best.rmse == min(row.rmse for row in grid) < best.baseline_rmse
@@ -170,7 +186,9 @@ def test_parameter_search_saves_the_winner(spark, small_sample_dir, tmp_path):
 
 
 def test_category_models_beat_the_category_means(spark, sample_dir, features, tmp_path):
-    result = training.demand_models_per_category(spark, sample_dir, str(tmp_path)).toPandas()
+    result = training.demand_models_per_category(
+        spark, sample_dir, str(tmp_path), settings=replace(FEW_TREES, rounds=3, max_depth=4)
+    ).toPandas()
     rows = features.merge(defined(sample_dir, "products").to_pandas(), "left", "sku")
     means = rows[~rows.is_holdout].groupby(rows.category.fillna("")).num_purchases.mean()
     assert len(result) == features.is_holdout.sum()
@@ -190,7 +208,7 @@ def test_a_category_learns_from_its_own_rows_only(spark, messy_shop_dir):
 
 
 def test_training_works_on_odd_rows_and_fails_on_none(spark, messy_shop_dir, empty_shop_dir):
-    trees = training.train_demand_model(spark, messy_shop_dir).collect()
-    assert 1 <= len(trees) <= QUICK_SETTINGS.rounds
+    trees = training.train_demand_model(spark, messy_shop_dir, settings=FEW_TREES).collect()
+    assert 1 <= len(trees) <= FEW_TREES.rounds
     with pytest.raises(ValueError, match="no rows"):
         training.train_demand_model(spark, empty_shop_dir)

@@ -17,6 +17,7 @@ from pricewright.plans.upkeep.till_files import ingest_purchase_files, merge_pur
 from pricewright.sources.inputs import Inputs
 from pricewright.sources.store import Store, replacing
 from pricewright.sources.till_files import parse_till_files
+from pricewright.streaming.runner import not_yet_in
 from tests import shop
 from tests.helpers import Stop, assert_same_rows, defined, rows_of, stop_at_commit
 
@@ -96,6 +97,15 @@ def test_refreshed_train_set_equals_a_full_build(spark, small_sample_dir, tmp_pa
     assert_same_rows(stored_train_set(store).listed(), defined(small_sample_dir, "demand_features"))
 
 
+def test_a_load_split_over_refreshes_equals_a_full_build(spark, shop_dir, tmp_path):
+    store, dimensions = Store(spark, str(tmp_path)), Dimensions.of(Inputs(spark, shop_dir))
+    for seen in (2, 5, 5):
+        load = shop.arrow_table("purchases", shop.TIDY["purchases"][:1] * seen)
+        refresh_features(store, spark.createDataFrame(load), dimensions)
+    assert rows_of(store.read("train_set").select("num_purchases", "price")) == [(5, 100.0)]
+    assert store.number == 2
+
+
 def test_refresh_survives_a_stop_and_repeating_it_writes_nothing(spark, messy_shop_dir, tmp_path):
     with stop_at_commit(2), pytest.raises(Stop):
         refresh_train_set(spark, messy_shop_dir, str(tmp_path))
@@ -124,6 +134,30 @@ def test_merge_rewrites_only_the_touched_partitions(spark, tmp_path):
     assert sorted(path.name for path in second.glob("*=*")) == ["store_part=0", "store_part=2"]
 
 
+def test_appended_changes_are_folded_into_few_pieces(spark, tmp_path):
+    def fold(rows):
+        return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+    for number in range(1, 15):
+        with Store(spark, str(tmp_path)).increment() as increment:
+            change = spark.range(1).selectExpr(f"{number % 2} AS id", f"{number}L AS amount")
+            increment.append_changes("sums", change, fold, fold_every=3)
+    store = Store(spark, str(tmp_path))
+    assert_same_rows(fold(store.read("sums")), [(0, 56), (1, 49)])
+    assert store.number - len(store.superseded_folders()) == 4, "14 is 9 + 3 + 1 + 1"
+
+
+def test_repeats_are_found_after_the_note_of_their_day_is_gone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricewright.streaming.runner._DAYS_REMEMBERED", 2)
+    store = Store(spark, str(tmp_path))
+    for day in (2, 3, 4, 2, 1, 1, 4):
+        with store.increment() as increment:
+            fresh = not_yet_in(increment, "seen", spark.range(day, day + 1), ["id"], F.col("id"))
+            increment.append("seen", fresh)
+    assert_same_rows(store.read("seen"), [[1], [2], [3], [4]])
+    assert len(store.notes["seen_first_met"]) == 2
+
+
 def test_a_stopped_increment_leaves_the_previous_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     upsert(store, [(1, "a")])

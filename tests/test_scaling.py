@@ -8,16 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import days_of_week_key
+from pricewright.models.scoring import DemandScorer
+from pricewright.operators.daily import daily_demand
+from pricewright.operators.features import Dimensions
 from pricewright.operators.joins import as_of_join
+from pricewright.operators.order_statistics import values_at_ranks
 from pricewright.operators.ordering import with_descending_rank
 from pricewright.operators.pricing import PriceModel
+from pricewright.operators.scope import scope_of
 from pricewright.plans.feed import runs
-from pricewright.plans.market import position, rivals
+from pricewright.plans.market import position, reactions, rivals
 from pricewright.plans.preparation import steps
-from pricewright.plans.pricing import reports, requests
+from pricewright.plans.pricing import cold_start, reports, requests
 from pricewright.plans.quality import audits, profiles
 from pricewright.plans.sales import demand, performance, prices
 from pricewright.session import spark_settings
+from pricewright.sources.inputs import Inputs
+from pricewright.sources.outputs import materialize
 from tests.helpers import assert_same_rows
 
 # At scale no table is small enough to broadcast.
@@ -44,6 +51,8 @@ def plan_of(capsys):
         rivals.competitor_quotes_carried_forward,
         position.approx_price_ratio_quantiles,
         audits.train_set_coverage,
+        cold_start.cold_start_prices,
+        reactions.rival_price_reactions,
         runs.run_leaderboard,
         runs.conversion_by_price_gap,
         demand.dense_demand_features,
@@ -91,6 +100,29 @@ def test_the_weekly_dimensions_share_one_shuffle_of_the_train_rows(spark, shop_d
     assert len(re.findall(r"Exchange hashpartitioning\(sku#\w+, year_num", plan)) == 2
 
 
+def test_a_batch_reads_its_own_weeks_and_sorts_only_its_own_skus(spark, shop_dir, tmp_path, plan_of):
+    inputs = Inputs(spark, shop_dir)
+    model = PriceModel.of(inputs).saved_once(spark, str(tmp_path), by_week=True)
+    daily = materialize(daily_demand(inputs["purchases"]))
+    batch = spark.range(1, 2).selectExpr("DATE '2019-11-06' AS dates", "id AS sku")
+    with scope_of(batch) as scope, spark_settings(spark, {"spark.sql.maxMetadataStringLength": 999}):
+        pricing = plan_of(model.within(scope).price(batch))
+        scorer = DemandScorer(None, daily, Dimensions.of(inputs), 2).within(scope)
+        scoring = plan_of(scorer.with_context(batch))
+    assert re.search(r"PartitionFilters: \[[^\]]*week_num#\d+ = 45", pricing)
+    assert re.search("Window .*Exchange hashpartitioning.*LeftSemi", scoring, re.DOTALL)
+
+
+def test_values_at_ranks_against_sorting(spark):
+    rng = random.Random(9)
+    rows = [(n % 2, rng.choice([0.0, 1.0, rng.gauss(0, 1e3), 1 + n / 1e9]), 2) for n in range(600)]
+    counts = spark.createDataFrame(rows, "key int, value double, count long")
+    found = values_at_ranks(counts, ["key"], F.expr("array(1, 77, 77, total DIV 2, 480, total)"))
+    ordered = [sorted([value for own, value, _ in rows if own == key] * 2) for key in (0, 1)]
+    expected = [[values[rank - 1] for rank in (1, 77, 77, 300, 480, 600)] for values in ordered]
+    assert_same_rows(found, [(key, 600, values) for key, values in enumerate(expected)])
+
+
 def test_best_sellers_are_cut_before_the_shuffle(spark, shop_dir, plan_of):
     assert re.search(
         r"WindowGroupLimit .* Partial", plan_of(performance.top_skus_per_category(spark, shop_dir))

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,6 +16,10 @@ from tests import shop
 from tests.helpers import Feed, assert_same_rows, defined, rows_of, stop_at_commit
 
 FILE_BY_FILE = Pace(files_per_trigger=1)
+FINAL_ROWS = {
+    stream_request_feedback_match: ("request_outcomes", "outcomes"),
+    stream_repricing_live_quotes: ("live_repricing", "prices"),
+}
 
 
 @pytest.mark.parametrize(
@@ -55,6 +60,7 @@ def test_two_streams_at_different_paces(
     spark, small_sample_dir, tmp_path, job, other, definition, requests_lead
 ):
     feed, output = Feed(small_sample_dir, tmp_path, "request_batches", other), f"{tmp_path}/out"
+    store, table = FINAL_ROWS[job]
     ahead, behind = ("request_batches", other) if requests_lead else (other, "request_batches")
     early, late = feed.cut_at(behind, shop.at("2019-12-08 12:00"))
     feed.deliver(ahead, *feed.cut_at(ahead, shop.at("2019-12-20 12:00")))
@@ -62,24 +68,52 @@ def test_two_streams_at_different_paces(
     with stop_at_commit(1, after_publishing=True), pytest.raises(StreamingQueryException):
         job(spark, feed.source, output, pace=FILE_BY_FILE)
     expected = defined(small_sample_dir, definition)
-    assert 0 < job(spark, feed.source, output, pace=FILE_BY_FILE).count() < expected.num_rows
+    job(spark, feed.source, output, pace=FILE_BY_FILE)
+    assert 0 < Store(spark, f"{output}/{store}").read(table).count() < expected.num_rows
 
     feed.deliver(behind, late)
+    assert_same_rows(job(spark, feed.source, output), expected)
     for _ in range(2):
         assert_same_rows(job(spark, feed.source, output, inputs_complete=True), expected)
 
 
-def test_unanswered_requests_are_settled_once_both_logs_pass_their_deadline(spark, tmp_path):
-    def reply(batch: int, time: str) -> tuple:
-        return ("run", batch, shop.at(time), shop.as_records(shop.ask("2019-12-01", 1, 2)))
+def reply(batch: int, time: str) -> tuple:
+    return ("run", batch, shop.at(time), shop.as_records(shop.ask("2019-12-01", 1, 2)))
 
+
+def test_unanswered_requests_all_appear_and_are_stored_after_their_deadline(spark, tmp_path):
     logs = {
         "request_batches": [reply(0, "2019-12-01"), reply(1, "2019-12-05")],
         "feedback_batches": [reply(9, "2019-12-05")],
     }
     source = shop.write(tmp_path / "logs", logs)
-    outcomes = stream_request_feedback_match(spark, source, f"{tmp_path}/out")
-    assert rows_of(outcomes) == [("run", 0, 1, 2, 1, 0, 0, 0.0)]
+    unanswered = [("run", batch, 1, 2, 1, 0, 0, 0.0) for batch in (0, 1)]
+    for output in (None, f"{tmp_path}/out"):
+        assert_same_rows(stream_request_feedback_match(spark, source, output), unanswered)
+    assert rows_of(Store(spark, f"{output}/request_outcomes").read("outcomes")) == unanswered[:1]
+
+
+def test_a_reply_far_out_of_order_counts_and_is_listed(spark, shop_dir, tmp_path):
+    feed, output = Feed(shop_dir, tmp_path, "request_batches"), f"{tmp_path}/out"
+    for arriving in (reply(1, "2019-12-05"), reply(0, "2019-12-01")):
+        feed.deliver("request_batches", shop.arrow_table("request_batches", [arriving]))
+        outcomes = stream_request_feedback_match(spark, feed.source, output)
+    late = Store(spark, f"{output}/request_outcomes").read("late_replies")
+    assert outcomes.count() == 2 and rows_of(late.select("batch_idx")) == [(0,)]
+
+
+@pytest.mark.parametrize("job", [stream_last_price, stream_demand_lags, stream_daily_demand])
+def test_changing_100_of_100_000_skus_writes_a_small_part(spark, shop_dir, tmp_path, job):
+    def sales(count: int, days: int) -> list[tuple]:
+        loaded = shop.at("2019-12-01")
+        return [(shop.day(f"2019-12-{n % days + 1:02}"), n, 1, 5.0, loaded) for n in range(count)]
+
+    feed = Feed(shop_dir, tmp_path, "purchases")
+    for rows in (sales(100_000, 25), sales(100, 1)):
+        feed.deliver("purchases", shop.arrow_table("purchases", rows))
+    assert job(spark, feed.source, f"{tmp_path}/out", pace=FILE_BY_FILE).count() >= 100_000
+    written = (tmp_path / "out").glob("*/*/increment=2/**/*.parquet")
+    assert 100 <= sum(pq.read_metadata(path).num_rows for path in written) < 5_000
 
 
 def test_repricing_writes_each_submission_once_and_quarantines_the_rest(
