@@ -73,7 +73,9 @@ class Dimensions:
 
     def within(self, scope: Scope) -> "Dimensions":
         """Leave out, already at the scan, the rows that nothing in the scope can match."""
-        tables = {name: scope.narrow(self.tables[name], key) for name, key in DIMENSION_KEYS.items()}
+        tables = {
+            name: scope.narrow(self.tables[name], key) for name, key in DIMENSION_KEYS.items()
+        }
         return Dimensions(tables, self.vocabulary)
 
     def one_row_per_key(self) -> "Dimensions":

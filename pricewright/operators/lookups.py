@@ -54,7 +54,8 @@ def monthly_targets(sales_plan: DataFrame) -> DataFrame:
 
 def promoted_weeks(promo_weeks: DataFrame) -> DataFrame:
     """The SKU-weeks with a positive discount, marked `is_promoted`."""
-    return per_key(promo_weeks.where("discount > 0"), WEEK_KEY).agg(F.lit(True).alias("is_promoted"))
+    discounted = promo_weeks.where("discount > 0")
+    return per_key(discounted, WEEK_KEY).agg(F.lit(True).alias("is_promoted"))
 
 
 def rival_quotes(competitor_prices: DataFrame) -> DataFrame:

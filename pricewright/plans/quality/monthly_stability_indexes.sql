@@ -1,5 +1,7 @@
 -- Population stability index of the label and each feature by month, against the training rows.
-WITH features AS (SELECT *, date_trunc('month', dates)::DATE AS month_start FROM {{demand_features}}),
+WITH features AS (
+    SELECT *, date_trunc('month', dates)::DATE AS month_start FROM {{demand_features}}
+),
 cells AS (
     SELECT column_name, month_start, value
     FROM (
@@ -24,7 +26,8 @@ deciles AS (
 ),
 filled AS (
     SELECT column_name, month_start, count(*) AS n,
-           if(value IS NULL, 10, coalesce(len([e FOR e IN edges IF value - e > 0.000001]), 0)) AS bin
+           if(value IS NULL, 10, coalesce(len([e FOR e IN edges IF value - e > 0.000001]), 0))
+               AS bin
     FROM cells LEFT JOIN deciles USING (column_name)
     GROUP BY ALL
 ),

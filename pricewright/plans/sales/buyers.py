@@ -40,8 +40,9 @@ def buyer_segments(
             (F.count("is_promoted") / F.count("*")).alias("promo_share"),
         )
     )
-    recency = F.datediff(F.lit(buyers.agg(F.max("last_day")).first()[0]), "last_day")
-    buyers = buyers.select("user_id", "units", "spend", recency.alias("recency_days"), "promo_share")
+    latest = F.lit(buyers.agg(F.max("last_day")).first()[0])
+    recency = F.datediff(latest, "last_day").alias("recency_days")
+    buyers = buyers.select("user_id", "units", "spend", recency, "promo_share")
     measures = [F.col("recency_days"), F.col("promo_share"), F.log("units"), F.log("spend")]
     cluster = settled_clusters(buyers, standardised(buyers, measures), segments, unsettled_share)
 

@@ -69,7 +69,8 @@ def save_partitioned(
     rows: DataFrame, path: str, by: Sequence[str], notes: dict[str, Any] | None = None
 ) -> DataFrame:
     """Save Parquet in a folder per value of some columns, so that filters on them skip files."""
-    return save_table(rows.hint("rebalance", *by) if by else rows, path, partition_by=by, notes=notes)
+    grouped = rows.hint("rebalance", *by) if by else rows
+    return save_table(grouped, path, partition_by=by, notes=notes)
 
 
 def load_or_save(

@@ -114,7 +114,7 @@ def own_names(columns: list[str]) -> dict[str, str]:
 
 def source_names(columns: list[str]) -> list[str]:
     """The columns as the sources spell them, unless that spelling is taken."""
-    spellings = {name: spelled for spelled, name in SOURCE_SPELLINGS.items() if spelled not in columns}
+    spellings = {own: other for other, own in SOURCE_SPELLINGS.items() if other not in columns}
     return [spellings.get(name, name) for name in columns]
 
 

@@ -85,7 +85,9 @@ def stream_request_feedback_match(
         inputs.stream(table, pace.files_per_trigger).select(*BATCH_KEY, reply.alias(side))
         for side, table in _LOGS.items()
     )
-    matcher = _Matcher(answer_within_hours * _MICROS_PER_HOUR, out_of_order_hours * _MICROS_PER_HOUR)
+    matcher = _Matcher(
+        answer_within_hours * _MICROS_PER_HOUR, out_of_order_hours * _MICROS_PER_HOUR
+    )
     run_into(store, both_logs, matcher.take_in, pace)
     pending = store.read("pending")
     if not inputs_complete:

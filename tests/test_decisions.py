@@ -116,7 +116,8 @@ def test_a_model_saved_between_two_starts_changes_no_prediction(
     feed, models = Feed(shop_dir, tmp_path, "request_batches"), f"{tmp_path}/models"
     first = DemandModel.load(spark, model_dir)
     body = shop.as_records(shop.ask("2019-11-06", 1, 21))
-    for run, model in (("a", first), ("b", replace(first, trees=first_trees(spark, first.trees, 1)))):
+    second = replace(first, trees=first_trees(spark, first.trees, 1))
+    for run, model in (("a", first), ("b", second)):
         model.save(spark, models)
         reply = (run, 0, shop.at("2019-12-01"), body)
         feed.deliver("request_batches", shop.arrow_table("request_batches", [reply]))

@@ -100,12 +100,13 @@ def test_the_weekly_dimensions_share_one_shuffle_of_the_train_rows(spark, shop_d
     assert len(re.findall(r"Exchange hashpartitioning\(sku#\w+, year_num", plan)) == 2
 
 
-def test_a_batch_reads_its_own_weeks_and_sorts_only_its_own_skus(spark, shop_dir, tmp_path, plan_of):
+def test_a_batch_reads_its_own_weeks_and_sorts_its_own_skus(spark, shop_dir, tmp_path, plan_of):
     inputs = Inputs(spark, shop_dir)
     model = PriceModel.of(inputs).saved_once(spark, str(tmp_path), by_week=True)
     daily = materialize(daily_demand(inputs["purchases"]))
     batch = spark.range(1, 2).selectExpr("DATE '2019-11-06' AS dates", "id AS sku")
-    with scope_of(batch) as scope, spark_settings(spark, {"spark.sql.maxMetadataStringLength": 999}):
+    whole_filters = {"spark.sql.maxMetadataStringLength": 999}
+    with scope_of(batch) as scope, spark_settings(spark, whole_filters):
         pricing = plan_of(model.within(scope).price(batch))
         scorer = DemandScorer(None, daily, Dimensions.of(inputs), 2).within(scope)
         scoring = plan_of(scorer.with_context(batch))
