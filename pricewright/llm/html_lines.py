@@ -45,6 +45,7 @@ _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
     " nav navbar navigation newsletter notice pager pagination popup related replies reply search"
     " share sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 # Names such as "has-sidebar" and "tag-cookies" describe the content instead.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -60,6 +61,7 @@ class Element:
     classes: str = ""
     is_furniture: bool = False
     is_header: bool = False
+    names_article: bool = False
     is_hidden: bool = False
     lines: int = 0
     characters: int = 0
@@ -123,6 +125,7 @@ def _describe(tag: str, attributes: str, parent: Element) -> Element:
         classes=values.get("class", ""),
         is_furniture=bool(marks) and tag in _BLOCKS and tag != "main",
         is_header=marks == {"header"},
+        names_article=bool(names & _ARTICLE_NAMES),
         is_hidden=is_hidden,
         holds_title=tag in ("h1", "main"),
     )

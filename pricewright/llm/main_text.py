@@ -84,7 +84,7 @@ def main_text(page: str, window_lines: int = 3, surge_characters: int = 80) -> s
         for is_declared, weight, stretch in candidates
         if is_declared == declared and 2 * weight >= heaviest
     )
-    return "\n".join(line.text for line in lines[_resumed(chosen, lines, places)] if line)
+    return "\n".join(line.text for line in lines[_around_main_box(chosen, lines, places)] if line)
 
 
 def _extract(
@@ -104,7 +104,8 @@ def _places(elements: list[Element]) -> dict[Element, _Place]:
         is_cell = element.tag in ("td", "th")
         is_box = element.tag in CONTAINERS and not (is_cell and element.lines <= 1)
         is_furniture = element.is_furniture and not _wraps_page(element, page)
-        heads_article = is_furniture and element.is_header and around.in_main
+        is_of_article = around.in_main or element.names_article or around.box.names_article
+        heads_article = is_furniture and element.is_header and is_of_article
         places[element] = _Place(
             *((element, around.box) if is_box else (around.box, around.outer_box)),
             element if element.tag == "article" else around.article,
@@ -140,25 +141,28 @@ def _lay_out(
         place = places[line.element]
         if not _is_prose(line, place):
             continue
-        if last:
-            before = places[last.element]
-            follows_title = last.element.tag == "h1" and before.box.lines == 1
-            enters_article = last.element.tag == "h1" and place.outer_box is before.box
-            is_step = follows_title or enters_article or _are_adjoining(before, place)
-            yield from [None] * (0 if before.box is place.box else 1 if is_step else window_lines)
+        if last and (before := places[last.element]).box is not place.box:
+            yield from [None] * (1 if _is_step(last, before, line, place) else window_lines)
         yield (last := line)
 
 
-def _are_adjoining(one: _Place, other: _Place) -> bool:
-    """Whether two boxes lie in one article, one in the other, or side by side as a series."""
-    if one.article or other.article:
-        return one.article is other.article
-    if one.outer_box is other.box or other.outer_box is one.box:
-        return one.outer_box is not None and other.outer_box is not None
-    first, second = one.box, other.box
-    are_alike = (first.tag, first.classes) == (second.tag, second.classes)
-    are_parts = first.classes or first.tag == "section" or first.lines == second.lines == 1
-    return one.outer_box is other.outer_box and are_alike and bool(are_parts)
+def _is_step(last: Line, before: _Place, line: Line, place: _Place) -> bool:
+    """Whether the text plausibly runs on from one box into another."""
+    left, entered = before.box, place.box
+    if before.article and before.article is place.article:
+        return True
+    if last.element.tag == "h1" and (left.lines == 1 or left.is_header or place.outer_box is left):
+        return True
+    if before.article or place.article or line.element.tag == "h1":
+        return False
+    if before.outer_box is None or place.outer_box is None:
+        return False
+    if before.outer_box is not place.outer_box:
+        return place.outer_box is left or (before.outer_box is entered and not left.holds_title)
+    if (left.tag, left.classes) == (entered.tag, entered.classes):
+        return bool(left.classes) or left.tag == "section" or left.lines == entered.lines == 1
+    is_under_title = place.outer_box.tag != "body" and place.outer_box.holds_title
+    return is_under_title and left.lines == 1 and entered.lines > 1
 
 
 def _weigh(stretch: list[Line], places: dict[Element, _Place]) -> tuple[bool, int]:
@@ -169,11 +173,24 @@ def _weigh(stretch: list[Line], places: dict[Element, _Place]) -> tuple[bool, in
     return has_title and in_main, characters * _MARKED_WEIGHT ** (has_title + in_main)
 
 
-def _resumed(stretch: slice, lines: list[Line | None], places: dict[Element, _Place]) -> slice:
-    """Widen a stretch over dives after which its main box goes on, as around a nested figure."""
+def _around_main_box(
+    stretch: slice, lines: list[Line | None], places: dict[Element, _Place]
+) -> slice:
+    """Fit a stretch to the box with most of its text.
+
+    It is widened over dives after which that box goes on, as around a nested figure, and ends
+    before a thread of boxes that is nested at the end of that box.
+    """
     characters = Counter()
     for line in filter(None, lines[stretch]):
         characters[places[line.element].box] += len(line.text)
     box = max(characters, key=characters.get)
-    own = [at for at, line in enumerate(lines) if line and places[line.element].box is box]
-    return slice(min(stretch.start, own[0]), max(stretch.stop, own[-1] + 1))
+    placed = {at: places[line.element] for at, line in enumerate(lines) if line}
+    own = [at for at, place in placed.items() if place.box is box]
+    holders = {place.outer_box for place in placed.values() if not place.article}
+    threads = (
+        at
+        for at, place in placed.items()
+        if own[-1] < at < stretch.stop and place.outer_box is box and place.box in holders
+    )
+    return slice(min(stretch.start, own[0]), next(threads, max(stretch.stop, own[-1] + 1)))

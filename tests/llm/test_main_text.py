@@ -19,6 +19,7 @@ BLOCKS = ["Title", FIRST, "Short.", LAST, "End"]
 BODY = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 STORY = f"<h1>Title</h1>{BODY}"
 LINKS = "".join(f'<li><a href="/{word}">{word} and more</a>' for word in prose(4, 30))
+THREAD = f"<div><h3>Readers say</h3>{f'<div class=k><b>Kim</b><p>{OTHER}</div>' * 9}</div>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{OTHER}</nav><main><article>{STORY}</article>"
@@ -26,7 +27,12 @@ LAYOUTS = {
     "named": f'<div class="cookieNotice">{OTHER}</div><div class="post has-sidebar">{STORY}</div>'
     f'<div class="comment-list"><p>{OTHER * 9}</div><div id="footer">{OTHER}</div>',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>{OTHER}</div><div>{STORY}</div>"
-    f"<div><h3>Readers say</h3>{f'<div class=k><b>Kim</b><p>{OTHER}</div>' * 4}</div><div>© Us</div>",
+    f"{THREAD}<div>© Us</div>",
+    "thread inside": f"<div><div>{OTHER}</div>{STORY}{THREAD}</div>",
+    "text around": f"<div><p>{OTHER}<div>{STORY}</div><p>© Us</div>",
+    "lead apart": f"<div><h1>Title</h1><div class=a>{FIRST}</div><div class=b><p>Short.<p>{LAST}"
+    f"<p>End</div>{THREAD}</div>",
+    "own header": f'<div><div class="post-header"><h1>Title</h1>By Kim</div><div>{BODY}</div></div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td><p>{OTHER}<p>More</table><p>© Us",
     "wrapped": f'<form><div class="sidebar-layout"><div>{STORY}</div><aside>{OTHER}</aside></div>',
     "interrupted": f"<article><header><h1>Title</h1><p>By Kim</p></header><p>{FIRST}</p>"
