@@ -181,7 +181,8 @@ class _PrefixIndex:
 def _count_shingles(
     block: Broadcast, rules: _Rules, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    known = {each.size: pd.Index(each.shingles).unique() for each in _windows_of(block.value, rules)}
+    by_size = _windows_of(block.value, rules)
+    known = {windows.size: pd.Index(windows.shingles).unique() for windows in by_size}
     totals = {size: np.zeros(len(shingles), np.int64) for size, shingles in known.items()}
     for batch in slices(batches):
         hashes = split_words(batch["text"], ASCII_NON_ALPHANUMERIC).hashes()

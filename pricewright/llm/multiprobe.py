@@ -68,15 +68,15 @@ class HashTables:
             homes, fractions = locate(queries[start : start + _QUERIES_AT_ONCE])
             probed = homes[..., None] + self._key_changes(fractions, multipliers, step_sets)
             for buckets in probed.reshape(len(homes), -1):
-                first = np.searchsorted(keys, buckets)
+                first, stop = (np.searchsorted(keys, buckets, side) for side in ("left", "right"))
                 is_found = np.zeros(len(vectors), bool)
-                is_found[rows[ranges(first, np.searchsorted(keys, buckets, "right") - first)]] = True
+                is_found[rows[ranges(first, stop - first)]] = True
                 yield np.flatnonzero(is_found)
 
     def _step_sets(self) -> np.ndarray:
         """The likeliest sets of steps as 0/1 columns, over a query's slot borders by nearness.
 
-        Borders `i` and `2 * projections - 1 - i` are the two ends of a slot, and exclude each other.
+        Borders `i` and `2 * projections - 1 - i` are the ends of one slot and exclude each other.
         """
         borders = 2 * self.projections
         sets = [

@@ -81,7 +81,9 @@ def merged_by_scanning(word: list[int]) -> list[int]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=40), min_size=1), st.integers(1, 40))
+@given(
+    st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=40), min_size=1), st.integers(1, 40)
+)
 def test_trees_merge_the_leftmost_pair_of_the_lowest_rank(words, copies):
     expected = [merged_by_scanning(word) for word in words] * copies
     lengths = np.array([len(word) for word in words] * copies)

@@ -85,7 +85,7 @@ def test_generated_documents_without_python(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    long = "Some filler under a line. " * 3_000 + "x" * 1_000_000 + " Released under the ISC license"
+    long = "Filler under a line. " * 3_000 + "x" * 1_000_000 + " Released under the ISC license"
     rows = [(1, None), (2, ""), (2, ""), (None, "A licence of our own."), (3, long)]
     result = scan_licences(with_clashing(documents(spark, rows), "licences", "sequence"))
     expected = [(1, [], [], []), (2, [], [], []), (2, [], [], [])]

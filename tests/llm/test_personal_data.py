@@ -85,7 +85,8 @@ def test_own_seeds_add_a_kind_and_copies_add_no_evidence(spark):
     badges = [f"EMP-{n:05}" for n in range(12)]
     texts = [f"staff badge {badge} was used" for badge in badges]
     texts += ["write to a@example.com"] * 50 + ["write to box-123456"]
-    seeds = small_table(spark, [("badge", each) for each in badges[:10]], "kind string, value string")
+    known = [("badge", badge) for badge in badges[:10]]
+    seeds = small_table(spark, known, "kind string, value string")
     findings = find_personal_data(documents(spark, enumerate(texts)), seeds)
     assert discovered(findings, texts) == {("badge", badge) for badge in badges}
 

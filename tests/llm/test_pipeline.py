@@ -25,14 +25,20 @@ TEXTS = {n: " ".join(prose(n, 60) + ["blorthead"] * 3 * (n in TOXIC)) for n in r
     206: None,
     207: "",
 }
-DROPPED = {"toxicity": TOXIC, "line_dedup": {202}, "near_dedup": {203, 204}, "decontamination": {205}}
+DROPPED = {
+    "toxicity": TOXIC,
+    "line_dedup": {202},
+    "near_dedup": {203, 204},
+    "decontamination": {205},
+}
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     rows = [*TEXTS.items(), (5, TEXTS[5]), (None, "without an id")]
-    docs = small_table(spark, [(n, text, None, "web", len(text or "")) for n, text in rows], DOCUMENTS)
+    rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in rows]
+    docs = small_table(spark, rows, DOCUMENTS)
     labels = [(n, None if n == 1 else int(n in TOXIC)) for n in range(150)]
     tables = {
         "documents": with_clashing(docs, "score", "kept", "given", "n_lines_removed", "a.b"),

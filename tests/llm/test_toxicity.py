@@ -34,14 +34,16 @@ def test_held_out_accuracy_on_generated_documents(spark, large_sample_dir):
 def test_held_out_labels_have_no_say(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    model, other = fit_toxicity(docs, labels), fit_toxicity(docs, labels.withColumn("toxic", flipped))
+    model = fit_toxicity(docs, labels)
+    other = fit_toxicity(docs, labels.withColumn("toxic", flipped))
     assert (model.weights.tolist(), model.bias) == (other.weights.tolist(), other.bias)
 
 
 def test_unconfirmed_toxic_texts_are_found_among_odd_rows(spark):
     rows = [(n, text_of(n, n % 5 == 0)) for n in range(1000)]
     rows += [rows[0], (None, text_of(1, True)), (1000, None), (1001, "")]
-    rows += [(1002, " ".join(prose(0, 200_000))), (1003, " ".join(prose(0, 200_000) + INSULTS * 4000))]
+    long = prose(0, 200_000)
+    rows += [(1002, " ".join(long)), (1003, " ".join(long + INSULTS * 4000))]
     docs = with_clashing(documents(spark, rows), "score", "draw", "is_positive")
     confirmed = docs.where("doc_id % 35 = 0")
     model = ToxicityModel.fit(docs, confirmed, 0.2, Training(max_unlabelled=800))
