@@ -17,20 +17,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pricewright.llm.batches import SLICE_BYTES, bounded_runs, offsets_of, ranges, slices
+from pricewright.llm.batches import SLICE_BYTES, bounded_runs, offsets_of, slices
 from pricewright.llm.components import connected_components
+from pricewright.llm.hamming_join import cells_across_blocks, own_part, shared_buckets
 from pricewright.llm.joins import broadcast_if_small
-from pricewright.llm.minhash import SYMBOL, MinHash
+from pricewright.llm.minhash import MinHash
 from pricewright.operators.joins import lookup_join
 from pricewright.sources.outputs import materialize
 
 # A longer document takes up several places in a block, which bounds the block's bytes as well.
 _SHINGLES_PER_PLACE = 500
-_PAIRS_AT_ONCE = 1 << 16
 
 
 def near_duplicate_components(
@@ -60,14 +60,17 @@ def near_duplicate_components(
         )
     )
 
-    members = materialize(_shared_buckets(classes, minhash))
+    members = materialize(shared_buckets(classes, minhash))
     blocks = materialize(_home_blocks(members, classes, block_size))
     suspect_ids = broadcast_if_small(blocks.select("doc_id"))
     suspects = materialize(texts.join(suspect_ids, "doc_id", "left_semi"))
 
     near_home = connected_components(_confirm(_home_cells(blocks), suspects, minhash))
-    tiles = _open_tiles(members, blocks, near_home, block_size)
-    across = _confirm(_cells_across_blocks(tiles, minhash), suspects, minhash)
+    placed = members.join(near_home.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("root", "doc_id").alias("component")
+    )
+    cells = cells_across_blocks(placed, blocks, suspects, minhash, block_size)
+    across = _confirm(cells, suspects, minhash)
     return _assign(sketches, classes, connected_components(near_home.unionByName(across)))
 
 
@@ -84,37 +87,13 @@ def _sketch(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
-def _shared_buckets(classes: DataFrame, minhash: MinHash) -> DataFrame:
-    """`key`, `doc_id` and smallest member `pivot` of the index buckets with several members."""
-    variants, width = minhash.key_positions(), SYMBOL.itemsize
-    agreeing = F.col("agreeing")
-    symbols = [
-        F.substring("signature", agreeing[place] * width + 1, width)
-        for place in range(len(variants[0]))
-    ]
-    listed = F.posexplode(F.lit([list(positions) for positions in variants]))
-    index = classes.select("doc_id", "signature", listed.alias("variant", "agreeing")).select(
-        F.xxhash64("variant", *symbols).alias("key"), "doc_id"
-    )
-    shared = (
-        index.groupBy("key")
-        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-    )
-    return lookup_join(index, shared.drop("size"), ["key"], "inner")
-
-
-def _part(parts: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), parts)
-
-
 def _home_blocks(members: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
     """Each document of a shared bucket with its sketch, its `home` and its bounded `block`."""
     homes = members.groupBy("doc_id").agg(F.mode("pivot", deterministic=True).alias("home"))
     homed = homes.join(classes.drop("fingerprint"), "doc_id")
     places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
     parts = homed.groupBy("home").agg(F.ceil(places / block_size).alias("parts"))
-    block = F.xxhash64("home", _part("parts"))
+    block = F.xxhash64("home", own_part("parts"))
     return lookup_join(homed, parts, ["home"]).withColumn("block", block).drop("parts")
 
 
@@ -124,83 +103,6 @@ def _home_cells(blocks: DataFrame) -> DataFrame:
     return blocks.select(F.col("block").alias("cell"), doc_id).distinct()
 
 
-def _open_tiles(members: DataFrame, blocks: DataFrame, roots: DataFrame, size: int) -> DataFrame:
-    """Cover every pair that shares a bucket, but not yet a component, with bounded tiles.
-
-    Such a pair has an outsider, a member that is not in the bucket's largest component. A tile
-    holds one part of the outsiders, which probe, and one part of all members, which are probed.
-    """
-    placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("root", "doc_id").alias("component")
-    )
-    grids = (
-        placed.groupBy("key", "component")
-        .count()
-        .groupBy("key")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / size).alias("rows"),
-            F.ceil(F.sum("count") / size).alias("columns"),
-        )
-        .where(F.col("rows") > 0)
-    )
-    is_outsider = F.col("component") != F.col("largest")
-    columns, last_tile = F.col("columns"), F.col("rows") * F.col("columns") - 1
-    row_start = _part("rows") * columns
-    own_column = F.sequence(_part("columns"), last_tile, columns)
-    own_row = F.sequence(row_start, row_start + columns - 1)
-    tiles = F.when(is_outsider, F.array_union(own_column, own_row)).otherwise(own_column)
-    probes = is_outsider & F.col("tile").between(row_start, row_start + columns - 1)
-    member = F.struct(
-        *("doc_id", "component", "block", "n_shingles", "signature"),
-        probes.alias("probes"),
-        (F.col("tile") % columns == _part("columns")).alias("is_probed"),
-    )
-    return (
-        lookup_join(placed, grids, ["key"], "inner")
-        .join(blocks, "doc_id")
-        .withColumn("tile", F.explode(tiles))
-        .groupBy("key", "tile")
-        .agg(F.collect_list(member).alias("members"))
-        .select("members")
-    )
-
-
-def _cells_across_blocks(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """One `cell` per pair of blocks, of the documents with a close signature on the other side."""
-    close = tiles.mapInArrow(
-        partial(_search_tiles, minhash), "low_block long, high_block long, doc_ids array<long>"
-    )
-    return (
-        close.groupBy(F.xxhash64("low_block", "high_block").alias("cell"))
-        .agg(F.array_distinct(F.flatten(F.collect_set("doc_ids"))).alias("doc_ids"))
-        .select("cell", F.explode("doc_ids").alias("doc_id"))
-    )
-
-
-def _search_tiles(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tile = pc.list_parent_indices(batch["members"]).to_numpy()
-        doc_id, component, block, size, signature, probes, is_probed = (
-            field.to_numpy(zero_copy_only=False) for field in batch["members"].flatten().flatten()
-        )
-        signature = np.frombuffer(b"".join(signature), SYMBOL).reshape(-1, minhash.symbols)
-        probing, probed = np.flatnonzero(probes), np.flatnonzero(is_probed)
-        first = np.searchsorted(tile[probed], tile[probing])
-        count = np.searchsorted(tile[probed], tile[probing], side="right") - first
-        for run in bounded_runs(count, _PAIRS_AT_ONCE):
-            one, other = np.repeat(probing[run], count[run]), probed[ranges(first[run], count[run])]
-            is_open = (component[one] != component[other]) & (block[one] != block[other])
-            is_open &= minhash.sizes_fit(size[one], size[other])
-            pairs = np.stack([one[is_open], other[is_open]])
-            pairs = pairs[:, minhash.are_close(*signature[pairs])]
-            low, high = np.tile(np.sort(block[pairs], axis=0), 2)
-            ends = pa.table({"low_block": low, "high_block": high, "id": doc_id[pairs].ravel()})
-            cells = ends.group_by(["low_block", "high_block"], use_threads=False)
-            cells = cells.aggregate([("id", "distinct")]).rename_columns({"id_distinct": "doc_ids"})
-            yield from cells.to_batches()
-
-
 def _confirm(cells: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Links from each document to the smallest one that it reaches within a cell."""
     return (

@@ -1,12 +1,13 @@
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pricewright.llm import joins
+from pricewright.llm import hamming_join, joins
 from pricewright.llm.components import connected_components
 from pricewright.llm.minhash import MinHash
 from pricewright.llm.near_duplicates import near_duplicate_components
@@ -50,6 +51,17 @@ def test_chains_and_loose_groups_across_small_blocks_without_broadcast(spark, mo
     assert_same_rows(result, brute_force(rows, 5))
 
 
+def test_documents_that_only_share_a_passage_are_not_tiled(spark, monkeypatch):
+    tiles = Mock(wraps=hamming_join._tiles)
+    monkeypatch.setattr(hamming_join, "_tiles", tiles)
+    passage = prose(0, 100)
+    texts = [passage + prose(seed, 40 if seed < 300 else seed % 20) for seed in range(1, 312)]
+    rows = [(index, " ".join(words)) for index, words in enumerate(texts)]
+    result = near_duplicate_components(documents(spark, rows), block_size=20)
+    assert_same_rows(result, brute_force(rows, 5))
+    assert tiles.call_args.args[1].where("rows > 1").isEmpty()
+
+
 def test_odd_rows(spark):
     words, long = prose(3, 104), prose(4, 200_000)
     rows = [
