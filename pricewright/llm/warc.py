@@ -90,6 +90,7 @@ def write_archives(
         .drop("last")
     )
     original = F.when(page_id != F.col("original"), F.col("original"))
+    folder = files.qualified(pages.sparkSession, folder)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     return materialize(
         rows.join(broadcast_if_small(originals), "digest", "left")
@@ -112,6 +113,7 @@ def normalise_archives(archives: DataFrame, folder: str, compression: int = 6) -
     Returns each one's `source`, new `path`, `n_records` and `error`. A damaged archive keeps the
     records before the damage, which `error` describes. Null and repeated paths are skipped.
     """
+    folder = files.qualified(archives.sparkSession, folder)
     paths = archives.select("path").dropna().distinct()
     return materialize(
         paths.repartitionByRange(max(paths.count(), 1), "path").mapInArrow(

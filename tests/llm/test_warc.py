@@ -24,6 +24,10 @@ def expected_records(rows: list[tuple]) -> list[tuple]:
     return result
 
 
+def content_of(uri: str) -> bytes:
+    return Path(uri.removeprefix("file:")).read_bytes()
+
+
 def foreign_record(kind: str, block: bytes) -> bytes:
     header = f"WARC/1.0\r\nwarc-type:\r\n {kind}\r\nContent-Length: {len(block)}\r\n\r\n"
     return header.encode() + block + b"\r\n\r\n"
@@ -59,7 +63,7 @@ def test_archives_are_single_streams_of_bounded_size(spark, tmp_path):
     assert sorted(count for _, count in written) == [2, 4, 4]
     for path, count in written:
         inflater = zlib.decompressobj(31)
-        assert inflater.decompress(Path(path).read_bytes()).count(b"WARC/1.1\r\n") == count
+        assert inflater.decompress(content_of(path)).count(b"WARC/1.1\r\n") == count
         assert inflater.eof and not inflater.unused_data
 
 
@@ -70,7 +74,7 @@ def test_every_record_becomes_a_member_that_the_index_locates(spark, tmp_path):
     for _ in range(2):
         (report,) = warc.normalise_archives(archives, folder).collect()
     index = warc.read_index(spark, folder)
-    data = Path(report.path).read_bytes()
+    data = content_of(report.path)
     members = [data[row.offset : row.offset + row.length] for row in index.sort("offset").collect()]
     assert [gzip.decompress(member) for member in members] == records
     assert b"".join(members) == data
