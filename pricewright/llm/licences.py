@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import let
 from pricewright.llm.licence_rules import CUES, RULES, SENTENCES
 
 # A sentence about licensing that is not a known one, and any other sentence.
@@ -94,10 +95,8 @@ def _identify(sentence: Column, known: Mapping[str, str], cues: Sequence[str]) -
         return F.regexp_replace(F.array_join(found["id"], ""), "^$", unknown)
 
     normalised = reduce(lambda text, step: F.regexp_replace(text, *step), _NORMALISATION, sentence)
-    # Passing it as an array's only element normalises the sentence once for all patterns.
-    identifiers = F.transform(F.array(normalised), in_order)[0]
     return (
-        F.when(_has_cue(sentence, cues), identifiers)
+        F.when(_has_cue(sentence, cues), let(normalised, in_order))
         .when(sentence.rlike(r"\p{L}{2}"), f"<{_OTHER}>")
         .otherwise("")
     )

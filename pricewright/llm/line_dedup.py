@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import quoted
 from pricewright.operators.joins import lookup_join
 
 _LINE_PADDING = " \t\v\f\r"
@@ -32,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
         F.hash(text).alias("version"),
         text.alias("text"),
-        F.struct("doc_id", *(docs[f"`{name.replace('`', '``')}`"] for name in others)).alias("row"),
+        F.struct("doc_id", *map(quoted, others)).alias("row"),
     )
     key = ["unnamed", "id", "version"]
     covered = _covered_lines(_windows(rows, key, window_lines), key)
