@@ -36,6 +36,9 @@ def slices(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for run in bounded_runs(sizes, limit):
             yield batch[run]
+    # Spark keeps its Python workers between tasks, and they would keep their peak memory.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from pricewright.llm.minhash import SYMBOL, MinHash
 from pricewright.operators.joins import lookup_join
 from pricewright.sources.outputs import materialize
 
+_ENTRIES_PER_TASK = 1_000_000
 _PAIRS_AT_ONCE = 1 << 16
 
 
@@ -30,8 +31,12 @@ def shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
         for place in range(len(variants[0]))
     ]
     listed = F.posexplode(F.lit([list(positions) for positions in variants]))
-    index = sketches.select("doc_id", "signature", listed.alias("variant", "agreeing")).select(
-        F.xxhash64("variant", *symbols).alias("key"), "doc_id"
+    # Spark would size the tasks by the signatures, each of which becomes many entries.
+    index = (
+        sketches.select("doc_id", "signature")
+        .repartition(sketches.count() * len(variants) // _ENTRIES_PER_TASK + 1)
+        .select("*", listed.alias("variant", "agreeing"))
+        .select(F.xxhash64("variant", *symbols).alias("key"), "doc_id")
     )
     shared = (
         index.groupBy("key")
