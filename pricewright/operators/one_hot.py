@@ -40,9 +40,11 @@ class Vocabulary:
     values: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str], max_indicators: int | None = None
+    ) -> "Vocabulary":
         """Collect the distinct non-empty values. Fails if there are too many to be columns."""
-        limit = job_limit(rows.sparkSession, MAX_INDICATORS)
+        limit = max_indicators or job_limit(rows.sparkSession, MAX_INDICATORS)
         as_text = rows.select(*(F.col(quoted(name)).cast("string") for name in columns))
         entries = as_text.unpivot([], None, "column", "value").where("value <> ''").distinct()
         found = entries.take(limit + 1)
