@@ -85,12 +85,13 @@ class ToxicityModel:
         No other column has a say, so equal texts and repeated rows tie exactly. Null and empty
         texts get the lowest score.
         """
+        # Tasks get plain values. The class would bring along code that executors need not have.
+        features, weights, bias = self.features, self.weights, self.bias
 
         def scores(texts: pa.Array) -> pa.Array:
-            features, batch = pd.Index(self.features), pa.record_batch({"text": texts})
-            parts = [_densities(part["text"], features) for part in slices([batch])]
-            margins = np.concatenate([[], *(part.times(self.weights) for part in parts)])
-            return pa.array(sigmoid(margins + self.bias))
+            index, batch = pd.Index(features), pa.record_batch({"text": texts})
+            margins = [_densities(part["text"], index).times(weights) for part in slices([batch])]
+            return pa.array(sigmoid(np.concatenate([[], *margins]) + bias))
 
         return F.arrow_udf(scores, "double")(text.cast("string"))
 
