@@ -8,7 +8,8 @@ from pyspark.serializers import CloudPickleSerializer
 class _WithoutLibrary(pickle.Unpickler):
     def find_class(self, module: str, name: str):
         assert not module.startswith("pricewright"), f"a task would have to import {module}"
-        return super().find_class(module, name)
+        # Only a worker can resolve a broadcast, so here it stays its number.
+        return int if module.endswith(".broadcast") else super().find_class(module, name)
 
 
 @pytest.fixture(autouse=True)
