@@ -38,14 +38,20 @@ def fit_non_negative(
     estimated as that on the unlabelled rows, less `prior` times that on the positives. An estimate
     below zero can only come from memorising the positives, so such a step raises it instead.
     Features are evidence for the positive class, and their weights are kept from turning negative.
+    Each weight has a part that all share, so a feature that few positives have still counts.
     """
-    parameters = np.zeros(positive.shape[1] + 1)
+    # The features' own weights, then the shared one, then the bias.
+    parameters = np.zeros(positive.shape[1] + 2)
     momentum, spread = np.zeros_like(parameters), np.zeros_like(parameters)
 
+    def weights() -> np.ndarray:
+        return parameters[:-2] + parameters[-2]
+
     def mean_score(rows: SparseRows) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows.times(parameters) + parameters[-1])
+        scores = sigmoid(rows.times(weights()) + parameters[-1])
         slopes = scores * (1 - scores) / len(scores)
-        return scores.mean(), np.append(rows.transposed().times(slopes), slopes.sum())
+        by_feature = rows.transposed().times(slopes)
+        return scores.mean(), np.append(by_feature, [by_feature.sum(), slopes.sum()])
 
     for step in range(1, steps + 1):
         on_positive, positive_slope = mean_score(positive)
@@ -62,4 +68,4 @@ def fit_non_negative(
         direction = momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
         parameters -= rate * direction
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])
+    return weights(), float(parameters[-1])

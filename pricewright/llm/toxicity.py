@@ -3,7 +3,7 @@
 Moderators confirm toxic documents, but nobody certifies the rest. The classifier therefore learns
 from confirmed examples and unlabelled text, by the non-negative positive-unlabelled risk. Its
 features are the words and word stems that are significantly more common in the confirmed examples,
-counted relative to the length of a text.
+in any letter case, counted relative to the length of a text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,7 +23,9 @@ from pricewright.sources.outputs import materialize
 
 _STEM_BYTES = (4, 6, 8)
 # Counts are taken per this many words, after adding as many to the text's length.
-_LENGTH_UNIT = 100
+_LENGTH_UNIT = 50
+# Repeats within a text are evidence for a feature, but one text must not choose a feature alone.
+_COUNTED_REPEATS = 3
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Training:
     max_unlabelled: int = 30_000
     max_features: int = 1_000
     min_lift: float = 3.0
-    min_evidence: float = 4.0
+    min_evidence: float = 6.0
 
 
 @dataclass(frozen=True)
@@ -93,13 +95,18 @@ class ToxicityModel:
             margins = [_densities(part["text"], index).times(weights) for part in slices([batch])]
             return pa.array(sigmoid(np.concatenate([[], *margins]) + bias))
 
-        return F.arrow_udf(scores, "double")(text.cast("string"))
+        return F.arrow_udf(scores, "double")(_readable(text))
+
+
+def _readable(text: Column) -> Column:
+    """Arrow refuses to lower-case broken UTF-8."""
+    return F.make_valid_utf8(text.cast("string"))
 
 
 def _sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
     """Repeatable samples of both sides. Only their bounded lists of ids are sent to the texts."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    texts = texts.withColumn("draw", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), _readable(F.col("text")).alias("text"))
+    texts = texts.dropna().withColumn("draw", F.xxhash64("text"))
     draws = materialize(texts.select("doc_id", "draw"))
 
     def drawn(side: DataFrame, size: int, is_positive: bool) -> DataFrame:
@@ -115,7 +122,7 @@ def _sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFr
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and hash of every word and stem in some texts, and each text's number of words."""
-    words = split_words(texts, ASCII_NON_ALPHANUMERIC)
+    words = split_words(pc.utf8_lower(texts), ASCII_NON_ALPHANUMERIC)
     rows, hashes = [words.rows()], [words.hashes()]
     for size in _STEM_BYTES:
         has_stem = words.lengths >= size
@@ -124,13 +131,14 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes).view(np.int64), words.counts()
 
 
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each side a feature occurs, summed per slice before any shuffle."""
+def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a feature occurs on each side, summed per slice before any shuffle."""
     for batch in slices(batches, limit=4 << 20):
         rows, hashes, _ = _occurrences(batch["text"])
         codes, features = pd.factorize(hashes)
         entries = np.sort(rows << 32 | codes)
-        entries = entries[np.diff(entries, prepend=-1) != 0]
+        earlier = np.concatenate([np.full(_COUNTED_REPEATS, -1), entries])[: len(entries)]
+        entries = entries[entries != earlier]
         is_positive = batch["is_positive"].to_numpy(zero_copy_only=False)[entries >> 32]
         positive, unlabelled = (
             np.bincount(entries[side] & 0xFFFFFFFF, minlength=len(features))
@@ -144,7 +152,7 @@ def _telling_features(sample: DataFrame, sizes: dict[bool, int], training: Train
     expected = (F.sum("unlabelled") + 1) * (sizes[True] / (sizes[False] + 1))
     evidence = seen * F.log(seen / expected) - seen + expected
     chosen = (
-        sample.mapInArrow(_count_documents, "feature long, positive long, unlabelled long")
+        sample.mapInArrow(_count_features, "feature long, positive long, unlabelled long")
         .groupBy("feature")
         .agg((seen / expected).alias("lift"), evidence.alias("evidence"))
         .where((F.col("lift") >= training.min_lift) & (F.col("evidence") >= training.min_evidence))

@@ -51,6 +51,16 @@ def test_unconfirmed_toxic_texts_are_found_among_odd_rows(spark):
     assert verdicts == [n % 5 == 0 for n in range(1000)] + [True, True, False, False, False, True]
 
 
+def test_few_examples_teach_a_repeated_insult_in_any_case(spark):
+    rows = [(n, " ".join(prose(n, 40) + ["örkél"] * 3 * (n % 20 == 0))) for n in range(200)]
+    docs = documents(spark, rows)
+    model = ToxicityModel.fit(docs, docs.where("doc_id IN (0, 20)"), 0.05)
+    shouted = documents(spark, [(n, text.upper()) for n, text in rows[40:42]])
+    # A stray byte, added for the test, makes both texts invalid UTF-8.
+    broken = shouted.selectExpr("concat(text, ' ', string(X'FF')) AS text")
+    assert [score >= 0.5 for score in scores(model, broken)] == [True, False]
+
+
 def test_nothing_to_learn_from_rejects_nothing(spark):
     none, some = documents(spark, []), documents(spark, [(1, "a"), (2, None)])
     assert scores(ToxicityModel.fit(none, none, 0.1), none) == []
