@@ -6,41 +6,30 @@ them. So only that many are indexed: the prefix, those that are rarest in the co
 fixes where the window would lie. It is dropped if the window would stick out of the document, and
 otherwise verified on all shingles.
 
-The benchmark is sent to the documents in blocks of bounded size, so no text is shuffled.
+A benchmark within a size bound is sent to the documents, and nothing of theirs is shuffled. A
+larger one stays distributed and is joined to them. The documents are read twice either way.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.batches import (
     ASCII_NON_ALPHANUMERIC,
-    Words,
-    bounded_runs,
     list_column,
     ngram_hashes,
-    offsets_of,
     ranges,
     slices,
     split_words,
 )
-from pricewright.operators.joins import union_all
-
-_CANDIDATES_AT_ONCE = 1 << 17
-
-
-class _Rules(NamedTuple):
-    window_words: int
-    shingle_words: int
-    min_containment_percent: int
+from pricewright.llm.benchmark_windows import PrefixIndex, Rules, windows_of
+from pricewright.llm.prefix_join import join_on_prefixes
 
 
 def find_contamination(
@@ -49,7 +38,7 @@ def find_contamination(
     window_words: int = 10,
     shingle_words: int = 3,
     min_containment_percent: int = 100,
-    block_bytes: int = 4 << 20,
+    broadcast_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Find the windows of benchmark items (`item_id`, `text`) in documents (`doc_id`, `text`).
 
@@ -62,126 +51,41 @@ def find_contamination(
     strings). Null and empty texts have no words; long ones are read whole. An item without an id
     hits words but is not listed. Other columns are ignored. An empty benchmark hits nothing.
 
-    The documents are read twice for every `block_bytes` of benchmark.
+    A benchmark of up to `broadcast_bytes` is broadcast, which never changes the result.
     """
     if min(window_words, shingle_words) < 1 or not 0 < min_containment_percent <= 100:
         raise ValueError("sizes must be positive and the containment within 1 to 100 percent")
-    rules = _Rules(window_words, shingle_words, min_containment_percent)
+    rules = Rules(window_words, shingle_words, min_containment_percent)
     text = F.col("text").cast("string")
-    texts = docs.select(F.col("doc_id").cast("long"), text, F.xxhash64(text).alias("version"))
+    texts = docs.select(F.col("doc_id").cast("long"), text)
     items = benchmark.select(F.col("item_id").cast("string"), text).distinct()
-
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    blocks = max(1, math.ceil((size or 0) / block_bytes))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = union_all(
-        _search(texts, items.where(block == number).toArrow(), rules) for number in range(blocks)
-    )
+    if (size or 0) > broadcast_bytes:
+        return join_on_prefixes(texts, items, rules)
+    found = _search(texts, items.toArrow(), rules)
+    return found.withColumn("item_ids", F.sort_array(F.array_distinct("item_ids")))
 
-    def merged(name: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
-    copies = (F.count("*") / blocks).cast("int").alias("copies")
-    return (
-        found.groupBy("doc_id", "version", "n_words")
-        .agg(merged("hit_words"), merged("item_ids"), copies)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("doc_id", "n_words", "hit_words", "item_ids")
-    )
-
-
-def _search(texts: DataFrame, items: pa.Table, rules: _Rules) -> DataFrame:
-    """Count one block's shingles over all documents, then probe with each window's rarest."""
+def _search(texts: DataFrame, items: pa.Table, rules: Rules) -> DataFrame:
+    """Count the items' shingles over all documents, then probe with each window's rarest."""
     context = texts.sparkSession.sparkContext
-    block = context.broadcast(items)
+    benchmark = context.broadcast(items)
     frequencies = (
         texts.select("text")
-        .mapInArrow(partial(_count_shingles, block, rules), "shingle long, count long")
+        .mapInArrow(partial(_count_shingles, benchmark, rules), "shingle long, count long")
         .groupBy("shingle")
         .agg(F.sum("count").alias("count"))
     )
     return texts.mapInArrow(
-        partial(_probe, block, context.broadcast(frequencies.toArrow()), rules),
-        "doc_id long, version long, n_words long, hit_words array<int>, item_ids array<string>",
+        partial(_probe, benchmark, context.broadcast(frequencies.toArrow()), rules),
+        "doc_id long, n_words long, hit_words array<int>, item_ids array<string>",
     )
 
 
-class _Windows:
-    """The distinct windows of a block whose shingles have `size` words, and their items."""
-
-    def __init__(self, words: Words, items: np.ndarray, size: int, rules: _Rules):
-        hashes, word_counts = words.hashes(), words.counts()[items]
-        per_item = np.maximum(word_counts - rules.window_words + 1, 1)
-        starts = ranges(words.offsets[items], per_item)
-        lengths = np.repeat(np.minimum(word_counts, rules.window_words), per_item)
-        whole = np.zeros(len(starts), np.uint64)
-        for length in np.unique(lengths):
-            whole[lengths == length] = ngram_hashes(hashes, length)[starts[lengths == length]]
-        _, first, self.item_counts = np.unique(whole, return_index=True, return_counts=True)
-
-        self.size = size
-        self.items = np.repeat(items, per_item)[np.argsort(whole, kind="stable")]
-        self.item_starts = offsets_of(self.item_counts)
-        self.starts, self.lengths = starts[first], lengths[first]
-        self.set_sizes = self.lengths - size + 1
-        self.min_overlaps = (self.set_sizes * rules.min_containment_percent + 99) // 100
-        self.shingles = ngram_hashes(hashes, size)
-
-
-def _windows_of(items: pa.Table, rules: _Rules) -> list[_Windows]:
-    """An item that is shorter than a shingle is its own shingle, so there are several sizes."""
-    words = split_words(items["text"], ASCII_NON_ALPHANUMERIC)
-    sizes = np.minimum(words.counts(), min(rules.shingle_words, rules.window_words))
-    return [
-        _Windows(words, np.flatnonzero(sizes == size), size, rules)
-        for size in np.unique(sizes[sizes > 0]).tolist()
-    ]
-
-
-class _PrefixIndex:
-    """From each prefix shingle to the windows that have it, and to its place in them."""
-
-    def __init__(self, windows: _Windows, frequencies: pd.Series):
-        rarity = frequencies.reindex(windows.shingles.view(np.int64), fill_value=0).to_numpy()
-        members = ranges(windows.starts, windows.set_sizes)
-        owners = np.repeat(np.arange(len(windows.starts), dtype=np.int32), windows.set_sizes)
-        prefixes = ranges(
-            offsets_of(windows.set_sizes)[:-1], windows.set_sizes - windows.min_overlaps + 1
-        )
-        chosen = np.lexsort((rarity[members], owners))[prefixes]
-        chosen = chosen[np.argsort(windows.shingles[members[chosen]])]
-        shingles, self._counts = np.unique(windows.shingles[members[chosen]], return_counts=True)
-
-        self.windows = windows
-        self._shingles, self._starts = pd.Index(shingles), offsets_of(self._counts)
-        self._owners = owners[chosen]
-        self._places = members[chosen] - windows.starts[self._owners]
-
-    def occurrences(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """Arrays of the text, first word and window of the occurrences in texts with `bounds`."""
-        windows = self.windows
-        shingles = ngram_hashes(hashes, windows.size)
-        entries = self._shingles.get_indexer(shingles)
-        matches = np.flatnonzero(entries >= 0)
-        for run in bounded_runs(self._counts[entries[matches]], _CANDIDATES_AT_ONCE):
-            entry = entries[matches[run]]
-            postings = ranges(self._starts[entry], self._counts[entry])
-            at, window = np.repeat(matches[run], self._counts[entry]), self._owners[postings]
-            row, start = np.searchsorted(bounds, at, side="right") - 1, at - self._places[postings]
-            fits = (start >= bounds[row]) & (start + windows.lengths[window] <= bounds[row + 1])
-            row, start, window = row[fits], start[fits], window[fits]
-
-            sizes = windows.set_sizes[window]
-            expected = windows.shingles[ranges(windows.starts[window], sizes)]
-            agreeing = offsets_of(shingles[ranges(start, sizes)] == expected)
-            contained = np.diff(agreeing[offsets_of(sizes)]) >= windows.min_overlaps[window]
-            yield row[contained], start[contained], window[contained]
-
-
 def _count_shingles(
-    block: Broadcast, rules: _Rules, batches: Iterable[pa.RecordBatch]
+    benchmark: Broadcast, rules: Rules, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    by_size = _windows_of(block.value, rules)
+    by_size = windows_of(benchmark.value, rules)
     known = {windows.size: pd.Index(windows.shingles).unique() for windows in by_size}
     totals = {size: np.zeros(len(shingles), np.int64) for size, shingles in known.items()}
     for batch in slices(batches):
@@ -195,11 +99,11 @@ def _count_shingles(
 
 
 def _probe(
-    block: Broadcast, counted: Broadcast, rules: _Rules, batches: Iterable[pa.RecordBatch]
+    benchmark: Broadcast, counted: Broadcast, rules: Rules, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     frequencies = counted.value.to_pandas().set_index("shingle")["count"]
-    indexes = [_PrefixIndex(each, frequencies) for each in _windows_of(block.value, rules)]
-    item_ids = block.value["item_id"].combine_chunks().cast(pa.string())
+    indexes = [PrefixIndex(each, frequencies) for each in windows_of(benchmark.value, rules)]
+    item_ids = benchmark.value["item_id"].combine_chunks().cast(pa.string())
     item_count = max(len(item_ids), 1)
     named = item_ids.is_valid().to_numpy(zero_copy_only=False)
     for batch in slices(batches):
@@ -222,7 +126,6 @@ def _probe(
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "version": batch["version"],
                 "n_words": words.counts(),
                 "hit_words": list_column(places, hit_rows, len(batch)),
                 "item_ids": list_column(item_ids.take(leaked), leak_rows, len(batch)),

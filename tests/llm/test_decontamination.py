@@ -1,10 +1,12 @@
 import random
 import re
 from collections import defaultdict
+from functools import partial
 from hashlib import sha256
 
 import pytest
 
+from pricewright.llm import prefix_join
 from pricewright.llm.decontamination import find_contamination
 from pricewright.llm.queries import benchmark_overlap, read_table
 from pricewright.sources.literals import small_table
@@ -12,6 +14,12 @@ from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import documents, prose, with_clashing
 
 
+@pytest.fixture(params=[1 << 20, -1], ids=["broadcast", "shuffled"])
+def find(request):
+    """The operator with a bound that sends every benchmark here down one of its two paths."""
+    return partial(find_contamination, broadcast_bytes=request.param)
+
+
 def benchmark(spark, items):
     return small_table(spark, items, "item_id long, text string")
 
@@ -49,8 +57,14 @@ def test_generated_documents_match_brute_force(spark, sample_dir):
     assert_same_rows(benchmark_overlap(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 400])
-def test_odd_rows_in_one_block_and_in_several(spark, block_bytes):
+def test_an_overfull_filter_costs_the_shuffled_join_no_exactness(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(prefix_join, "_MAX_FILTER_CELLS", 64)
+    docs, items = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    expected = brute_force(rows_of(docs.select("doc_id", "text")), rows_of(items))
+    assert_same_rows(find_contamination(docs, items, broadcast_bytes=0), expected)
+
+
+def test_odd_rows(spark, find):
     rng, question = random.Random(0), " ".join(prose(1, 14))
     items = [(n, " ".join(rng.choices("ab", k=rng.randint(7, 13)))) for n in range(20, 50)]
     items += [(1, question), (1, question), (10, question), (2, "Solo!"), (3, "é two"), (4, None)]
@@ -60,20 +74,19 @@ def test_odd_rows_in_one_block_and_in_several(spark, block_bytes):
     texts += [" ".join([*prose(2, 250_000), question.upper()]), " ".join(question.split()[:9])]
     rows = [*enumerate(texts), (62, texts[62]), (None, "solo")]
     docs = with_clashing(documents(spark, rows).coalesce(2), "item_id", "n_words", "version")
-    result = find_contamination(docs, benchmark(spark, items), block_bytes=block_bytes)
-    assert_same_rows(result, brute_force(rows, items))
+    assert_same_rows(find(docs, benchmark(spark, items)), brute_force(rows, items))
 
 
-def test_a_lower_containment_finds_an_altered_window(spark):
+def test_a_lower_containment_finds_an_altered_window(spark, find):
     words = prose(3, 10)
     docs = documents(spark, [(1, " ".join(["lead", *words[:5], "other", *words[6:]]))])
     items = benchmark(spark, [(7, " ".join(words))])
-    assert rows_of(find_contamination(docs, items)) == [(1, 11, [], [])]
-    loose = find_contamination(docs, items, min_containment_percent=60)
+    assert rows_of(find(docs, items)) == [(1, 11, [], [])]
+    loose = find(docs, items, min_containment_percent=60)
     assert rows_of(loose) == [(1, 11, list(range(1, 11)), ["7"])]
 
 
-def test_empty_tables(spark):
-    assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
-    result = find_contamination(documents(spark, [(1, "a")]), benchmark(spark, []))
+def test_empty_tables(spark, find):
+    assert find(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
+    result = find(documents(spark, [(1, "a")]), benchmark(spark, []))
     assert rows_of(result) == [(1, 1, [], [])]
