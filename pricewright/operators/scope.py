@@ -39,6 +39,11 @@ class Scope:
         found = rows.agg(*(F.collect_set(fields[name]) for name in _PERIOD_COLUMNS)).first()
         return cls(dict(zip(_PERIOD_COLUMNS, found)))
 
+    def months(self) -> list[int]:
+        """Every month that the years and months of the scope can make up, written like 201911."""
+        years, months = (self.periods.get(name, ()) for name in ("year_num", "month_num"))
+        return [year * 100 + month for year in years for month in months]
+
     def narrow(self, table: DataFrame, key: Collection[str]) -> DataFrame:
         for name in period_columns(self.periods.keys() & key):
             table = table.where(F.col(name).isin(sorted(self.periods[name])))

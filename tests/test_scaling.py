@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.dates import days_of_week_key
 from pricewright.models.scoring import DemandScorer
-from pricewright.operators.daily import daily_demand
+from pricewright.operators.daily import daily_demand, with_lags_before
 from pricewright.operators.features import Dimensions
 from pricewright.operators.joins import as_of_join
+from pricewright.operators.lag_history import LagHistory
 from pricewright.operators.order_statistics import values_at_ranks
 from pricewright.operators.ordering import with_descending_rank
 from pricewright.operators.pricing import PriceModel
@@ -114,6 +115,27 @@ def test_a_batch_reads_its_own_weeks_and_sorts_its_own_skus(spark, shop_dir, tmp
     assert re.search("Window .*Exchange hashpartitioning.*LeftSemi", scoring, re.DOTALL)
 
 
+def test_lags_from_a_days_own_month_equal_those_from_all_history(spark, tmp_path, plan_of):
+    rng, start = random.Random(2), date(2019, 1, 1)
+    # SKUs sell on 1 to 200 days, and nothing at all sells in May.
+    selling = [day for n in range(365) if (day := start + timedelta(n)).month != 5]
+    sales = [(day, n, day.day, rng.random()) for n in (1, 9, 200) for day in rng.sample(selling, n)]
+    daily = spark.createDataFrame(sales, "dates date, sku long, num_purchases long, price double")
+    history = LagHistory.saved_once(daily, f"{tmp_path}/history")
+
+    months = [201812, 201901, 201905, 201910, 201911, 202003]
+    days = (start + timedelta(n) for n in range(-31, 460))
+    asked = [(day, n) for day in days if day.year * 100 + day.month in months for n in (1, 9, 200)]
+    asked = spark.createDataFrame(asked, "dates date, sku long")
+    expected = with_lags_before(asked, daily).toArrow()
+    assert_same_rows(with_lags_before(asked, history.for_months(months)), expected)
+
+    november = history.for_months([201911])
+    assert re.search(r"PartitionFilters: \[[^\]]*needed_in#\d+ = 201911", plan_of(november))
+    assert november.where("dates < '2019-11-01'").count() <= 3 * 7
+    assert LagHistory.saved_once(daily.limit(0), f"{tmp_path}/none").for_months(months).isEmpty()
+
+
 def test_values_at_ranks_against_sorting(spark):
     rng = random.Random(9)
     rows = [(n % 2, rng.choice([0.0, 1.0, rng.gauss(0, 1e3), 1 + n / 1e9]), 2) for n in range(600)]
