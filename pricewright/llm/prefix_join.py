@@ -41,7 +41,8 @@ _PROBES = "doc_id long, version long, n_words long, word int, shingle long, arou
 def join_on_prefixes(texts: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
     """Each row's `doc_id`, `n_words`, `hit_words` and `item_ids`, as `find_contamination` says."""
     item_windows = materialize(items.mapInArrow(partial(_list_windows, rules), _WINDOWS))
-    windows = materialize(item_windows.drop("item_id").distinct())
+    owner_sets, owners = _owner_sets(item_windows)
+    windows = materialize(item_windows.drop("item_id").distinct().join(owner_sets, "window"))
     prefixes = materialize(_prefixes(texts, windows))
     probes = materialize(
         texts.withColumn("version", F.xxhash64("text")).mapInArrow(
@@ -51,14 +52,14 @@ def join_on_prefixes(texts: DataFrame, items: DataFrame, rules: Rules) -> DataFr
     occurrences = materialize(_verified(probes.join(prefixes, "shingle"), rules))
 
     rows = probes.where(F.isnull("word")).select(*_DOCUMENT, F.lit(1).alias("copies"))
-    hits = occurrences.select(*_DOCUMENT, F.explode(F.sequence("first", "last")).alias("hit"))
-    leaks = occurrences.select(*_DOCUMENT, "window").distinct()
-    leaks = lookup_join(leaks, item_windows.select("window", "item_id").distinct(), ["window"])
+    hits = occurrences.select(*_DOCUMENT, F.sequence("first", "last").alias("hit"))
+    leaks = occurrences.select(*_DOCUMENT, "owner_set").distinct()
+    leaks = lookup_join(leaks, owners, ["owner_set"]).drop("owner_set").distinct()
     return (
         union_all([rows, hits, leaks])
         .groupBy(*_DOCUMENT)
         .agg(
-            F.sort_array(F.collect_set("hit")).alias("hit_words"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("hit")))).alias("hit_words"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.sum("copies").alias("copies"),
         )
@@ -99,6 +100,18 @@ def _reach(rules: Rules) -> int:
     return max(rules.window_words - rules.shingle_words, 0)
 
 
+def _owner_sets(item_windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `window`'s `owner_set`, a hash of the items that have it, and each set's `item_id`s.
+
+    All windows of a passage have one set, so a document meets its items once and not per window.
+    """
+    owned = item_windows.select("window", "item_id").distinct()
+    owner_set = F.bit_xor(F.xxhash64("item_id")).alias("owner_set")
+    sets = materialize(owned.groupBy("window").agg(owner_set))
+    samples = sets.groupBy("owner_set").agg(F.min("window").alias("window"))
+    return sets, lookup_join(owned, samples, ["window"], "inner").drop("window")
+
+
 def _prefixes(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """A window's row for each `shingle` of its prefix, with that shingle's `place` in it."""
     members = windows.select("*", F.posexplode("shingles").alias("place", "shingle"))
@@ -127,7 +140,7 @@ def _verified(candidates: DataFrame, rules: Rules) -> DataFrame:
     return (
         candidates.where((first >= 0) & (last < F.col("n_words")))
         .where(F.array_size(agreeing) >= F.col("min_overlap"))
-        .select(*_DOCUMENT, "window", first.alias("first"), last.alias("last"))
+        .select(*_DOCUMENT, "owner_set", first.alias("first"), last.alias("last"))
     )
 
 
