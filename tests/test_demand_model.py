@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pricewright.cli import find_jobs
 from pricewright.config import parameters_of
 from pricewright.functions.metrics import mae, measure
-from pricewright.models.boosting import BoostingSettings, best_round, until_stalled
+from pricewright.models.boosting import BoostingSettings, best_round, fitting_tasks, until_stalled
 from pricewright.models.demand import HOLDOUT_MONTH, DemandModel, errors, split_holdout
+from pricewright.models.layout import FeatureLayout
 from pricewright.models.per_category import CategoryModels
 from pricewright.operators.features import train_set_of
 from pricewright.operators.one_hot import EncodedTable, Vocabulary
@@ -212,3 +213,24 @@ def test_training_works_on_odd_rows_and_fails_on_none(spark, messy_shop_dir, emp
     assert 1 <= len(trees) <= FEW_TREES.rounds
     with pytest.raises(ValueError, match="no rows"):
         training.train_demand_model(spark, empty_shop_dir)
+
+
+def test_indicators_that_share_slots_give_the_model_of_separate_ones(spark, monkeypatch):
+    label = "CASE colour WHEN 'a' THEN 40 WHEN 'b' THEN 17 WHEN 'e' THEN 6 ELSE nvl(price, 1) END"
+    table = planted(spark, colours=("a", "b", "c", "d", "e", ""), label=label)
+    settings = replace(STUMPS, max_depth=2)
+    shared = DemandModel.fit(table, None, settings)
+    monkeypatch.setattr(FeatureLayout, "of", lambda _: replace(shared.layout, places=None))
+    separate = DemandModel.fit(table, None, settings)
+
+    assert (shared.trees.numFeatures, separate.trees.numFeatures) == (4, 6)
+    assert_same_rows(shared.predict(table), separate.predict(table))
+    expected = dict(zip(separate.layout.names, separate.trees.featureImportances.toArray()))
+    assert shared.importances() == pytest.approx(expected)
+    assert expected["colour_a"] > expected["colour_b"] > expected["colour_e"] > 0
+
+
+def test_a_large_fit_is_cut_into_small_blocks_for_all_cores(spark):
+    tasks = fitting_tasks(spark, 200_000_000)
+    assert tasks >= 800 and tasks % spark.sparkContext.defaultParallelism == 0
+    assert fitting_tasks(spark, 600) == 1
