@@ -1,6 +1,7 @@
 """Fitting, choosing the round, saving and applying the demand model."""
 
 import math
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from pricewright.cli import find_jobs
 from pricewright.config import parameters_of
 from pricewright.functions.metrics import mae, measure
-from pricewright.models.boosting import BoostingSettings, best_round, fitting_tasks, until_stalled
+from pricewright.models.boosting import (
+    BoostingSettings,
+    best_round,
+    fit_in_turns,
+    fitting_tasks,
+    until_stalled,
+)
 from pricewright.models.demand import HOLDOUT_MONTH, DemandModel, errors, split_holdout
 from pricewright.models.layout import FeatureLayout
 from pricewright.models.per_category import CategoryModels
@@ -234,3 +241,27 @@ def test_a_large_fit_is_cut_into_small_blocks_for_all_cores(spark):
     tasks = fitting_tasks(spark, 200_000_000)
     assert tasks >= 800 and tasks % spark.sparkContext.defaultParallelism == 0
     assert fitting_tasks(spark, 600) == 1
+
+
+@pytest.fixture
+def turns(monkeypatch) -> list[int]:
+    """How many fits ran together each time, with no memory to spare for a second one."""
+    sizes = []
+
+    def run(spark, fits):
+        sizes.extend([len(fits)] if fits else [])
+        return [fit() for fit in fits]
+
+    monkeypatch.setattr("pricewright.models.boosting._ROWS_HELD_PER_CORE", 0)
+    monkeypatch.setattr("pricewright.models.boosting.side_by_side", run)
+    return sizes
+
+
+def test_small_fits_run_side_by_side(spark):
+    both_started = threading.Barrier(2, timeout=30)
+    assert sorted(fit_in_turns(spark, [(100, both_started.wait)] * 2)) == [0, 1]
+
+
+def test_large_categories_are_fitted_in_turns(spark, messy_shop_dir, turns):
+    training.demand_models_per_category(spark, messy_shop_dir, settings=replace(STUMPS, rounds=1))
+    assert turns == [1, 1]
