@@ -265,3 +265,11 @@ def test_small_fits_run_side_by_side(spark):
 def test_large_categories_are_fitted_in_turns(spark, messy_shop_dir, turns):
     training.demand_models_per_category(spark, messy_shop_dir, settings=replace(STUMPS, rounds=1))
     assert turns == [1, 1]
+
+
+def test_large_backtest_folds_are_fitted_in_turns(spark, turns, monkeypatch):
+    table = planted(spark)
+    dated = table.rows.selectExpr("*", "add_months(DATE '2019-06-15', int(nvl(price, 0))) AS dates")
+    monkeypatch.setattr(evaluation, "stored_train_set", lambda *_: table.with_rows(dated))
+    folds = evaluation.demand_rolling_backtest(spark, {}, settings=replace(STUMPS, rounds=1))
+    assert folds.count() == 3 and turns == [1, 1, 1]
