@@ -273,3 +273,8 @@ def test_large_backtest_folds_are_fitted_in_turns(spark, turns, monkeypatch):
     monkeypatch.setattr(evaluation, "stored_train_set", lambda *_: table.with_rows(dated))
     folds = evaluation.demand_rolling_backtest(spark, {}, settings=replace(STUMPS, rounds=1))
     assert folds.count() == 3 and turns == [1, 1, 1]
+
+
+def test_candidates_on_many_rows_are_fitted_in_turns(spark, turns):
+    models = DemandModel.fit_each(planted(spark), [replace(STUMPS, rounds=n) for n in (2, 1)])
+    assert [model.rounds_kept for model in models] == [2, 1] and turns == [1, 1]
