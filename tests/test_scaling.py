@@ -98,7 +98,8 @@ def test_joins_of_a_much_requested_sku_are_split_over_tasks(spark, plan_of):
 def test_the_weekly_dimensions_share_one_shuffle_of_the_train_rows(spark, shop_dir, plan_of):
     with spark_settings(spark, NO_BROADCASTS):
         plan = plan_of(steps.train_set(spark, shop_dir))
-    assert len(re.findall(r"Exchange hashpartitioning\(sku#\w+, year_num", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(sku#\w+, year_num", plan)) == 0
+    assert len(re.findall(r"Exchange hashpartitioning\(sku#", plan)) == 1
 
 
 def test_a_batch_reads_its_own_weeks_and_sorts_its_own_skus(spark, shop_dir, tmp_path, plan_of):
