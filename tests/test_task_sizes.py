@@ -7,6 +7,7 @@ import pytest
 
 from pricewright.operators.one_hot import EncodedTable
 from pricewright.plans.preparation.train_set import build_train_set
+from pricewright.plans.pricing.end_to_end import run_all
 from pricewright.session import BYTES_PER_TASK, PLAIN_CSV_BYTES
 from tests.helpers import assert_same_rows, defined
 
@@ -30,3 +31,13 @@ def test_a_large_train_set_is_written_as_compressed_csv(tight, messy_shop_dir, t
     assert {record["fincode_F0"] for record in records} == {"0", "1", ""}
     stored = EncodedTable.load(tight, f"{tmp_path}/train_set")
     assert_same_rows(stored.listed(), defined(messy_shop_dir, "demand_features"))
+
+
+def test_a_resumed_run_reuses_its_compressed_train_set(spark, shop_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(PLAIN_CSV_BYTES, 100)
+    run_all(session, shop_dir, str(tmp_path), stop_after="train_set")
+    assert {path.suffix for path in (tmp_path / "train_set").glob("part-*")} == {".gz"}
+    sizes = run_all(session, shop_dir, str(tmp_path), stop_after="train_set")
+    train_set = sizes.where("output_name = 'train_set'").first()
+    assert train_set.reused and train_set.row_count == len(defined(shop_dir, "demand_features"))
