@@ -6,9 +6,11 @@ import gzip
 import pytest
 
 from pricewright.operators.one_hot import EncodedTable
+from pricewright.partitioning import full_waves
 from pricewright.plans.preparation.train_set import build_train_set
 from pricewright.plans.pricing.end_to_end import run_all
 from pricewright.session import BYTES_PER_TASK, PLAIN_CSV_BYTES
+from pricewright.streaming import demand
 from tests.helpers import assert_same_rows, defined
 
 
@@ -21,6 +23,24 @@ def tight(spark):
     return session
 
 
+@pytest.fixture
+def assert_spread_out(spark, tight, messy_shop_dir, monkeypatch):
+    """Check that a job deals a large input over more tasks than cores, and gives the same rows."""
+
+    def check(job) -> None:
+        expected, counts = job(spark, messy_shop_dir).toArrow(), []
+
+        def counted(session, tasks: float) -> int:
+            counts.append(full_waves(session, tasks))
+            return min(counts[-1], 2 * spark.sparkContext.defaultParallelism)
+
+        monkeypatch.setattr("pricewright.partitioning.full_waves", counted)
+        assert_same_rows(job(tight, messy_shop_dir), expected)
+        assert counts[0] > spark.sparkContext.defaultParallelism
+
+    return check
+
+
 def test_a_large_train_set_is_written_as_compressed_csv(tight, messy_shop_dir, tmp_path):
     result = build_train_set(tight, messy_shop_dir, str(tmp_path))
     records = []
@@ -41,3 +61,7 @@ def test_a_resumed_run_reuses_its_compressed_train_set(spark, shop_dir, tmp_path
     sizes = run_all(session, shop_dir, str(tmp_path), stop_after="train_set")
     train_set = sizes.where("output_name = 'train_set'").first()
     assert train_set.reused and train_set.row_count == len(defined(shop_dir, "demand_features"))
+
+
+def test_last_prices_are_summed_in_bounded_tasks(assert_spread_out):
+    assert_spread_out(demand.stream_last_price)
