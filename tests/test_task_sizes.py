@@ -9,6 +9,7 @@ from pricewright.operators.one_hot import EncodedTable
 from pricewright.partitioning import full_waves
 from pricewright.plans.preparation.train_set import build_train_set
 from pricewright.plans.pricing.end_to_end import run_all
+from pricewright.plans.upkeep.till_files import merge_purchase_files
 from pricewright.session import BYTES_PER_TASK, PLAIN_CSV_BYTES
 from pricewright.streaming import demand
 from tests.helpers import assert_same_rows, defined
@@ -65,3 +66,7 @@ def test_a_resumed_run_reuses_its_compressed_train_set(spark, shop_dir, tmp_path
 
 def test_last_prices_are_summed_in_bounded_tasks(assert_spread_out):
     assert_spread_out(demand.stream_last_price)
+
+
+def test_purchase_files_are_merged_in_bounded_tasks(assert_spread_out):
+    assert_spread_out(merge_purchase_files)
