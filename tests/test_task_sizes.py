@@ -70,3 +70,7 @@ def test_last_prices_are_summed_in_bounded_tasks(assert_spread_out):
 
 def test_purchase_files_are_merged_in_bounded_tasks(assert_spread_out):
     assert_spread_out(merge_purchase_files)
+
+
+def test_live_lags_are_summed_in_bounded_tasks(assert_spread_out):
+    assert_spread_out(demand.stream_demand_lags)
