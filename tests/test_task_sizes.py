@@ -74,3 +74,7 @@ def test_purchase_files_are_merged_in_bounded_tasks(assert_spread_out):
 
 def test_live_lags_are_summed_in_bounded_tasks(assert_spread_out):
     assert_spread_out(demand.stream_demand_lags)
+
+
+def test_live_daily_demand_is_summed_in_bounded_tasks(assert_spread_out):
+    assert_spread_out(demand.stream_daily_demand)
