@@ -16,7 +16,7 @@ from pricewright.operators.daily import (
 from pricewright.operators.features import Dimensions, features_of_days, train_rows
 from pricewright.operators.lookups import current_quotes
 from pricewright.operators.one_hot import EncodedTable, Vocabulary
-from pricewright.partitioning import on_all_cores, task_count
+from pricewright.partitioning import by_sku, on_all_cores, task_count
 from pricewright.sources.outputs import materialize
 from pricewright.sources.schemas import DAY_KEY, SCHEMAS, WEEK_KEY
 from pricewright.sources.store import Increment, Store, by_month, by_weeks, replacing
@@ -123,7 +123,7 @@ def _rebuild_touched(
     arriving = materialize(daily_totals(purchases))
     touched = _touched_days(increment.read("daily_totals"), arriving)
     add_to_daily_totals(increment, arriving)
-    return train_rows(increment.replace("refreshed_days", touched), dimensions)
+    return train_rows(by_sku(increment.replace("refreshed_days", touched)), dimensions)
 
 
 def _touched_days(stored: DataFrame, arriving: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pricewright.operators.one_hot import EncodedTable
 from pricewright.partitioning import full_waves
 from pricewright.plans.preparation.train_set import build_train_set
 from pricewright.plans.pricing.end_to_end import run_all
+from pricewright.plans.upkeep.tables import refresh_train_set
 from pricewright.plans.upkeep.till_files import merge_purchase_files
 from pricewright.session import BYTES_PER_TASK, PLAIN_CSV_BYTES
 from pricewright.streaming import demand
@@ -78,3 +79,7 @@ def test_live_lags_are_summed_in_bounded_tasks(assert_spread_out):
 
 def test_live_daily_demand_is_summed_in_bounded_tasks(assert_spread_out):
     assert_spread_out(demand.stream_daily_demand)
+
+
+def test_the_train_set_is_refreshed_in_bounded_tasks(assert_spread_out):
+    assert_spread_out(refresh_train_set)
