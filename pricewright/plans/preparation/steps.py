@@ -6,6 +6,7 @@ from pricewright.functions.rivals import gaps_to_rivals, ratios_to_rivals, rival
 from pricewright.operators import catalog, features
 from pricewright.operators.daily import daily_demand, with_calendar, with_lags
 from pricewright.operators.one_hot import Vocabulary
+from pricewright.partitioning import by_sku
 from pricewright.sources.inputs import Inputs, Source
 from pricewright.sources.schemas import DAY_KEY
 
@@ -83,7 +84,7 @@ def demand_lags(spark: SparkSession, source: Source) -> DataFrame:
 def join_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """SKU-days with their rows of the prepared catalog."""
     prepared = features.prepared_catalog(Inputs(spark, source))
-    joined = features.join_dimension(calendar_features(spark, source), prepared.rows, "sku_catalog")
+    joined = features.join_dimension(_days_by_sku(spark, source), prepared.rows, "sku_catalog")
     return prepared.with_rows(joined).listed()
 
 
@@ -140,9 +141,13 @@ def train_set(spark: SparkSession, source: Source) -> DataFrame:
     return features.train_set_of(Inputs(spark, source)).listed()
 
 
+def _days_by_sku(spark: SparkSession, source: Source) -> DataFrame:
+    return with_calendar(by_sku(daily_demand_and_price(spark, source)))
+
+
 def _days_with(spark: SparkSession, source: Source, dimension: str) -> DataFrame:
     return features.join_dimension(
-        calendar_features(spark, source), Inputs(spark, source)[dimension], dimension
+        _days_by_sku(spark, source), Inputs(spark, source)[dimension], dimension
     )
 
 

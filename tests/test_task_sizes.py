@@ -7,6 +7,7 @@ import pytest
 
 from pricewright.operators.one_hot import EncodedTable
 from pricewright.partitioning import full_waves
+from pricewright.plans.preparation.steps import join_sales_plan
 from pricewright.plans.preparation.train_set import build_train_set
 from pricewright.plans.pricing.end_to_end import run_all
 from pricewright.plans.upkeep.tables import refresh_train_set
@@ -83,3 +84,7 @@ def test_live_daily_demand_is_summed_in_bounded_tasks(assert_spread_out):
 
 def test_the_train_set_is_refreshed_in_bounded_tasks(assert_spread_out):
     assert_spread_out(refresh_train_set)
+
+
+def test_the_sales_plan_is_joined_in_bounded_tasks(assert_spread_out):
+    assert_spread_out(join_sales_plan)
