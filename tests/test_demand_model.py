@@ -226,9 +226,9 @@ def test_indicators_that_share_slots_give_the_model_of_separate_ones(spark, monk
     label = "CASE colour WHEN 'a' THEN 40 WHEN 'b' THEN 17 WHEN 'e' THEN 6 ELSE nvl(price, 1) END"
     table = planted(spark, colours=("a", "b", "c", "d", "e", ""), label=label)
     settings = replace(STUMPS, max_depth=2)
-    shared = DemandModel.fit(table, None, settings)
-    monkeypatch.setattr(FeatureLayout, "of", lambda _: replace(shared.layout, places=None))
     separate = DemandModel.fit(table, None, settings)
+    monkeypatch.setattr("pricewright.models.demand._SMALL_FIT_ROWS", 0)
+    shared = DemandModel.fit(table, None, settings)
 
     assert (shared.trees.numFeatures, separate.trees.numFeatures) == (4, 6)
     assert_same_rows(shared.predict(table), separate.predict(table))
@@ -264,7 +264,7 @@ def test_small_fits_run_side_by_side(spark):
 
 def test_large_categories_are_fitted_in_turns(spark, messy_shop_dir, turns):
     training.demand_models_per_category(spark, messy_shop_dir, settings=replace(STUMPS, rounds=1))
-    assert turns == [1, 1]
+    assert turns == [1, 1, 1]
 
 
 def test_large_backtest_folds_are_fitted_in_turns(spark, turns, monkeypatch):
