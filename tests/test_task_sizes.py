@@ -5,6 +5,7 @@ import gzip
 
 import pytest
 
+from pricewright.operators.daily import daily_totals, summed_totals
 from pricewright.operators.one_hot import EncodedTable
 from pricewright.partitioning import full_waves
 from pricewright.plans.preparation.steps import join_sales_plan
@@ -88,3 +89,19 @@ def test_the_train_set_is_refreshed_in_bounded_tasks(assert_spread_out):
 
 def test_the_sales_plan_is_joined_in_bounded_tasks(assert_spread_out):
     assert_spread_out(join_sales_plan)
+
+
+def test_many_purchases_are_dealt_out_before_any_task_sums_them(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set(BYTES_PER_TASK, 12_000 // cores)
+    purchases = session.range(0, 6000, 1, 3).selectExpr(
+        "DATE '2019-11-05' + int(id DIV 6000) AS dates",
+        "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 2000 > 1 THEN id % 2000 END AS sku",
+        "IF(id < 2000, NULL, id) AS user_id",
+        "IF(id < 4000, 1.5D, NULL) AS price",
+    )
+    totals = daily_totals(purchases)
+    assert totals.rdd.getNumPartitions() >= 4 * cores
+    assert totals.where("sku = 0").count() == 3
+    expected = [(0, 2000, 3000.0, 2000), *((sku, 2, 3.0, 2) for sku in range(3, 2000, 2))]
+    assert_same_rows(summed_totals(totals).drop("dates"), expected)
