@@ -4,6 +4,7 @@ import csv
 import gzip
 
 import pytest
+from pyarrow import parquet
 
 from pricewright.operators.daily import daily_totals, summed_totals
 from pricewright.operators.one_hot import EncodedTable
@@ -14,6 +15,7 @@ from pricewright.plans.pricing.end_to_end import run_all
 from pricewright.plans.upkeep.tables import refresh_train_set
 from pricewright.plans.upkeep.till_files import merge_purchase_files
 from pricewright.session import BYTES_PER_TASK, PLAIN_CSV_BYTES
+from pricewright.sources.inputs import Inputs
 from pricewright.streaming import demand
 from tests.helpers import assert_same_rows, defined
 
@@ -105,3 +107,33 @@ def test_many_purchases_are_dealt_out_before_any_task_sums_them(spark):
     assert totals.where("sku = 0").count() == 3
     expected = [(0, 2000, 3000.0, 2000), *((sku, 2, 3.0, 2) for sku in range(3, 2000, 2))]
     assert_same_rows(summed_totals(totals).drop("dates"), expected)
+
+
+@pytest.fixture
+def assert_written_in_shares(spark, shop_dir, tmp_path):
+    """Check that no task writes even half of a day on which very many SKUs sell."""
+
+    def check(job) -> None:
+        session, skus = spark.newSession(), 40_000
+        session.conf.set(BYTES_PER_TASK, 50_000)
+        source = {
+            "purchases": f"{tmp_path}/purchases",
+            "purchase_files": Inputs(spark, shop_dir).path("purchase_files"),
+        }
+        session.range(skus).selectExpr(
+            "DATE '2021-03-05' AS dates",
+            "id AS sku",
+            "id AS user_id",
+            "2D AS price",
+            "TIMESTAMP '2021-03-06' AS loaded_at",
+        ).write.parquet(source["purchases"])
+        day = job(session, source, f"{tmp_path}/output").where("dates = '2021-03-05'")
+        assert_same_rows(day.groupBy("num_purchases", "price").count(), [(1, 2.0, skus)])
+        written = tmp_path.glob("output/*/daily_totals/*/*/*.parquet")
+        assert max(parquet.read_metadata(path).num_rows for path in written) < skus / 2
+
+    return check
+
+
+def test_a_large_day_of_live_demand_is_written_by_several_tasks(assert_written_in_shares):
+    assert_written_in_shares(demand.stream_daily_demand)
