@@ -137,3 +137,7 @@ def assert_written_in_shares(spark, shop_dir, tmp_path):
 
 def test_a_large_day_of_live_demand_is_written_by_several_tasks(assert_written_in_shares):
     assert_written_in_shares(demand.stream_daily_demand)
+
+
+def test_a_large_month_of_merged_demand_is_written_by_several_tasks(assert_written_in_shares):
+    assert_written_in_shares(merge_purchase_files)
