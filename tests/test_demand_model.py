@@ -278,3 +278,18 @@ def test_large_backtest_folds_are_fitted_in_turns(spark, turns, monkeypatch):
 def test_candidates_on_many_rows_are_fitted_in_turns(spark, turns):
     models = DemandModel.fit_each(planted(spark), [replace(STUMPS, rounds=n) for n in (2, 1)])
     assert [model.rounds_kept for model in models] == [2, 1] and turns == [1, 1]
+
+
+def test_a_large_fit_reads_and_shuffles_its_rows_once(spark, monkeypatch):
+    monkeypatch.setattr("pricewright.models.demand._SMALL_FIT_ROWS", 0)
+    table, rows_read = planted(spark), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(price):
+        rows_read.add(1)
+        return price
+
+    watched = table.with_rows(table.rows.withColumn("price", counted("price")))
+    model = DemandModel.fit(watched, None, STUMPS)
+    assert rows_read.value == table.rows.count()
+    assert model.predict(table).agg(*errors()).first().mae == pytest.approx(0)
