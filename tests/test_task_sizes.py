@@ -5,8 +5,9 @@ import gzip
 
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
-from pricewright.operators.daily import daily_totals, summed_totals
+from pricewright.operators.daily import add_totals, daily_totals, summed_totals
 from pricewright.operators.one_hot import EncodedTable
 from pricewright.partitioning import full_waves
 from pricewright.plans.preparation.steps import join_sales_plan
@@ -109,6 +110,19 @@ def test_many_purchases_are_dealt_out_before_any_task_sums_them(spark):
     assert_same_rows(summed_totals(totals).drop("dates"), expected)
 
 
+def test_stored_totals_get_tasks_by_their_rows_however_well_they_compress(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set(BYTES_PER_TASK, 120_000)
+    days = 20_000 * cores
+    session.range(0, days, 1, 1).selectExpr(
+        "DATE '2019-11-01' + int(id % 20) AS dates", "id DIV 20 AS sku", "1L AS num_purchases"
+    ).write.parquet(f"{tmp_path}/totals")
+    stored = session.read.parquet(f"{tmp_path}/totals")
+    added = add_totals(stored, stored.where("sku = 0"))
+    assert max(size for _, size in added.groupBy(F.spark_partition_id()).count().collect()) < 8000
+    assert_same_rows(added.groupBy("num_purchases").count(), [(1, days - 20), (2, 20)])
+
+
 @pytest.fixture
 def assert_written_in_shares(spark, shop_dir, tmp_path):
     """Check that no task writes even half of a day on which very many SKUs sell."""
