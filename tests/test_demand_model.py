@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from pricewright.cli import find_jobs
@@ -293,3 +294,20 @@ def test_a_large_fit_reads_and_shuffles_its_rows_once(spark, monkeypatch):
     model = DemandModel.fit(watched, None, STUMPS)
     assert rows_read.value == table.rows.count()
     assert model.predict(table).agg(*errors()).first().mae == pytest.approx(0)
+
+
+def test_a_large_fit_builds_each_vector_once(spark, monkeypatch):
+    table, built = planted(spark), spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def counted(slots):
+        built.add(1)
+        return slots
+
+    monkeypatch.setattr("pricewright.models.demand._SMALL_FIT_ROWS", 0)
+    monkeypatch.setattr(
+        "pricewright.models.layout.array_to_vector", lambda slots: array_to_vector(counted(slots))
+    )
+    model = DemandModel.fit(table, None, STUMPS)
+    assert built.value == table.rows.count()
+    assert model.predict(table).agg(*errors()).first().mae == pytest.approx(0)
