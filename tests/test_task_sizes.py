@@ -7,9 +7,12 @@ import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
+from pricewright.models.boosting import BoostingSettings
+from pricewright.models.demand import HOLDOUT_MONTH
 from pricewright.operators.daily import add_totals, daily_totals, summed_totals
 from pricewright.operators.one_hot import EncodedTable
 from pricewright.partitioning import full_waves
+from pricewright.plans.forecasting.common import scorer_for
 from pricewright.plans.preparation.steps import join_sales_plan
 from pricewright.plans.preparation.train_set import build_train_set
 from pricewright.plans.pricing.end_to_end import run_all
@@ -155,3 +158,10 @@ def test_a_large_day_of_live_demand_is_written_by_several_tasks(assert_written_i
 
 def test_a_large_month_of_merged_demand_is_written_by_several_tasks(assert_written_in_shares):
     assert_written_in_shares(merge_purchase_files)
+
+
+def test_scoring_after_a_large_history_takes_several_full_waves(tight, shop_dir, tmp_path):
+    inputs, stump = Inputs(tight, shop_dir), BoostingSettings(rounds=1, max_depth=1)
+    scorer = scorer_for(inputs, inputs["purchases"], str(tmp_path), None, HOLDOUT_MONTH, stump)
+    waves, stragglers = divmod(scorer.tasks, tight.sparkContext.defaultParallelism)
+    assert waves > 1 and not stragglers
