@@ -12,7 +12,7 @@ from pricewright.models.scoring import DemandScorer
 from pricewright.operators.daily import daily_demand, with_lags_before
 from pricewright.operators.features import Dimensions
 from pricewright.operators.joins import as_of_join
-from pricewright.operators.lag_history import LagHistory
+from pricewright.operators.lag_history import LagHistory, _where_needed
 from pricewright.operators.order_statistics import values_at_ranks
 from pricewright.operators.ordering import with_descending_rank
 from pricewright.operators.pricing import PriceModel
@@ -137,6 +137,16 @@ def test_lags_from_a_days_own_month_equal_those_from_all_history(spark, tmp_path
     assert LagHistory.saved_once(daily.limit(0), f"{tmp_path}/none").for_months(months).isEmpty()
 
 
+def test_a_day_finds_the_months_that_need_it_without_testing_each(spark, plan_of):
+    months = [201811, 201812, 201902, 201903]
+    days = [date(2018, 11, 30), date(2018, 12, 1), *(date(2019, 2, n) for n in range(1, 7))]
+    daily = spark.createDataFrame([(day, 1) for day in days], "dates date, sku long")
+    stored = _where_needed(daily, months)
+    needed = [months[:3], months[1:], *[months[2:]] * 6]
+    assert_same_rows(stored, [(day, 1, month) for day, own in zip(days, needed) for month in own])
+    assert "lambdafunction" not in plan_of(stored)
+
+
 def test_values_at_ranks_against_sorting(spark):
     rng = random.Random(9)
     rows = [(n % 2, rng.choice([0.0, 1.0, rng.gauss(0, 1e3), 1 + n / 1e9]), 2) for n in range(600)]
